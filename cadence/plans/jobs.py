@@ -15,11 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.functions import timestamps
-from cadence.functions.names import account_key
-from cadence.operators import extract, profiles as prof, timing, watchlist as wl
+from cadence.operators import activity, extract, graph, learning, reports, timing
+from cadence.operators import likes as lk
+from cadence.operators import profiles as prof
+from cadence.operators import watchlist as wl
 from cadence.plans import daily
 from cadence.session import fresh_folder, use_utc
-from cadence.sources.tables import read_table
+from cadence.sinks import records
+from cadence.sources import dumps
+from cadence.sources.tables import read_table, stream_table
+from cadence.streaming import incremental
+from cadence.streaming import jobs as streams
 
 DEFAULT_AS_OF = "2024-06-16 00:00:00"
 
@@ -110,8 +116,7 @@ def _post_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def post_count(spark: SparkSession, root: str) -> DataFrame:
-    posts = _t(spark, root, "posts")
-    return posts.groupBy(account_key("account").alias("account")).agg(F.count(F.lit(1)).alias("n_posts"))
+    return activity.post_count(_t(spark, root, "posts"))
 
 
 def minute_histogram(spark: SparkSession, root: str) -> DataFrame:
@@ -204,3 +209,226 @@ def score_report(spark: SparkSession, root: str, first: str = "2024-06-02", last
     target = fresh_folder(spark, "score-report")
     return daily.score_report(spark, _t(spark, root, "watchlist"), _t(spark, root, "profiles"),
                               _t(spark, root, "posts"), run_dates, target)
+
+
+# --- activity ---------------------------------------------------------------
+
+
+
+def latest_post(spark: SparkSession, root: str) -> DataFrame:
+    return activity.latest_post(_t(spark, root, "posts"))
+
+
+def account_activity_summary(spark: SparkSession, root: str) -> DataFrame:
+    return activity.account_activity_summary(_t(spark, root, "posts"))
+
+
+def duplicate_posts(spark: SparkSession, root: str) -> DataFrame:
+    return activity.duplicate_posts(_t(spark, root, "posts"))
+
+
+def timestamp_parse_failures(spark: SparkSession, root: str) -> DataFrame:
+    return activity.timestamp_parse_failures(_t(spark, root, "posts"))
+
+
+def approx_heavy_posters(spark: SparkSession, root: str) -> DataFrame:
+    return activity.approx_heavy_posters(_t(spark, root, "posts"))
+
+
+# --- likes ------------------------------------------------------------------
+
+def likes_per_day(spark: SparkSession, root: str) -> DataFrame:
+    return lk.likes_per_day(_t(spark, root, "likes"))
+
+
+def coordinated_likes(spark: SparkSession, root: str, min_likers: int = 5) -> DataFrame:
+    return lk.coordinated_likes(_t(spark, root, "likes"), min_likers)
+
+
+def shared_like_pairs(spark: SparkSession, root: str, min_common: int = 3) -> DataFrame:
+    return lk.shared_like_pairs(_t(spark, root, "likes"), min_common)
+
+
+def approx_distinct_likers_per_post(spark: SparkSession, root: str) -> DataFrame:
+    return lk.approx_distinct_likers_per_post(_t(spark, root, "likes"))
+
+
+def favorites_timing_score(spark: SparkSession, root: str) -> DataFrame:
+    return lk.favorites_timing_score(_t(spark, root, "likes"))
+
+
+# --- score summaries --------------------------------------------------------
+
+def _scores(spark: SparkSession, root: str) -> DataFrame:
+    return timing.automation_score(_t(spark, root, "posts"), _t(spark, root, "profiles"))
+
+
+def status_counts(spark: SparkSession, root: str) -> DataFrame:
+    return reports.status_counts(_scores(spark, root))
+
+
+def score_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return reports.score_distribution(_scores(spark, root))
+
+
+def top_suspicious_accounts(spark: SparkSession, root: str) -> DataFrame:
+    return reports.top_suspicious_accounts(_scores(spark, root))
+
+
+def approx_score_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return reports.approx_score_quantiles(_scores(spark, root))
+
+
+# --- follow graph -----------------------------------------------------------
+
+def follow_degrees(spark: SparkSession, root: str) -> DataFrame:
+    return graph.follow_degrees(_t(spark, root, "follows"))
+
+
+def mutual_follows(spark: SparkSession, root: str) -> DataFrame:
+    return graph.mutual_follows(_t(spark, root, "follows"))
+
+
+def follow_graph_rank(spark: SparkSession, root: str) -> DataFrame:
+    return graph.pagerank(_t(spark, root, "follows"))
+
+
+def follower_mean_score(spark: SparkSession, root: str) -> DataFrame:
+    return graph.follower_mean_score(_t(spark, root, "follows"), _t(spark, root, "profiles"), _scores(spark, root))
+
+
+def friend_mean_score(spark: SparkSession, root: str) -> DataFrame:
+    return graph.friend_mean_score(_t(spark, root, "follows"), _t(spark, root, "profiles"), _scores(spark, root))
+
+
+def suspicious_follow_components(spark: SparkSession, root: str, threshold: float = 0.5) -> DataFrame:
+    return graph.suspicious_follow_components(_t(spark, root, "follows"), _t(spark, root, "profiles"),
+                                              _scores(spark, root), threshold)
+
+
+def suspicion_propagation(spark: SparkSession, root: str) -> DataFrame:
+    return graph.suspicion_propagation(_t(spark, root, "follows"), _t(spark, root, "profiles"), _scores(spark, root))
+
+
+# --- learned views ----------------------------------------------------------
+
+def bot_classifier(spark: SparkSession, root: str) -> DataFrame:
+    return learning.bot_classifier(_t(spark, root, "posts"), _t(spark, root, "profiles"),
+                                   _t(spark, root, "bot_reviews"))
+
+
+def score_calibration(spark: SparkSession, root: str) -> DataFrame:
+    return learning.score_calibration(_scores(spark, root), _t(spark, root, "profiles"),
+                                      _t(spark, root, "bot_reviews"))
+
+
+def timing_pattern_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return learning.timing_pattern_clusters(_t(spark, root, "posts"))
+
+
+# --- dumps ------------------------------------------------------------------
+
+def parse_profile_dumps(spark: SparkSession, root: str) -> DataFrame:
+    return dumps.parse_profile_dumps(_t(spark, root, "dump_lines"))
+
+
+def parse_timeline_dumps(spark: SparkSession, root: str) -> DataFrame:
+    return dumps.parse_timeline_dumps(_t(spark, root, "dump_lines"))
+
+
+def parse_favorite_dumps(spark: SparkSession, root: str) -> DataFrame:
+    return dumps.parse_favorite_dumps(_t(spark, root, "dump_lines"))
+
+
+def quarantine_bad_dump_lines(spark: SparkSession, root: str) -> DataFrame:
+    target = fresh_folder(spark, "quarantine")
+    dumps.quarantine_bad_dump_lines(_t(spark, root, "dump_lines")).write.parquet(target)
+    return spark.read.parquet(target)
+
+
+def ingest_account_dumps(spark: SparkSession, root: str) -> DataFrame:
+    target = fresh_folder(spark, "ingest")
+    dumps.ingest_account_dumps(_t(spark, root, "dump_lines"), target)
+    return dumps.ingested_records(spark, target)
+
+
+# --- stores -----------------------------------------------------------------
+
+def store_profiles(spark: SparkSession, root: str) -> DataFrame:
+    stored = records.store_profiles(spark, _t(spark, root, "profiles"), fresh_folder(spark, "profile-store"))
+    return stored.select("id", "screenName", "isVerified", "followersCount", "createdAt", "created", "fetched_at")
+
+
+def store_timelines(spark: SparkSession, root: str) -> DataFrame:
+    stored = records.store_timelines(spark, _t(spark, root, "posts"), _t(spark, root, "profiles"),
+                                     fresh_folder(spark, "timeline-store"))
+    return stored.select("account", "id", "createdAt", "created", "text", "retweetCount", "fetched_at")
+
+
+def store_favorites(spark: SparkSession, root: str) -> DataFrame:
+    stored = records.store_favorites(spark, _t(spark, root, "likes"), _t(spark, root, "profiles"),
+                                     fresh_folder(spark, "favorite-store"))
+    return stored.select("account", "id", "like_id", "liked_at", "createdAt", "created")
+
+
+def route_collections(spark: SparkSession, root: str) -> DataFrame:
+    return records.route_collections(_t(spark, root, "posts"), _t(spark, root, "likes"), _t(spark, root, "profiles"))
+
+
+def collection_sizes(spark: SparkSession, root: str) -> DataFrame:
+    profiles = _t(spark, root, "profiles")
+    t = records.store_timelines(spark, _t(spark, root, "posts"), profiles, fresh_folder(spark, "timeline-store"))
+    f = records.store_favorites(spark, _t(spark, root, "likes"), profiles, fresh_folder(spark, "favorite-store"))
+    p = records.store_profiles(spark, profiles, fresh_folder(spark, "profile-store"))
+    return records.collection_sizes(t, f, p)
+
+
+def export_account_dumps(spark: SparkSession, root: str) -> DataFrame:
+    stored = records.store_timelines(spark, _t(spark, root, "posts"), _t(spark, root, "profiles"),
+                                     fresh_folder(spark, "timeline-store"))
+    back = records.export_account_dumps(spark, stored, fresh_folder(spark, "export"))
+    return back.select("account", "id", "createdAt", "text")
+
+
+# --- streams ----------------------------------------------------------------
+
+def _stream_folders(spark: SparkSession, purpose: str) -> tuple[str, str]:
+    base = fresh_folder(spark, purpose)
+    return f"{base}/out", f"{base}/checkpoint"
+
+
+def stream_request_days(spark: SparkSession, root: str) -> DataFrame:
+    out, ckpt = _stream_folders(spark, "request-days")
+    use_utc(spark)
+    streams.stream_request_days(stream_table(spark, root, "watchlist"), out, ckpt)
+    return streams.read_request_days(spark, out)
+
+
+def stream_bucket_histograms(spark: SparkSession, root: str) -> DataFrame:
+    out, ckpt = _stream_folders(spark, "bucket-histograms")
+    use_utc(spark)
+    streams.stream_bucket_histograms(stream_table(spark, root, "posts"), out, ckpt)
+    return streams.read_bucket_histograms(spark, out)
+
+
+def stream_like_counts(spark: SparkSession, root: str) -> DataFrame:
+    out, ckpt = _stream_folders(spark, "like-counts")
+    use_utc(spark)
+    streams.stream_like_counts(stream_table(spark, root, "likes"), out, ckpt)
+    return streams.read_like_counts(spark, out)
+
+
+def stream_profile_store(spark: SparkSession, root: str) -> DataFrame:
+    out, ckpt = _stream_folders(spark, "profile-store")
+    use_utc(spark)
+    streams.stream_profile_store(stream_table(spark, root, "profiles"), out, ckpt)
+    return streams.read_profile_store(spark, out).select(
+        "id", "screenName", "isVerified", "followersCount", "createdAt", "created", "fetched_at")
+
+
+def incremental_analysis(spark: SparkSession, root: str) -> DataFrame:
+    out, ckpt = _stream_folders(spark, "incremental")
+    use_utc(spark)
+    incremental.incremental_analysis(stream_table(spark, root, "watchlist"), _t(spark, root, "profiles"),
+                                     _t(spark, root, "posts"), _t(spark, root, "likes"), out, ckpt)
+    return incremental.read_incremental_report(spark, out)

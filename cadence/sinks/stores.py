@@ -69,21 +69,22 @@ def write_version(df: DataFrame, root: str, version: int) -> None:
 
 
 def upsert_store(spark: SparkSession, root: str, incoming: DataFrame, keys: list[str], order_by: list[str],
-                 base_version: int | None = None, new_version: int | None = None) -> int:
+                 new_version: int | None = None) -> int:
     """Merge ``incoming`` into the store's snapshot and commit it as a new version.
 
     By default the latest version is the base and the next number the new
-    version. A stream passes both, derived from its batch id, so a replayed
-    batch rebuilds exactly the version it wrote before.
+    version. A stream passes ``new_version`` derived from its batch id; the base
+    is then the newest version below it, so a replayed batch rebuilds exactly
+    the version it wrote before.
     """
-    if base_version is None:
-        vs = versions(spark, root)
-        base_version = vs[-1] if vs else None
+    vs = versions(spark, root)
     if new_version is None:
-        new_version = (base_version or 0) + 1
-    existing = None
-    if base_version is not None and base_version in versions(spark, root):
-        existing = read_version(spark, root, base_version)
+        base = vs[-1] if vs else None
+        new_version = (base or 0) + 1
+    else:
+        below = [v for v in vs if v < new_version]
+        base = below[-1] if below else None
+    existing = read_version(spark, root, base) if base is not None else None
     merged = upsert_by_key(existing, incoming, keys, order_by)
     write_version(merged, root, new_version)
     return new_version

@@ -39,7 +39,9 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     """One input table as a stream: files added under its folder arrive as micro-batches."""
     path = table_path(root, name)
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("basePath", root.rstrip("/"))
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    # A glob makes the source list the files the table path names, whether it
+    # is one file or a folder of part files that keeps growing.
+    return reader.parquet(path + "*")
