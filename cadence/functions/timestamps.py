@@ -58,3 +58,38 @@ def add_created(df: DataFrame, legacy_noon_shift: bool = False, source: str = "c
 def utc_date(ts: Column) -> Column:
     """Calendar date of a timestamp in the session zone (UTC)."""
     return F.to_date(ts)
+
+
+# --- DuckDB forms of the same rules, used to state expected results in SQL ---
+
+# Text accepted by POST_TIME_PATTERN (after mapping U+202F to a space).
+_DUCKDB_SHAPE = "[A-Za-z]{3} [0-9]{1,2}, [0-9]{4},? [0-9]{1,2}:[0-9]{2}:[0-9]{2} [AaPp][Mm]"
+
+
+def duckdb_post_time(col: str) -> str:
+    """DuckDB expression reading a dump time text exactly as ``parse_post_time`` does."""
+    c = f"replace({col}, chr(8239), ' ')"
+    return (f"(CASE WHEN regexp_full_match({c}, '{_DUCKDB_SHAPE}') "
+            f"THEN try_strptime({c}, ['%b %d, %Y %I:%M:%S %p', '%b %d, %Y, %I:%M:%S %p']) END)")
+
+
+def duckdb_iso(ts: str) -> str:
+    """DuckDB form of ``iso_text`` for a UTC timestamp."""
+    return f"strftime({ts}, '%Y-%m-%dT%H:%M:%S+0000')"
+
+
+NORMALIZE_TIMESTAMPS_SQL = f"""
+SELECT id, account, {duckdb_post_time('createdAt')} AS createdAt, timezone('UTC', fetched_at) AS fetched_at
+FROM posts
+"""
+
+ADD_CREATED_SQL = f"""
+SELECT id, account, createdAt, {duckdb_iso(duckdb_post_time('createdAt'))} AS created FROM posts
+"""
+
+ADD_CREATED_LEGACY_SQL = f"""
+WITH t AS (SELECT id, account, createdAt, {duckdb_post_time('createdAt')} AS ts FROM posts)
+SELECT id, account, createdAt,
+       {duckdb_iso("CASE WHEN hour(ts) % 12 = 0 THEN ts + INTERVAL 12 HOUR ELSE ts END")} AS created
+FROM t
+"""

@@ -64,3 +64,40 @@ def approx_heavy_posters(posts: DataFrame, min_share: float = 0.01) -> DataFrame
     total = counts.select(F.sum("n_posts")).scalar()
     return (counts.select("account", (F.col("n_posts") / total).alias("est_share"))
             .filter(F.col("est_share") >= min_share))
+
+
+# --- expected results in DuckDB SQL ---
+
+from cadence.operators.timing import POSTS_CTE  # noqa: E402
+
+LATEST_POST_SQL = f"""
+WITH {POSTS_CTE}
+SELECT account, max(epoch_us(ts) // 1000000) AS latest_epoch FROM p WHERE ts IS NOT NULL GROUP BY account
+"""
+
+ACCOUNT_ACTIVITY_SUMMARY_SQL = f"""
+WITH {POSTS_CTE}
+SELECT account, count(*) AS n_rows, count(DISTINCT id) AS n_posts, min(ts) AS first_post, max(ts) AS last_post,
+       count(DISTINCT CAST(ts AS DATE)) AS active_days,
+       CASE WHEN count(DISTINCT CAST(ts AS DATE)) > 0
+            THEN count(DISTINCT id) / count(DISTINCT CAST(ts AS DATE)) END AS posts_per_active_day
+FROM p GROUP BY account
+"""
+
+DUPLICATE_POSTS_SQL = """
+SELECT lower(account) AS account, id, count(*) AS n_rows, count(DISTINCT fetched_at) AS n_versions,
+       timezone('UTC', min(fetched_at)) AS first_fetched, timezone('UTC', max(fetched_at)) AS last_fetched
+FROM posts GROUP BY 1, 2 HAVING count(*) >= 2
+"""
+
+TIMESTAMP_PARSE_FAILURES_SQL = f"""
+WITH {POSTS_CTE}
+SELECT account, count(*) AS n_posts, count(*) FILTER (WHERE ts IS NULL) AS n_bad,
+       count(*) FILTER (WHERE ts IS NULL) / count(*) AS bad_share
+FROM p GROUP BY account
+"""
+
+APPROX_HEAVY_POSTERS_SQL = """
+WITH c AS (SELECT lower(account) AS account, count(*) AS n FROM posts GROUP BY 1)
+SELECT account, n / (SELECT sum(n) FROM c) AS est_share FROM c WHERE n / (SELECT sum(n) FROM c) >= 0.01
+"""

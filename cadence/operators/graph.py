@@ -182,3 +182,42 @@ def suspicion_propagation(follows: DataFrame, profiles: DataFrame, scores: DataF
         F.coalesce("n_suspicious_neighbours", F.lit(0)).cast("bigint").alias("n_suspicious_neighbours"),
         F.greatest(F.coalesce("own_score", F.lit(0.0)), F.coalesce(F.col("_best") * decay, F.lit(0.0)))
         .alias("suspicion"))
+
+
+# --- expected results in DuckDB SQL ---
+
+from cadence.operators.profiles import LATEST_BY_ID_CTE  # noqa: E402
+from cadence.operators.timing import AUTOMATION_SCORE_CTES  # noqa: E402
+
+EDGES_CTE = "e AS (SELECT DISTINCT follower_id AS src, followee_id AS dst FROM follows WHERE follower_id <> followee_id)"
+
+FOLLOW_DEGREES_SQL = f"""
+WITH {EDGES_CTE},
+nodes AS (SELECT follower_id AS id FROM follows UNION SELECT followee_id FROM follows)
+SELECT nodes.id, (SELECT count(*) FROM e WHERE e.dst = nodes.id) AS n_followers,
+       (SELECT count(*) FROM e WHERE e.src = nodes.id) AS n_friends
+FROM nodes
+"""
+
+MUTUAL_FOLLOWS_SQL = f"""
+WITH {EDGES_CTE}
+SELECT a.src AS a_id, a.dst AS b_id FROM e a JOIN e b ON a.src = b.dst AND a.dst = b.src WHERE a.src < a.dst
+"""
+
+
+def _neighbour_mean_sql(own: str, other: str, n_name: str, mean_name: str) -> str:
+    return f"""
+WITH {AUTOMATION_SCORE_CTES}, {LATEST_BY_ID_CTE}, {EDGES_CTE},
+sid AS (SELECT l.id, s.status, s.score FROM latest_id l JOIN scores s ON s.account = l.acct),
+x AS (SELECT e.{own} AS k, e.{other} AS o, sid.status, sid.score FROM e LEFT JOIN sid ON sid.id = e.{other}),
+agg AS (SELECT k, count(*) AS n, count(*) FILTER (WHERE status = 'scored') AS ns,
+               avg(score) FILTER (WHERE status = 'scored') AS m FROM x GROUP BY k),
+everyone AS (SELECT DISTINCT {'followee_id' if own == 'dst' else 'follower_id'} AS k FROM follows)
+SELECT everyone.k AS {'followee_id' if own == 'dst' else 'follower_id'}, coalesce(agg.n, 0) AS {n_name},
+       coalesce(agg.ns, 0) AS n_scored, agg.m AS {mean_name}
+FROM everyone LEFT JOIN agg USING (k)
+"""
+
+
+FOLLOWER_MEAN_SCORE_SQL = _neighbour_mean_sql("dst", "src", "n_followers", "mean_follower_score")
+FRIEND_MEAN_SCORE_SQL = _neighbour_mean_sql("src", "dst", "n_friends", "mean_friend_score")

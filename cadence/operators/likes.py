@@ -69,3 +69,35 @@ def shared_like_pairs(likes: DataFrame, min_common: int = 3, likers_per_cell: in
     return (pairs.join(sa, "a_id").join(sb, "b_id")
             .select("a_id", "b_id", "n_common",
                     (F.col("n_common") / (F.col("_na") + F.col("_nb") - F.col("n_common"))).alias("jaccard")))
+
+
+# --- expected results in DuckDB SQL ---
+
+from cadence.operators.timing import duckdb_shares  # noqa: E402
+
+LIKES_PER_DAY_SQL = """
+SELECT CAST(timezone('UTC', liked_at) AS DATE) AS day, count(DISTINCT like_id) AS n_likes,
+       count(DISTINCT liker_id) AS n_likers, count(DISTINCT id) AS n_posts
+FROM likes GROUP BY 1
+"""
+
+COORDINATED_LIKES_SQL = """
+SELECT id, count(DISTINCT liker_id) AS n_likers, timezone('UTC', min(liked_at)) AS first_liked,
+       timezone('UTC', max(liked_at)) AS last_liked
+FROM likes GROUP BY id HAVING count(DISTINCT liker_id) >= 5
+"""
+
+SHARED_LIKE_PAIRS_SQL = """
+WITH s AS (SELECT DISTINCT liker_id, id FROM likes),
+n AS (SELECT liker_id, count(*) AS n FROM s GROUP BY liker_id),
+pr AS (SELECT a.liker_id AS a_id, b.liker_id AS b_id, count(*) AS n_common
+       FROM s a JOIN s b ON a.id = b.id AND a.liker_id < b.liker_id GROUP BY ALL HAVING count(*) >= 3)
+SELECT pr.a_id, pr.b_id, pr.n_common, pr.n_common / (na.n + nb.n - pr.n_common) AS jaccard
+FROM pr JOIN n na ON na.liker_id = pr.a_id JOIN n nb ON nb.liker_id = pr.b_id
+"""
+
+FAVORITES_TIMING_SCORE_SQL = f"""
+WITH q AS (SELECT lower(account) AS account, timezone('UTC', liked_at) AS ts FROM likes),
+{duckdb_shares('q')}
+SELECT account, n_posts AS n_likes, p_minute, p_second, p_day, score FROM sh
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.functions.names import account_key
-from cadence.functions.timestamps import parse_post_time
+from cadence.functions.timestamps import duckdb_post_time, parse_post_time
 
 
 def _latest_by(profiles: DataFrame, key_name: str, key) -> DataFrame:
@@ -103,3 +103,56 @@ def account_age_at_request(watchlist: DataFrame, profiles: DataFrame) -> DataFra
     return (requests.join(latest.select("account", "id", "createdAt"), "account")
             .select("request_id", "account", "id",
                     F.floor(micros / F.lit(86_400_000_000)).cast("bigint").alias("age_days")))
+
+
+# --- expected results in DuckDB SQL ---
+
+# Latest snapshot per account name (ties on fetched_at broken by the greater id).
+LATEST_BY_ACCOUNT_CTE = """latest AS (
+  SELECT *, lower(screenName) AS acct FROM profiles
+  QUALIFY row_number() OVER (PARTITION BY lower(screenName) ORDER BY fetched_at DESC, id DESC) = 1)"""
+
+LATEST_BY_ID_CTE = """latest_id AS (
+  SELECT *, lower(screenName) AS acct FROM profiles
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) = 1)"""
+
+VERIFIED_GATE_SQL = f"""
+WITH {LATEST_BY_ID_CTE}
+SELECT id, acct AS account, coalesce(isVerified, false) AS is_verified FROM latest_id
+"""
+
+PROFILE_CHANGE_HISTORY_SQL = """
+WITH s AS (
+  SELECT id, fetched_at, isVerified, screenName,
+         lag(isVerified) OVER w AS pv, lag(screenName) OVER w AS ps, row_number() OVER w AS rn
+  FROM profiles WINDOW w AS (PARTITION BY id ORDER BY fetched_at))
+SELECT id, timezone('UTC', fetched_at) AS fetched_at, pv AS prev_verified, isVerified AS verified,
+       ps AS prev_screen_name, screenName AS screen_name
+FROM s WHERE rn > 1 AND (isVerified IS DISTINCT FROM pv OR screenName IS DISTINCT FROM ps)
+"""
+
+UNRESOLVED_REQUESTS_SQL = """
+SELECT lower(screen_name) AS account, count(DISTINCT request_id) AS n_requests,
+       timezone('UTC', min(created)) AS first_requested, timezone('UTC', max(created)) AS last_requested
+FROM watchlist
+WHERE screen_name IS NOT NULL AND lower(screen_name) NOT IN (SELECT lower(screenName) FROM profiles)
+GROUP BY 1
+"""
+
+ACCOUNT_AGE_AT_REQUEST_SQL = f"""
+WITH {LATEST_BY_ACCOUNT_CTE},
+r AS (SELECT DISTINCT request_id, lower(screen_name) AS account, created FROM watchlist
+      WHERE screen_name IS NOT NULL AND created IS NOT NULL)
+SELECT r.request_id, r.account, l.id,
+       CAST(floor((epoch_us(r.created) - epoch_us({duckdb_post_time('l.createdAt')})) / 86400000000.0) AS BIGINT) AS age_days
+FROM r JOIN latest l ON l.acct = r.account
+"""
+
+LOOKUP_PROFILES_SQL = f"""
+WITH acc AS (SELECT DISTINCT lower(screen_name) AS account FROM watchlist
+             WHERE screen_name IS NOT NULL AND created >= TIMESTAMPTZ '2024-06-15 00:00:00+00'
+               AND created < TIMESTAMPTZ '2024-06-16 00:00:00+00'),
+{LATEST_BY_ACCOUNT_CTE}
+SELECT acc.account, l.id, l.screenName, l.isVerified, l.followersCount, timezone('UTC', l.fetched_at) AS fetched_at
+FROM acc LEFT JOIN latest l ON l.acct = acc.account
+"""

@@ -46,3 +46,27 @@ def approx_score_quantiles(scores: DataFrame, qs=(0.5, 0.9, 0.99), accuracy: int
     # When no account is scored the sketch is NULL: still one row per q, with NULL.
     grid = scores.sparkSession.createDataFrame([(float(q),) for q in qs], "q double")
     return grid.join(filled, "q", "left").select("q", "score")
+
+
+# --- expected results in DuckDB SQL ---
+
+from cadence.operators.timing import AUTOMATION_SCORE_CTES  # noqa: E402
+
+STATUS_COUNTS_SQL = f"""
+WITH {AUTOMATION_SCORE_CTES}
+SELECT status, count(*) AS n_accounts, avg(score) AS mean_score FROM scores GROUP BY status
+"""
+
+SCORE_DISTRIBUTION_SQL = f"""
+WITH {AUTOMATION_SCORE_CTES}
+SELECT least(floor(score * 10), 9) / 10.0 AS bin, count(*) AS n_accounts
+FROM scores WHERE status = 'scored' GROUP BY 1
+"""
+
+TOP_SUSPICIOUS_ACCOUNTS_SQL = f"""
+WITH {AUTOMATION_SCORE_CTES}
+SELECT CAST(row_number() OVER (ORDER BY score DESC, n_posts DESC, account ASC) AS INTEGER) AS rank,
+       account, score, n_posts
+FROM scores WHERE status = 'scored'
+ORDER BY rank LIMIT 100
+"""

@@ -152,3 +152,90 @@ def automation_score(posts: DataFrame, profiles: DataFrame) -> DataFrame:
     verified = flags.filter("is_verified").select("account")
     rows = timed_rows(posts).join(verified, "account", "left_anti")
     return with_status(candidates, timing_score(rows))
+
+
+# --- expected results in DuckDB SQL ---
+
+from cadence.functions.timestamps import duckdb_post_time  # noqa: E402
+from cadence.operators.profiles import LATEST_BY_ACCOUNT_CTE  # noqa: E402
+
+POSTS_CTE = f"p AS (SELECT lower(account) AS account, id, {duckdb_post_time('createdAt')} AS ts FROM posts)"
+_UNIT_SQL = {"minute": "minute(ts)", "second": "second(ts)", "day": "day(ts)"}
+
+
+def duckdb_histograms(rows: str = "p") -> str:
+    """CTE ``h(account, unit, b, n)`` over an ``(account, ts)`` relation."""
+    parts = [f"SELECT account, '{u}' AS unit, CAST({e} AS INTEGER) AS b, count(*) AS n FROM {rows} GROUP BY ALL"
+             for u, e in _UNIT_SQL.items()]
+    return "h AS (" + " UNION ALL ".join(parts) + ")"
+
+
+def duckdb_shares(rows: str = "p") -> str:
+    """CTEs ending in ``sh(account, n_posts, p_minute, p_second, p_day, score)``."""
+    share = ", ".join(
+        f"CAST(sum(CASE WHEN unit = '{u}' AND rk <= n_posts // 100 THEN n ELSE 0 END) AS BIGINT) "
+        f"/ CAST(any_value(n_posts) AS DOUBLE) AS p_{u}" for u in UNITS)
+    return f"""{duckdb_histograms(rows)},
+tot AS (SELECT account, CAST(sum(n) AS BIGINT) AS n_posts FROM h WHERE unit = 'minute' GROUP BY account),
+rk AS (SELECT h.*, tot.n_posts,
+              row_number() OVER (PARTITION BY h.account, h.unit ORDER BY h.n DESC, h.b ASC NULLS LAST) AS rk
+       FROM h JOIN tot USING (account)),
+sh0 AS (SELECT account, any_value(n_posts) AS n_posts, {share} FROM rk GROUP BY account),
+sh AS (SELECT *, (p_day + p_minute + p_second) / 3.0 AS score FROM sh0)"""
+
+
+def duckdb_status(flags: str = "flags", shares: str = "sh") -> str:
+    """Score rows from ``flags(account, has_profile, is_verified)`` and the shares CTE."""
+    return f"""SELECT account,
+  CASE WHEN st IN ('no_posts', 'too_few_posts', 'scored') THEN coalesce(n_posts, 0) END AS n_posts,
+  CASE WHEN st IN ('too_few_posts', 'scored') THEN p_minute END AS p_minute,
+  CASE WHEN st IN ('too_few_posts', 'scored') THEN p_second END AS p_second,
+  CASE WHEN st IN ('too_few_posts', 'scored') THEN p_day END AS p_day,
+  CASE WHEN st = 'verified' THEN 0.0 WHEN st IN ('too_few_posts', 'scored') THEN score END AS score,
+  st AS status
+FROM (SELECT f.account, s.n_posts, s.p_minute, s.p_second, s.p_day, s.score,
+        CASE WHEN NOT f.has_profile THEN 'no_profile' WHEN f.is_verified THEN 'verified'
+             WHEN coalesce(s.n_posts, 0) = 0 THEN 'no_posts' WHEN s.n_posts < 100 THEN 'too_few_posts'
+             ELSE 'scored' END AS st
+      FROM {flags} f LEFT JOIN {shares} s USING (account))"""
+
+
+AUTOMATION_SCORE_CTES = f"""{POSTS_CTE},
+{LATEST_BY_ACCOUNT_CTE},
+{duckdb_shares('p')},
+flags AS (SELECT coalesce(l.acct, a.account) AS account, l.acct IS NOT NULL AS has_profile,
+                 coalesce(l.isVerified, false) AS is_verified
+          FROM (SELECT DISTINCT account FROM p) a FULL JOIN latest l ON l.acct = a.account),
+scores AS ({duckdb_status()})"""
+
+AUTOMATION_SCORE_SQL = f"WITH {AUTOMATION_SCORE_CTES} SELECT * FROM scores"
+
+POST_COUNT_SQL = "SELECT lower(account) AS account, count(*) AS n_posts FROM posts GROUP BY 1"
+
+
+def _histogram_sql(unit: str) -> str:
+    return (f"WITH {POSTS_CTE} SELECT account, CAST({_UNIT_SQL[unit]} AS INTEGER) AS bucket, count(*) AS n "
+            f"FROM p GROUP BY ALL")
+
+
+MINUTE_HISTOGRAM_SQL = _histogram_sql("minute")
+SECOND_HISTOGRAM_SQL = _histogram_sql("second")
+DAY_HISTOGRAM_SQL = _histogram_sql("day")
+
+
+def _concentration_sql(unit: str) -> str:
+    return f"WITH {POSTS_CTE}, {duckdb_shares('p')} SELECT account, n_posts, p_{unit} FROM sh"
+
+
+MINUTE_CONCENTRATION_SQL = _concentration_sql("minute")
+SECOND_CONCENTRATION_SQL = _concentration_sql("second")
+DAY_CONCENTRATION_SQL = _concentration_sql("day")
+
+TOP_BUCKETS_SQL = f"""
+WITH {POSTS_CTE}, {duckdb_histograms('p')},
+tot AS (SELECT account, sum(n) AS n_posts FROM h WHERE unit = 'minute' GROUP BY account),
+rk AS (SELECT h.*, tot.n_posts,
+              row_number() OVER (PARTITION BY h.account, h.unit ORDER BY h.n DESC, h.b ASC NULLS LAST) AS rk
+       FROM h JOIN tot USING (account))
+SELECT account, unit, CAST(rk AS INTEGER) AS rank, b AS bucket, n FROM rk WHERE rk <= n_posts // 100
+"""

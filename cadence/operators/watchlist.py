@@ -76,7 +76,7 @@ def validate_watchlist(watchlist: DataFrame) -> DataFrame:
     late = F.when(F.col("created").isNull(), F.lit(None).cast("boolean")).otherwise(
         (F.unix_micros("ingested_at") - F.unix_micros("created")) > F.lit(DAY_SECONDS * 1_000_000))
     reason = (F.when(F.col("screen_name").isNull(), "null_name")
-              .when(F.trim(F.col("screen_name")) == "", "blank_name")
+              .when(F.col("screen_name").rlike(r"^\s*$"), "blank_name")
               .when(F.col("created").isNull(), "null_created"))
     return (watchlist.dropDuplicates(["request_id"])
             .select("request_id", account_key("screen_name").alias("account"),
@@ -125,3 +125,58 @@ def approx_distinct_accounts_per_day(watchlist: DataFrame, rsd: float = 0.01) ->
     return (_valid(watchlist)
             .groupBy(utc_date(F.col("created")).alias("day"))
             .agg(F.approx_count_distinct(account_key("screen_name"), rsd).cast("double").alias("n_accounts_est")))
+
+
+# --- expected results in DuckDB SQL (as_of 2024-06-16 00:00 UTC, 24 hours) ---
+
+RECENT_WINDOW_SQL = ("created >= TIMESTAMPTZ '2024-06-15 00:00:00+00' "
+                     "AND created < TIMESTAMPTZ '2024-06-16 00:00:00+00'")
+REQUESTED_ACCOUNTS_CTE = (f"acc AS (SELECT DISTINCT lower(screen_name) AS account FROM watchlist "
+                          f"WHERE screen_name IS NOT NULL AND {RECENT_WINDOW_SQL})")
+
+RECENT_WATCHLIST_SQL = f"""
+SELECT request_id, screen_name, timezone('UTC', created) AS created,
+       timezone('UTC', ingested_at) AS ingested_at, channel
+FROM watchlist WHERE {RECENT_WINDOW_SQL}
+"""
+
+DISTINCT_ACCOUNTS_SQL = f"WITH {REQUESTED_ACCOUNTS_CTE} SELECT account FROM acc"
+
+WATCHLIST_BY_RECENCY_SQL = """
+SELECT lower(screen_name) AS account, timezone('UTC', max(created)) AS last_requested,
+       count(DISTINCT request_id) AS n_requests
+FROM watchlist WHERE screen_name IS NOT NULL AND created IS NOT NULL
+GROUP BY 1 ORDER BY last_requested DESC, account ASC
+"""
+
+VALIDATE_WATCHLIST_SQL = r"""
+SELECT DISTINCT request_id, lower(screen_name) AS account, CAST(timezone('UTC', created) AS DATE) AS day,
+       CASE WHEN created IS NULL THEN NULL ELSE epoch_us(ingested_at) - epoch_us(created) > 86400000000 END AS late,
+       CASE WHEN screen_name IS NULL THEN 'null_name'
+            WHEN regexp_full_match(screen_name, '\s*') THEN 'blank_name'
+            WHEN created IS NULL THEN 'null_created' END AS reason
+FROM watchlist
+"""
+
+REQUESTS_PER_DAY_SQL = """
+SELECT CAST(timezone('UTC', created) AS DATE) AS day, count(DISTINCT request_id) AS n_requests,
+       count(DISTINCT lower(screen_name)) AS n_accounts,
+       count(DISTINCT CASE WHEN epoch_us(ingested_at) - epoch_us(created) > 86400000000 THEN request_id END) AS n_late
+FROM watchlist WHERE created IS NOT NULL GROUP BY 1
+"""
+
+REPEAT_REQUESTS_SQL = """
+WITH d AS (SELECT DISTINCT lower(screen_name) AS account, CAST(timezone('UTC', created) AS DATE) AS day
+           FROM watchlist WHERE screen_name IS NOT NULL AND created IS NOT NULL)
+SELECT account, count(*) AS n_days, min(day) AS first_day, max(day) AS last_day
+FROM d GROUP BY account HAVING count(*) >= 2
+"""
+
+REQUEST_LATENCY_SQL = """
+WITH r AS (SELECT DISTINCT request_id, channel,
+                  epoch_us(ingested_at) // 1000000 - epoch_us(created) // 1000000 AS delay
+           FROM watchlist WHERE created IS NOT NULL)
+SELECT channel, count(*) AS n_requests, avg(delay) AS mean_delay_s, max(delay) AS max_delay_s,
+       count(*) FILTER (WHERE delay > 86400) AS n_late
+FROM r GROUP BY channel
+"""

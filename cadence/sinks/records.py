@@ -89,3 +89,53 @@ def export_account_dumps(spark: SparkSession, stored_timelines: DataFrame, root:
     """Export stored timeline records as JSON Lines, one folder per account, and read them back."""
     stores.write_account_dumps(stored_timelines, root)
     return stores.read_account_dumps(spark, root, export_schema(stored_timelines))
+
+
+# --- expected results in DuckDB SQL ---
+
+from cadence.functions.timestamps import duckdb_iso, duckdb_post_time  # noqa: E402
+from cadence.operators.profiles import LATEST_BY_ACCOUNT_CTE  # noqa: E402
+
+_CREATED = duckdb_iso(duckdb_post_time("createdAt"))
+UNVERIFIED_CTE = f"{LATEST_BY_ACCOUNT_CTE}, unv AS (SELECT acct FROM latest WHERE NOT coalesce(isVerified, false))"
+
+STORED_PROFILES_CTE = f"""sp AS (
+  SELECT id, screenName, isVerified, followersCount, createdAt, {_CREATED} AS created,
+         timezone('UTC', fetched_at) AS fetched_at
+  FROM profiles QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) = 1)"""
+
+STORED_TIMELINES_CTE = f"""st AS (
+  SELECT lower(account) AS account, id, createdAt, {_CREATED} AS created, text, retweetCount,
+         timezone('UTC', fetched_at) AS fetched_at
+  FROM posts WHERE lower(account) IN (SELECT acct FROM unv)
+  QUALIFY row_number() OVER (PARTITION BY lower(account), id ORDER BY fetched_at DESC) = 1)"""
+
+STORED_FAVORITES_CTE = f"""sf AS (
+  SELECT lower(account) AS account, id, like_id, timezone('UTC', liked_at) AS liked_at, createdAt,
+         {_CREATED} AS created
+  FROM likes WHERE lower(account) IN (SELECT acct FROM unv)
+  QUALIFY row_number() OVER (PARTITION BY lower(account), id ORDER BY fetched_at DESC, liked_at DESC, like_id DESC) = 1)"""
+
+STORE_PROFILES_SQL = f"WITH {STORED_PROFILES_CTE} SELECT * FROM sp"
+STORE_TIMELINES_SQL = f"WITH {UNVERIFIED_CTE}, {STORED_TIMELINES_CTE} SELECT * FROM st"
+STORE_FAVORITES_SQL = f"WITH {UNVERIFIED_CTE}, {STORED_FAVORITES_CTE} SELECT * FROM sf"
+EXPORT_ACCOUNT_DUMPS_SQL = f"WITH {UNVERIFIED_CTE}, {STORED_TIMELINES_CTE} SELECT account, id, createdAt, text FROM st"
+
+COLLECTION_SIZES_SQL = f"""
+WITH {UNVERIFIED_CTE}, {STORED_TIMELINES_CTE}, {STORED_FAVORITES_CTE}, {STORED_PROFILES_CTE}
+SELECT collection, count(*) AS n_records FROM (
+  SELECT account || '-time-line/' || account || '-time-line' AS collection FROM st
+  UNION ALL SELECT account || '-favorites/' || account || '-favorites-type' FROM sf
+  UNION ALL SELECT 'users-extract/users-extract-type' FROM sp) GROUP BY collection
+"""
+
+ROUTE_COLLECTIONS_SQL = """
+SELECT 'timeline' AS kind, lower(account) AS account,
+       lower(account) || '-time-line/' || lower(account) || '-time-line' AS collection, count(*) AS n_rows
+FROM posts GROUP BY ALL
+UNION ALL
+SELECT 'favorites', lower(account), lower(account) || '-favorites/' || lower(account) || '-favorites-type', count(*)
+FROM likes GROUP BY ALL
+UNION ALL
+SELECT 'profile', lower(screenName), 'users-extract/users-extract-type', count(*) FROM profiles GROUP BY ALL
+"""

@@ -179,3 +179,50 @@ def read_timelines(spark: SparkSession, root: str, schema: T.StructType | None =
 def read_favorites(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame:
     """Every folder's ``favorites.txt`` under ``root``, ``account`` being the liker's folder."""
     return _read_folder_files(spark, root, "favorites.txt", schema or FAVORITE_SCHEMA)
+
+
+# --- expected results in DuckDB SQL ---
+
+_LINES_CTE = r"""d AS (
+  SELECT path, line_no, line, regexp_extract(path, '^(?:.*/)?users/([^/]+)/(info|timeline|favorites)\.txt$', 1) AS account,
+         regexp_extract(path, '^(?:.*/)?users/([^/]+)/(info|timeline|favorites)\.txt$', 2) AS kind,
+         NOT (CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' AND rtrim(line) LIKE '%}' ELSE false END)
+           AS corrupt
+  FROM dump_lines WHERE NOT regexp_full_match(line, '\s*'))"""
+
+
+def _field(path: str, sql_type: str) -> str:
+    return f"CASE WHEN NOT corrupt THEN CAST(json_extract_string(line, '{path}') AS {sql_type}) END"
+
+
+PARSE_PROFILE_DUMPS_SQL = f"""
+WITH {_LINES_CTE}
+SELECT account, line_no, {_field('$.id', 'BIGINT')} AS id, {_field('$.screenName', 'VARCHAR')} AS screenName,
+       {_field('$.isVerified', 'BOOLEAN')} AS isVerified, {_field('$.createdAt', 'VARCHAR')} AS createdAt, corrupt
+FROM d WHERE kind = 'info'
+"""
+
+PARSE_TIMELINE_DUMPS_SQL = f"""
+WITH {_LINES_CTE}
+SELECT account, line_no, {_field('$.id', 'BIGINT')} AS id, {_field('$.createdAt', 'VARCHAR')} AS createdAt,
+       {_field('$.text', 'VARCHAR')} AS text, {_field('$.user.id', 'BIGINT')} AS user_id,
+       CASE WHEN NOT corrupt THEN CAST(json_array_length(line, '$.hashtagEntities') AS INTEGER) END AS n_hashtags,
+       corrupt
+FROM d WHERE kind = 'timeline'
+"""
+
+PARSE_FAVORITE_DUMPS_SQL = f"""
+WITH {_LINES_CTE}
+SELECT account, line_no, {_field('$.id', 'BIGINT')} AS id, {_field('$.createdAt', 'VARCHAR')} AS createdAt,
+       {_field('$.user.id', 'BIGINT')} AS author_id, corrupt
+FROM d WHERE kind = 'favorites'
+"""
+
+QUARANTINE_BAD_DUMP_LINES_SQL = f"WITH {_LINES_CTE} SELECT path, line_no, line FROM d WHERE corrupt"
+
+INGEST_ACCOUNT_DUMPS_SQL = f"""
+WITH {_LINES_CTE}
+SELECT account, kind, line_no, {_field('$.id', 'BIGINT')} AS id, {_field('$.createdAt', 'VARCHAR')} AS createdAt,
+       corrupt
+FROM d WHERE kind <> ''
+"""

@@ -84,3 +84,29 @@ def stream_profile_store(profiles: DataFrame, target: str, checkpoint: str) -> N
 def read_profile_store(spark: SparkSession, target: str) -> DataFrame:
     """The store: per id the snapshot with the greatest ``fetched_at`` over all epochs."""
     return epochs.latest_per_key(spark, target, ["id"], ["fetched_at"])
+
+
+# --- expected results in DuckDB SQL (final state after the whole table is read) ---
+
+from cadence.functions.timestamps import duckdb_post_time  # noqa: E402
+from cadence.sinks.records import STORE_PROFILES_SQL  # noqa: E402
+
+STREAM_REQUEST_DAYS_SQL = """
+SELECT lower(screen_name) AS account, CAST(timezone('UTC', created) AS DATE) AS day,
+       count(DISTINCT request_id) AS n_requests, timezone('UTC', min(created)) AS first_created
+FROM watchlist WHERE screen_name IS NOT NULL AND created IS NOT NULL GROUP BY 1, 2
+"""
+
+STREAM_BUCKET_HISTOGRAMS_SQL = f"""
+WITH p AS (SELECT lower(account) AS account, {duckdb_post_time('createdAt')} AS ts FROM posts)
+SELECT account, 'minute' AS unit, CAST(minute(ts) AS INTEGER) AS bucket, count(*) AS n FROM p GROUP BY ALL
+UNION ALL SELECT account, 'second', CAST(second(ts) AS INTEGER), count(*) FROM p GROUP BY ALL
+UNION ALL SELECT account, 'day', CAST(day(ts) AS INTEGER), count(*) FROM p GROUP BY ALL
+"""
+
+STREAM_LIKE_COUNTS_SQL = """
+SELECT lower(account) AS account, CAST(timezone('UTC', liked_at) AS DATE) AS day, count(DISTINCT like_id) AS n_likes
+FROM likes GROUP BY 1, 2
+"""
+
+STREAM_PROFILE_STORE_SQL = STORE_PROFILES_SQL
