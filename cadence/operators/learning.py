@@ -2,18 +2,15 @@
 
 Features come from each account's timing histograms (the same single-scan
 aggregation as the automation score), so a model sees a fixed-width vector per
-account however many posts it has. Training uses Spark ML on the labeled
-accounts only; manual reviews are few compared with accounts.
+account however many posts it has. Models are fitted from statistics Spark
+aggregates over the labeled accounts (the classifier), or with Spark ML
+(isotonic regression, k-means).
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
@@ -22,27 +19,9 @@ from pyspark.sql import functions as F
 from cadence.operators import timing
 from cadence.operators.profiles import latest_profile_per_account
 
-FEATURES = ["p_minute", "p_second", "p_day", "top1_minute", "top1_second", "top1_day",
-            "ent_minute", "ent_second", "ent_day", "null_share", "log_n"]
-
-
-def timing_features(rows: DataFrame) -> DataFrame:
-    """Per account: concentration shares, busiest-bucket shares, normalized entropies, NULL share, log volume."""
-    hist = timing.bucket_histograms(rows)
-    conc = timing.concentration(hist)
-    n = hist.filter(F.col("unit") == "minute").groupBy("account").agg(F.sum("n").alias("_n"))
-    h = hist.join(n, "account").withColumn("_p", F.col("n") / F.col("_n"))
-    sizes = {"minute": 60.0, "second": 60.0, "day": 31.0}
-    aggs = []
-    for u, size in sizes.items():
-        in_u = F.col("unit") == u
-        aggs.append(F.max(F.when(in_u & F.col("bucket").isNotNull(), F.col("_p"))).alias(f"top1_{u}"))
-        aggs.append((-F.sum(F.when(in_u & F.col("bucket").isNotNull(), F.col("_p") * F.log(F.col("_p"))))
-                     / F.lit(math.log(size))).alias(f"ent_{u}"))
-    aggs.append(F.sum(F.when((F.col("unit") == "minute") & F.col("bucket").isNull(), F.col("_p"))).alias("null_share"))
-    shape = h.groupBy("account").agg(*aggs)
-    out = conc.join(shape, "account").withColumn("log_n", F.log1p(F.col("n_posts").cast("double")))
-    return out.na.fill(0.0, subset=FEATURES)
+# The classifier's inputs: the shares of posts in the busiest minutes and
+# seconds. With a few dozen noisy reviews, wider feature sets overfit.
+CLASSIFIER_FEATURES = ["p_minute", "p_second"]
 
 
 def latest_verdicts(reviews: DataFrame) -> DataFrame:
@@ -59,40 +38,74 @@ def account_ids(profiles: DataFrame) -> DataFrame:
     return latest.select("account", "id")
 
 
-def _pipeline(reg: float = 0.01) -> Pipeline:
-    return Pipeline(stages=[
-        VectorAssembler(inputCols=FEATURES, outputCol="_raw"),
-        StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=0.0,
-                           probabilityCol="_prob"),
-    ])
-
+def _sufficient_stats(data: DataFrame, features: list[str]) -> DataFrame:
+    """Per ``(_fold, label)``: count, feature sums and sums of pairwise products.
 
-def bot_classifier(posts: DataFrame, profiles: DataFrame, reviews: DataFrame, folds: int = 5) -> DataFrame:
+    One aggregation whatever the number of accounts; its result has
+    ``2 * folds`` rows of ``1 + d + d^2`` numbers.
+    """
+    aggs = [F.count(F.lit(1)).alias("n")]
+    aggs += [F.sum(F.col(f)).alias(f"s_{i}") for i, f in enumerate(features)]
+    aggs += [F.sum(F.col(a) * F.col(b)).alias(f"q_{i}_{j}")
+             for i, a in enumerate(features) for j, b in enumerate(features)]
+    return data.groupBy("_fold", "label").agg(*aggs)
+
+
+def _lda(stats: list, d: int, shrink: float) -> tuple[list[float], float]:
+    """Two-class linear discriminant from summed statistics: weights and bias of the log-odds."""
+    import numpy as np
+
+    acc = {0.0: [0, np.zeros(d), np.zeros((d, d))], 1.0: [0, np.zeros(d), np.zeros((d, d))]}
+    for r in stats:
+        a = acc[float(r["label"])]
+        a[0] += r["n"]
+        a[1] += np.array([r[f"s_{i}"] for i in range(d)], dtype=float)
+        a[2] += np.array([[r[f"q_{i}_{j}"] for j in range(d)] for i in range(d)], dtype=float)
+    (n0, s0, q0), (n1, s1, q1) = acc[0.0], acc[1.0]
+    if n0 == 0 or n1 == 0:
+        return [0.0] * d, float(np.log((n1 + 1.0) / (n0 + 1.0)))
+    m0, m1 = s0 / n0, s1 / n1
+    scatter = (q0 - n0 * np.outer(m0, m0)) + (q1 - n1 * np.outer(m1, m1))
+    cov = scatter / max(n0 + n1 - 2, 1)
+    diag = np.diag(np.diag(cov))
+    cov = (1.0 - shrink) * cov + shrink * diag + 1e-9 * np.eye(d)
+    w = np.linalg.solve(cov, m1 - m0)
+    b = -0.5 * (m0 + m1) @ w + np.log(n1 / n0)
+    return [float(x) for x in w], float(b)
+
+
+def _probability(weights: list[float], bias: float, features: list[str]) -> F.Column:
+    z = F.lit(bias)
+    for w, f in zip(weights, features):
+        z = z + F.lit(w) * F.col(f)
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
+
+
+def bot_classifier(posts: DataFrame, profiles: DataFrame, reviews: DataFrame, folds: int = 3,
+                   shrink: float = 0.5, features: list[str] | None = None) -> DataFrame:
     """``(id, p_bot)`` for every profile id with posts.
 
-    A logistic regression on the timing features. Labeled ids get their
-    probability from a model trained on the other folds only (cross-fitting by
-    a hash of the id), so their scores are honest held-out estimates; unlabeled
-    ids use a model trained on all labels.
+    A linear discriminant on the timing features with a logistic link,
+    fitted from sufficient statistics that Spark aggregates per
+    ``(fold, label)``; only those few numbers reach the driver. Labeled ids get
+    their probability from the model fitted without their own fold
+    (cross-fitting by a hash of the id), so their scores are held-out
+    estimates; unlabeled ids use the model fitted on all labels. The
+    covariance is shrunk toward its diagonal (``shrink``) so that few labels
+    still give a stable model.
     """
-    feats = timing_features(timing.timed_rows(posts)).join(account_ids(profiles), "account")
+    features = features or CLASSIFIER_FEATURES
+    feats = timing.timing_score(timing.timed_rows(posts)).join(account_ids(profiles), "account")
     labels = latest_verdicts(reviews)
-    data = feats.join(labels, "id", "left").withColumn("_fold", F.pmod(F.xxhash64("id"), F.lit(folds)))
-    data = data.cache()
-    labeled = data.filter(F.col("label").isNotNull())
-    parts = []
-    full = _pipeline().fit(labeled)
-    parts.append(full.transform(data.filter(F.col("label").isNull())))
+    data = (feats.join(labels, "id", "left")
+            .withColumn("_fold", F.pmod(F.xxhash64("id"), F.lit(folds))).cache())
+    stats = _sufficient_stats(data.filter(F.col("label").isNotNull()), features).collect()
+    d = len(features)
+    prob = _probability(*_lda(stats, d, shrink), features)
     for f in range(folds):
-        train = labeled.filter(F.col("_fold") != f)
-        held = labeled.filter(F.col("_fold") == f)
-        model = _pipeline().fit(train)
-        parts.append(model.transform(held))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("id", vector_to_array("_prob").getItem(1).alias("p_bot"))
+        w, b = _lda([r for r in stats if r["_fold"] != f], d, shrink)
+        prob = F.when(F.col("label").isNotNull() & (F.col("_fold") == f), _probability(w, b, features)).otherwise(prob)
+    return data.select("id", prob.alias("p_bot"))
 
 
 def score_calibration(scores: DataFrame, profiles: DataFrame, reviews: DataFrame) -> DataFrame:

@@ -34,16 +34,22 @@ def timed_rows(df: DataFrame, account_col: str = "account", time_text: str | Non
     return df.select(account_key(account_col).alias("account"), ts.alias("ts"))
 
 
-def bucket_histograms(rows: DataFrame) -> DataFrame:
-    """``(account, unit, bucket, n)`` for the three units from ``(account, ts)`` rows."""
+def bucket_histograms(rows: DataFrame, weight: str | None = None) -> DataFrame:
+    """``(account, unit, bucket, n)`` for the three units from ``(account, ts)`` rows.
+
+    With ``weight`` each row stands for that many rows (pre-aggregated counts).
+    """
+    w = F.col(weight).cast("bigint") if weight else F.lit(1).cast("bigint")
     buckets = rows.select(
         "account",
+        w.alias("_w"),
         F.minute("ts").alias("minute"),
         F.second("ts").alias("second"),
         F.dayofmonth("ts").alias("day"),
     )
-    long = buckets.unpivot(["account"], list(UNITS), "unit", "bucket")
-    return long.groupBy("account", "unit", "bucket").agg(F.count(F.lit(1)).alias("n"))
+    long = buckets.unpivot(["account", "_w"], list(UNITS), "unit", "bucket")
+    n = F.sum("_w") if weight else F.count(F.lit(1))
+    return long.groupBy("account", "unit", "bucket").agg(n.alias("n"))
 
 
 def unit_histogram(rows: DataFrame, unit: str) -> DataFrame:
@@ -76,12 +82,12 @@ def concentration(hist: DataFrame, units=UNITS) -> DataFrame:
     return out.select("account", "n_posts", *[f"p_{u}" for u in units])
 
 
-def timing_score(rows: DataFrame) -> DataFrame:
+def timing_score(rows: DataFrame, weight: str | None = None) -> DataFrame:
     """``(account, n_posts, p_minute, p_second, p_day, score)`` from ``(account, ts)`` rows.
 
     Accounts under 100 rows get ``k = 0``, hence shares and score 0.0.
     """
-    c = concentration(bucket_histograms(rows))
+    c = concentration(bucket_histograms(rows, weight))
     score = (F.col("p_day") + F.col("p_minute") + F.col("p_second")) / F.lit(3.0)
     return c.withColumn("score", score)
 
