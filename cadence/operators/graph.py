@@ -47,46 +47,52 @@ def mutual_follows(follows: DataFrame) -> DataFrame:
             .select(F.col("src").alias("a_id"), F.col("dst").alias("b_id")))
 
 
-def pagerank(follows: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 300,
+def pagerank(follows: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_iter: int = 300,
              check_every: int = 10) -> DataFrame:
     """Stationary PageRank of the follow graph: ``(id, rank)``, ranks summing to 1.
 
     Rank flows from follower to followee; a node without outgoing edges spreads
     its rank evenly over all nodes. With that rule the PageRank vector is the
     normalized solution of ``x = (1 - d) / N + d M x`` (``M`` follows real
-    edges only), so each step is just a join of ``x`` with the weighted edges
-    and a sum by destination (combined map-side); no global total enters a
-    step. Every ``check_every`` steps ``x`` is checkpointed (cutting the
-    lineage) and the L1 change of the last block measured; iteration stops once
-    it is below ``tol``.
+    edges only), so no global total enters a step. ``x`` is kept only for nodes
+    with incoming edges (every other node stays at ``(1 - d) / N``), and a step
+    is one join of the weighted edges with ``x`` by source and one sum by
+    destination, combined map-side. Every ``check_every`` steps ``x`` is
+    checkpointed (cutting the lineage) and the L1 change of the last block is
+    measured; iteration stops once it is below ``tol`` of the total.
     """
     checkpoint_root(follows.sparkSession)
     nodes = follow_nodes(follows).checkpoint()
     n = nodes.count()
     if n == 0:
         return nodes.select("id", F.lit(None).cast("double").alias("rank"))
+    base = (1.0 - damping) / n
     edges = follow_edges(follows)
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
     weighted = (edges.join(out_deg, "src")
                 .select("src", "dst", (F.lit(damping) / F.col("_deg")).alias("_w")).checkpoint())
-    base = (1.0 - damping) / n
-    x = nodes.select("id", F.lit(base).alias("x")).checkpoint()
-    it = 0
+
+    def step(x: DataFrame) -> DataFrame:
+        src_x = x.select(F.col("id").alias("src"), "x")
+        return (weighted.join(src_x, "src", "left")
+                .groupBy(F.col("dst").alias("id"))
+                .agg((F.lit(base) + F.sum(F.coalesce(F.col("x"), F.lit(base)) * F.col("_w"))).alias("x")))
+
+    x = step(nodes.select("id", F.lit(base).alias("x"))).checkpoint()
+    it = 1
     while it < max_iter:
         prev = x
         for _ in range(check_every):
-            contrib = (weighted.join(x.select(F.col("id").alias("src"), "x"), "src")
-                       .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("x") * F.col("_w")).alias("_in")))
-            x = (nodes.join(contrib, "id", "left")
-                 .select("id", (F.lit(base) + F.coalesce("_in", F.lit(0.0))).alias("x")))
+            x = step(x)
             it += 1
         x = x.checkpoint()
-        total, change = (x.join(prev.select("id", F.col("x").alias("_old")), "id")
-                         .agg(F.sum("x"), F.sum(F.abs(F.col("x") - F.col("_old")))).collect()[0])
-        if change <= tol * total:
+        change = (x.join(prev.withColumnRenamed("x", "_old"), "id", "full")
+                  .agg(F.sum(F.abs(F.coalesce(F.col("x"), F.lit(base)) - F.coalesce(F.col("_old"), F.lit(base)))))
+                  .collect()[0][0])
+        if change is None or change <= tol:
             break
-    total = x.agg(F.sum("x")).collect()[0][0]
-    return x.select("id", (F.col("x") / F.lit(total)).alias("rank"))
+    full = nodes.join(x, "id", "left").select("id", F.coalesce(F.col("x"), F.lit(base)).alias("x"))
+    return full.select("id", (F.col("x") / full.select(F.sum("x")).scalar()).alias("rank"))
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100) -> DataFrame:

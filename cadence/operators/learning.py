@@ -10,8 +10,7 @@ aggregates over the labeled accounts (the classifier), or with Spark ML
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -127,33 +126,30 @@ def timing_pattern_clusters(posts: DataFrame, k: int = 8, min_posts: int = 100,
     """Cluster accounts by the shape of their minute, second and day-of-month histograms.
 
     Each account with at least ``min_posts`` posts becomes a 151-wide vector of
-    bucket shares (60 minutes, 60 seconds, 31 days); k-means groups accounts
-    sharing a schedule. Columns: ``account``, ``cluster``, ``n_posts``,
-    ``cluster_size``, ``distance`` (to its cluster centre).
+    bucket shares (60 minutes, 60 seconds, 31 days; unreadable times left
+    out); k-means groups accounts sharing a schedule. Columns: ``account``,
+    ``cluster``, ``n_posts``, ``cluster_size``, ``distance`` (to its centre).
     """
-    rows = timing.timed_rows(posts)
-    hist = timing.bucket_histograms(rows).filter(F.col("bucket").isNotNull())
-    n = (timing.bucket_histograms(rows).filter(F.col("unit") == "minute")
-         .groupBy("account").agg(F.sum("n").alias("n_posts")))
+    hist = timing.bucket_histograms(timing.timed_rows(posts))
     offset = F.when(F.col("unit") == "minute", 0).when(F.col("unit") == "second", 60).otherwise(119)
-    cells = hist.join(n, "account").filter(F.col("n_posts") >= min_posts) \
-        .select("account", "n_posts", (offset + F.col("bucket")).alias("_i"), (F.col("n") / F.col("n_posts")).alias("_v"))
-    dense = cells.groupBy("account", "n_posts").agg(
-        F.map_from_entries(F.collect_list(F.struct("_i", "_v"))).alias("_m"))
-    vec_cols = [F.coalesce(F.col("_m")[i], F.lit(0.0)).alias(f"b{i}") for i in range(151)]
-    wide = dense.select("account", "n_posts", *vec_cols)
-    assembled = VectorAssembler(inputCols=[f"b{i}" for i in range(151)], outputCol="features").transform(wide)
-    n_acc = assembled.count()
+    per_account = hist.groupBy("account").agg(
+        F.sum(F.when(F.col("unit") == "minute", F.col("n"))).alias("n_posts"),
+        F.map_from_entries(F.collect_list(F.when(F.col("bucket").isNotNull(),
+                                                 F.struct(offset + F.col("bucket"), F.col("n"))))).alias("_m"))
+    shares = F.transform(F.sequence(F.lit(0), F.lit(150)),
+                         lambda i: F.coalesce(F.col("_m")[i], F.lit(0)) / F.col("n_posts"))
+    vectors = (per_account.filter(F.col("n_posts") >= min_posts)
+               .select("account", "n_posts", array_to_vector(shares).alias("features")).cache())
+    n_acc = vectors.count()
     if n_acc == 0:
-        return assembled.select("account", F.lit(0).alias("cluster"), "n_posts",
-                                F.lit(0).cast("bigint").alias("cluster_size"), F.lit(0.0).alias("distance"))
-    model = KMeans(k=max(1, min(k, n_acc)), seed=seed, featuresCol="features", predictionCol="cluster").fit(assembled)
-    centers = model.clusterCenters()
-    out = model.transform(assembled)
-    center_arr = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in centers])
+        return vectors.select("account", F.lit(0).alias("cluster"), "n_posts",
+                              F.lit(0).cast("bigint").alias("cluster_size"), F.lit(0.0).alias("distance"))
+    model = KMeans(k=max(1, min(k, n_acc)), seed=seed, featuresCol="features", predictionCol="cluster").fit(vectors)
+    centers = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in model.clusterCenters()])
+    out = model.transform(vectors)
     feat = vector_to_array("features")
-    dist = F.sqrt(F.aggregate(F.zip_with(feat, F.element_at(center_arr, F.col("cluster") + 1), lambda a, b: (a - b) * (a - b)),
-                              F.lit(0.0), lambda acc, x: acc + x))
+    dist = F.sqrt(F.aggregate(F.zip_with(feat, F.element_at(centers, F.col("cluster") + 1),
+                                         lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, x: acc + x))
     sizes = out.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return out.select("account", "cluster", "n_posts", dist.alias("distance")).join(sizes, "cluster") \
-        .select("account", "cluster", "n_posts", "cluster_size", "distance")
+    return (out.select("account", "cluster", "n_posts", dist.alias("distance")).join(sizes, "cluster")
+            .select("account", "cluster", "n_posts", "cluster_size", "distance"))

@@ -104,13 +104,8 @@ def top_buckets(rows: DataFrame) -> DataFrame:
             .select("account", "unit", "rank", "bucket", "n"))
 
 
-def with_status(candidates: DataFrame, scores: DataFrame) -> DataFrame:
-    """Attach scores to ``(account, has_profile, is_verified)`` rows and name the outcome.
-
-    First match wins: ``no_profile``, ``verified`` (score 0.0), ``no_posts``,
-    ``too_few_posts`` (under 100 posts, score 0.0), ``scored``.
-    """
-    j = candidates.join(scores, "account", "left")
+def _named_outcome(j: DataFrame) -> DataFrame:
+    """Score rows from joined ``(account, has_profile, is_verified, n_posts, p_*, score)``."""
     n = F.coalesce(F.col("n_posts"), F.lit(0).cast("bigint"))
     status = (F.when(~F.col("has_profile"), "no_profile")
               .when(F.col("is_verified"), "verified")
@@ -133,6 +128,15 @@ def with_status(candidates: DataFrame, scores: DataFrame) -> DataFrame:
     )
 
 
+def with_status(candidates: DataFrame, scores: DataFrame) -> DataFrame:
+    """Attach scores to ``(account, has_profile, is_verified)`` rows and name the outcome.
+
+    First match wins: ``no_profile``, ``verified`` (score 0.0), ``no_posts``,
+    ``too_few_posts`` (under 100 posts, score 0.0), ``scored``.
+    """
+    return _named_outcome(candidates.join(scores, "account", "left"))
+
+
 def profile_flags(profiles: DataFrame) -> DataFrame:
     """``(account, has_profile, is_verified)`` from each account's latest snapshot."""
     from cadence.operators.profiles import latest_profile_per_account
@@ -145,19 +149,17 @@ def profile_flags(profiles: DataFrame) -> DataFrame:
 def automation_score(posts: DataFrame, profiles: DataFrame) -> DataFrame:
     """Score every account that has posts or a profile.
 
-    Verified accounts are dropped from the posts before any aggregation (a
-    left anti join against the small set of verified names), so their timelines
-    are never histogrammed.
+    Posts are scanned once and histogrammed for every account (the histogram
+    aggregation is combined map-side, so no raw post is shuffled by account);
+    the per-account results are then full-joined with the latest profile
+    flags, which decide ``verified`` and ``no_profile``.
     """
     flags = profile_flags(profiles)
-    post_accounts = posts.select(account_key("account").alias("account")).distinct()
-    candidates = (post_accounts.join(flags, "account", "full")
-                  .select("account",
-                          F.coalesce("has_profile", F.lit(False)).alias("has_profile"),
-                          F.coalesce("is_verified", F.lit(False)).alias("is_verified")))
-    verified = flags.filter("is_verified").select("account")
-    rows = timed_rows(posts).join(verified, "account", "left_anti")
-    return with_status(candidates, timing_score(rows))
+    scores = timing_score(timed_rows(posts))
+    joined = (flags.join(scores, "account", "full")
+              .withColumn("has_profile", F.coalesce("has_profile", F.lit(False)))
+              .withColumn("is_verified", F.coalesce("is_verified", F.lit(False))))
+    return _named_outcome(joined)
 
 
 # --- expected results in DuckDB SQL ---

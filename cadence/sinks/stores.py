@@ -120,8 +120,13 @@ def read_score_report(spark: SparkSession, target: str) -> DataFrame:
 
 
 def write_account_dumps(df: DataFrame, root: str) -> None:
-    """JSON Lines, one folder per account; re-export replaces only the accounts written."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """JSON Lines, one folder per account; re-export replaces only the accounts written.
+
+    A ``rebalance`` on ``account`` lets adaptive execution pack small accounts
+    into shared tasks and split a very large account over several, so each
+    folder gets few files and no task writes a third of the data.
+    """
+    (df.hint("rebalance", "account").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("account").json(root))
 
 
