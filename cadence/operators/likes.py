@@ -37,36 +37,40 @@ def favorites_timing_score(likes: DataFrame) -> DataFrame:
     return s.select("account", F.col("n_posts").alias("n_likes"), "p_minute", "p_second", "p_day", "score")
 
 
-def shared_like_pairs(likes: DataFrame, min_common: int = 3, likers_per_cell: int = 2_000,
-                      max_cells: int = 64) -> DataFrame:
+def shared_like_pairs(likes: DataFrame, min_common: int = 3) -> DataFrame:
     """Pairs of likers with at least ``min_common`` liked posts in common, and their Jaccard index.
 
-    Pairs come from the likers of each post, so a post liked by ``m`` accounts
-    contributes ``m (m - 1) / 2`` pairs: every one of them may belong to the
-    answer, so none is skipped. A post liked by more than ``likers_per_cell``
-    accounts is split into ``c`` cells by a hash of the first liker, and its
-    likers are copied to each cell as second partners; the pair work of one hot
-    post thus spreads over ``c`` tasks instead of one, while ordinary posts
-    (``c = 1``) are not copied at all. Pair counts are combined map-side before
-    the shuffle by pair.
+    Exact, without emitting every pair of a post's likers. Posts are ordered by
+    how many accounts like them (rarest first, then by id). Two likers that
+    share ``t = min_common`` posts must share one outside each one's ``t - 1``
+    last posts in that order (prefix filtering), so candidate pairs come only
+    from those prefixes: a post liked by thousands sits at the end of almost
+    every set and generates almost no candidates. A liker's prefix is its set
+    minus its ``t - 1`` largest posts, found with ``t - 1`` max aggregations
+    (combined map-side, no per-liker sort). Candidates are then verified by
+    counting their common posts exactly.
     """
+    t = min_common
     sets = likes.select("liker_id", "id").distinct()
-    sizes = sets.groupBy("liker_id").agg(F.count(F.lit(1)).alias("n"))
-    cells = (sets.groupBy("id").agg(F.count(F.lit(1)).alias("_m"))
-             .select("id", F.least(F.lit(max_cells), F.ceil(F.col("_m") / F.lit(likers_per_cell)))
-                     .cast("int").alias("_cells")))
-    tagged = sets.join(cells, "id")
-    left = tagged.select("id", F.col("liker_id").alias("a_id"),
-                         F.pmod(F.xxhash64("liker_id"), F.col("_cells")).alias("_cell"))
-    right = tagged.select("id", F.col("liker_id").alias("b_id"),
-                          F.explode(F.sequence(F.lit(0), F.col("_cells") - 1)).alias("_cell"))
-    pairs = (left.join(right, ["id", "_cell"])
-             .filter(F.col("a_id") < F.col("b_id"))
-             .groupBy("a_id", "b_id").agg(F.count(F.lit(1)).alias("n_common"))
-             .filter(F.col("n_common") >= min_common))
-    sa = sizes.select(F.col("liker_id").alias("a_id"), F.col("n").alias("_na"))
-    sb = sizes.select(F.col("liker_id").alias("b_id"), F.col("n").alias("_nb"))
-    return (pairs.join(sa, "a_id").join(sb, "b_id")
+    popularity = sets.groupBy("id").agg(F.count(F.lit(1)).alias("_m"))
+    keyed = sets.join(popularity, "id").select("liker_id", "id", F.struct("_m", "id").alias("_key"))
+    sizes = sets.groupBy("liker_id").agg(F.count(F.lit(1)).alias("_s"))
+    # Remove each liker's t - 1 largest keys: what remains is its prefix.
+    rest = keyed
+    for _ in range(t - 1):
+        top = rest.groupBy("liker_id").agg(F.max("_key").alias("_top"))
+        rest = rest.join(top, "liker_id").filter(F.col("_key") < F.col("_top")).drop("_top")
+    prefix = rest.select("liker_id", "id")
+    a = prefix.select(F.col("liker_id").alias("a_id"), "id")
+    b = prefix.select(F.col("liker_id").alias("b_id"), "id")
+    candidates = a.join(b, "id").filter(F.col("a_id") < F.col("b_id")).select("a_id", "b_id").distinct()
+    common = (candidates.join(sets.select(F.col("liker_id").alias("a_id"), "id"), "a_id")
+              .join(sets.select(F.col("liker_id").alias("b_id"), "id"), ["b_id", "id"], "left_semi")
+              .groupBy("a_id", "b_id").agg(F.count(F.lit(1)).alias("n_common"))
+              .filter(F.col("n_common") >= t))
+    sa = sizes.select(F.col("liker_id").alias("a_id"), F.col("_s").alias("_na"))
+    sb = sizes.select(F.col("liker_id").alias("b_id"), F.col("_s").alias("_nb"))
+    return (common.join(sa, "a_id").join(sb, "b_id")
             .select("a_id", "b_id", "n_common",
                     (F.col("n_common") / (F.col("_na") + F.col("_nb") - F.col("n_common"))).alias("jaccard")))
 

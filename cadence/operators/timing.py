@@ -76,10 +76,10 @@ def concentration(hist: DataFrame, units=UNITS) -> DataFrame:
         *[F.collect_list(F.when(F.col("unit") == u, F.col("n"))).alias(f"_c_{u}") for u in units]
     )
     n = F.aggregate(F.col(f"_c_{units[0]}"), F.lit(0).cast("bigint"), lambda acc, x: acc + x)
-    out = per_account.withColumn("n_posts", n).withColumn("_k", F.expr(f"n_posts div {POSTS_PER_BUCKET}"))
-    for u in units:
-        out = out.withColumn(f"p_{u}", _top_sum(F.col(f"_c_{u}"), F.col("_k")) / F.col("n_posts"))
-    return out.select("account", "n_posts", *[f"p_{u}" for u in units])
+    with_n = per_account.select("*", n.alias("n_posts"))
+    k = F.expr(f"n_posts div {POSTS_PER_BUCKET}")
+    return with_n.select("account", "n_posts",
+                         *[(_top_sum(F.col(f"_c_{u}"), k) / F.col("n_posts")).alias(f"p_{u}") for u in units])
 
 
 def timing_score(rows: DataFrame, weight: str | None = None) -> DataFrame:
@@ -89,7 +89,7 @@ def timing_score(rows: DataFrame, weight: str | None = None) -> DataFrame:
     """
     c = concentration(bucket_histograms(rows, weight))
     score = (F.col("p_day") + F.col("p_minute") + F.col("p_second")) / F.lit(3.0)
-    return c.withColumn("score", score)
+    return c.select("*", score.alias("score"))
 
 
 def top_buckets(rows: DataFrame) -> DataFrame:
@@ -112,7 +112,7 @@ def _named_outcome(j: DataFrame) -> DataFrame:
               .when(n == 0, "no_posts")
               .when(n < POSTS_PER_BUCKET, "too_few_posts")
               .otherwise("scored"))
-    j = j.withColumn("status", status)
+    j = j.select("*", status.alias("status"))
     shares_visible = F.col("status").isin("too_few_posts", "scored")
 
     def share(c: str) -> Column:
@@ -156,9 +156,9 @@ def automation_score(posts: DataFrame, profiles: DataFrame) -> DataFrame:
     """
     flags = profile_flags(profiles)
     scores = timing_score(timed_rows(posts))
-    joined = (flags.join(scores, "account", "full")
-              .withColumn("has_profile", F.coalesce("has_profile", F.lit(False)))
-              .withColumn("is_verified", F.coalesce("is_verified", F.lit(False))))
+    joined = flags.join(scores, "account", "full").withColumns({
+        "has_profile": F.coalesce("has_profile", F.lit(False)),
+        "is_verified": F.coalesce("is_verified", F.lit(False))})
     return _named_outcome(joined)
 
 
