@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cadence.functions.names import account_key
 from cadence.functions.timestamps import parse_post_time, utc_date
+from cadence.operators.timing import POSTS_CTE
 
 
 def _rows(posts: DataFrame) -> DataFrame:
@@ -68,7 +69,6 @@ def approx_heavy_posters(posts: DataFrame, min_share: float = 0.01) -> DataFrame
 
 # --- expected results in DuckDB SQL ---
 
-from cadence.operators.timing import POSTS_CTE  # noqa: E402
 
 LATEST_POST_SQL = f"""
 WITH {POSTS_CTE}

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from cadence.operators.profiles import verified_gate
 from cadence.session import checkpoint_root
+from cadence.operators.profiles import LATEST_BY_ID_CTE
+from cadence.operators.timing import AUTOMATION_SCORE_CTES
 
 
 def follow_edges(follows: DataFrame) -> DataFrame:
@@ -192,8 +194,6 @@ def suspicion_propagation(follows: DataFrame, profiles: DataFrame, scores: DataF
 
 # --- expected results in DuckDB SQL ---
 
-from cadence.operators.profiles import LATEST_BY_ID_CTE  # noqa: E402
-from cadence.operators.timing import AUTOMATION_SCORE_CTES  # noqa: E402
 
 EDGES_CTE = "e AS (SELECT DISTINCT follower_id AS src, followee_id AS dst FROM follows WHERE follower_id <> followee_id)"
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cadence.functions.names import account_key
 from cadence.functions.timestamps import utc_date
 from cadence.operators import timing
+from cadence.operators.timing import duckdb_shares
 
 
 def likes_per_day(likes: DataFrame) -> DataFrame:
@@ -77,7 +78,6 @@ def shared_like_pairs(likes: DataFrame, min_common: int = 3) -> DataFrame:
 
 # --- expected results in DuckDB SQL ---
 
-from cadence.operators.timing import duckdb_shares  # noqa: E402
 
 LIKES_PER_DAY_SQL = """
 SELECT CAST(timezone('UTC', liked_at) AS DATE) AS day, count(DISTINCT like_id) AS n_likes,

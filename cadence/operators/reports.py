@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from cadence.operators.timing import AUTOMATION_SCORE_CTES
 
 
 def status_counts(scores: DataFrame) -> DataFrame:
@@ -50,7 +51,6 @@ def approx_score_quantiles(scores: DataFrame, qs=(0.5, 0.9, 0.99), accuracy: int
 
 # --- expected results in DuckDB SQL ---
 
-from cadence.operators.timing import AUTOMATION_SCORE_CTES  # noqa: E402
 
 STATUS_COUNTS_SQL = f"""
 WITH {AUTOMATION_SCORE_CTES}

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 from cadence.functions.names import account_key
 from cadence.functions.timestamps import parse_post_time
+from cadence.functions.timestamps import duckdb_post_time
+from cadence.operators.profiles import LATEST_BY_ACCOUNT_CTE
 
 UNITS = ("minute", "second", "day")
 POSTS_PER_BUCKET = 100
@@ -164,8 +166,6 @@ def automation_score(posts: DataFrame, profiles: DataFrame) -> DataFrame:
 
 # --- expected results in DuckDB SQL ---
 
-from cadence.functions.timestamps import duckdb_post_time  # noqa: E402
-from cadence.operators.profiles import LATEST_BY_ACCOUNT_CTE  # noqa: E402
 
 POSTS_CTE = f"p AS (SELECT lower(account) AS account, id, {duckdb_post_time('createdAt')} AS ts FROM posts)"
 _UNIT_SQL = {"minute": "minute(ts)", "second": "second(ts)", "day": "day(ts)"}

@@ -15,6 +15,8 @@ from cadence.functions.names import account_key
 from cadence.functions.timestamps import add_created
 from cadence.operators.profiles import latest_profile_per_account
 from cadence.sinks import stores
+from cadence.functions.timestamps import duckdb_iso, duckdb_post_time
+from cadence.operators.profiles import LATEST_BY_ACCOUNT_CTE
 
 PROFILE_KEY, PROFILE_ORDER = ["id"], ["fetched_at"]
 TIMELINE_KEY, TIMELINE_ORDER = ["account", "id"], ["fetched_at"]
@@ -93,8 +95,6 @@ def export_account_dumps(spark: SparkSession, stored_timelines: DataFrame, root:
 
 # --- expected results in DuckDB SQL ---
 
-from cadence.functions.timestamps import duckdb_iso, duckdb_post_time  # noqa: E402
-from cadence.operators.profiles import LATEST_BY_ACCOUNT_CTE  # noqa: E402
 
 _CREATED = duckdb_iso(duckdb_post_time("createdAt"))
 UNVERIFIED_CTE = f"{LATEST_BY_ACCOUNT_CTE}, unv AS (SELECT acct FROM latest WHERE NOT coalesce(isVerified, false))"

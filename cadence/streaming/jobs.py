@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from cadence.functions.names import account_key
 from cadence.functions.timestamps import add_created, parse_post_time, utc_date
 from cadence.streaming import epochs
+from cadence.functions.timestamps import duckdb_post_time
+from cadence.sinks.records import STORE_PROFILES_SQL
 
 ARRIVAL_SLACK = "1 hour"
 
@@ -88,8 +90,6 @@ def read_profile_store(spark: SparkSession, target: str) -> DataFrame:
 
 # --- expected results in DuckDB SQL (final state after the whole table is read) ---
 
-from cadence.functions.timestamps import duckdb_post_time  # noqa: E402
-from cadence.sinks.records import STORE_PROFILES_SQL  # noqa: E402
 
 STREAM_REQUEST_DAYS_SQL = """
 SELECT lower(screen_name) AS account, CAST(timezone('UTC', created) AS DATE) AS day,

@@ -32,7 +32,9 @@ def _pav(xs, ys):
 def test_classifier_held_out_auc(spark, sf001):
     pred = {r.id: r.p_bot for r in jobs.bot_classifier(spark, sf001).collect()}
     assert all(0.0 <= p <= 1.0 for p in pred.values())
-    t = lambda n: spark.read.parquet(f"{sf001}/{n}.parquet")
+    def t(name):
+        return spark.read.parquet(f"{sf001}/{name}.parquet")
+
     n = timing.timed_rows(t("posts")).groupBy("account").count().join(learning.account_ids(t("profiles")), "account")
     lab = learning.latest_verdicts(t("bot_reviews")).join(n, "id").filter("count >= 100").collect()
     assert _auc([r.label for r in lab], [pred[r.id] for r in lab]) >= 0.8
@@ -40,7 +42,9 @@ def test_classifier_held_out_auc(spark, sf001):
 
 def test_calibration_is_isotonic_fit(spark, sf001):
     got = {r.score: r.p_bot for r in jobs.score_calibration(spark, sf001).collect()}
-    t = lambda n: spark.read.parquet(f"{sf001}/{n}.parquet")
+    def t(name):
+        return spark.read.parquet(f"{sf001}/{name}.parquet")
+
     scores = timing.automation_score(t("posts"), t("profiles")).filter("status = 'scored'")
     lab = (scores.join(learning.account_ids(t("profiles")), "account")
            .join(learning.latest_verdicts(t("bot_reviews")), "id").collect())
