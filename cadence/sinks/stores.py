@@ -102,14 +102,14 @@ def collection_name(kind: str, account) -> F.Column:
     raise ValueError(f"unknown record kind: {kind}")
 
 
-def publish_score_report(rows: DataFrame, target: str) -> None:
+def publish_score_report(rows: DataFrame, target: str, unique: bool = False) -> None:
     """Write report rows partitioned by ``run_date``, replacing only the dates written.
 
-    Rows are first made unique on ``(account, run_date)`` (the last computed
-    row wins), and dynamic partition overwrite swaps each date folder whole, so
-    rerunning a date replaces its rows and adds none.
+    Rows are first made unique on ``(account, run_date)`` unless the caller
+    guarantees it (``unique``), and dynamic partition overwrite swaps each date
+    folder whole, so rerunning a date replaces its rows and adds none.
     """
-    keyed = upsert_by_key(None, rows, ["account", "run_date"], [])
+    keyed = rows if unique else upsert_by_key(None, rows, ["account", "run_date"], [])
     (keyed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_date").parquet(target))
 

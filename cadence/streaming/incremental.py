@@ -36,14 +36,17 @@ def incremental_analysis(watchlist: DataFrame, profiles: DataFrame, posts: DataF
     """Run the stream to the end of the available requests (restartable from ``checkpoint``)."""
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        pairs = batch.select("account", "run_date").distinct()
+        pairs = batch.select("account", "run_date").distinct().cache()
         accounts = pairs.select("account").distinct()
-        scores = daily.analyze(accounts, profiles, posts)
-        rows = pairs.join(scores, "account").select("run_date", *timing.SCORE_COLUMNS)
         if store:
-            daily.store_outputs(batch.sparkSession, f"{target}/{STORES}", accounts, profiles, posts, likes,
-                                None, new_version=epoch_id + 1)
+            scores, release = daily.analyze_and_store(batch.sparkSession, f"{target}/{STORES}", accounts, profiles,
+                                                      posts, likes, new_version=epoch_id + 1)
+        else:
+            scores, release = daily.analyze(accounts, profiles, posts), (lambda: None)
+        rows = pairs.join(scores, "account").select("run_date", *timing.SCORE_COLUMNS)
         epochs.write_epoch(rows, f"{target}/{REPORT}", epoch_id)
+        release()
+        pairs.unpersist()
 
     epochs.run_to_end(request_pairs_stream(watchlist), handle, checkpoint, output_mode="append")
 
