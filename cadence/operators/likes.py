@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadence.functions.names import account_key
-from cadence.functions.timestamps import utc_date
+from cadence.functions.timestamps import duckdb_post_time, parse_post_time, utc_date
 from cadence.operators import timing
 from cadence.operators.timing import duckdb_shares
 
@@ -38,6 +38,26 @@ def favorites_timing_score(likes: DataFrame) -> DataFrame:
     return s.select("account", F.col("n_posts").alias("n_likes"), "p_minute", "p_second", "p_day", "score")
 
 
+def like_reaction_speed(likes: DataFrame, fast_seconds: int = 60) -> DataFrame:
+    """How fast each account likes posts after they are published.
+
+    Automated accounts often like a post within seconds of its publication.
+    Per account (lower-cased folder name), over like rows whose liked post's
+    time reads: ``n_likes`` rows, ``n_fast`` likes within ``fast_seconds`` of
+    publication (0 <= delay <= fast_seconds), their share, and the mean delay
+    in seconds. Exact copies of a like count once.
+    """
+    once = likes.dropDuplicates(["like_id"])
+    delay = F.unix_timestamp("liked_at") - F.unix_timestamp(parse_post_time("createdAt"))
+    rows = once.select(account_key("account").alias("account"), delay.alias("_d")).filter(F.col("_d").isNotNull())
+    fast = (F.col("_d") >= 0) & (F.col("_d") <= fast_seconds)
+    return (rows.groupBy("account")
+            .agg(F.count(F.lit(1)).alias("n_likes"), F.count(F.when(fast, 1)).alias("n_fast"),
+                 F.avg("_d").alias("mean_delay_s"))
+            .select("account", "n_likes", "n_fast", (F.col("n_fast") / F.col("n_likes")).alias("fast_share"),
+                    "mean_delay_s"))
+
+
 def shared_like_pairs(likes: DataFrame, min_common: int = 3) -> DataFrame:
     """Pairs of likers with at least ``min_common`` liked posts in common, and their Jaccard index.
 
@@ -105,3 +125,12 @@ WITH q AS (SELECT lower(account) AS account, timezone('UTC', liked_at) AS ts FRO
 {duckdb_shares('q')}
 SELECT account, n_posts AS n_likes, p_minute, p_second, p_day, score FROM sh
 """
+
+LIKE_REACTION_SPEED_SQL = f"""
+WITH once AS (SELECT DISTINCT ON (like_id) * FROM likes),
+d AS (SELECT lower(account) AS account,
+             epoch_us(liked_at) // 1000000 - epoch_us({duckdb_post_time('createdAt')}) // 1000000 AS dl FROM once)
+SELECT account, count(*) AS n_likes, count(*) FILTER (WHERE dl BETWEEN 0 AND 60) AS n_fast,
+       count(*) FILTER (WHERE dl BETWEEN 0 AND 60) / count(*) AS fast_share, avg(dl) AS mean_delay_s
+FROM d WHERE dl IS NOT NULL GROUP BY account
+"""

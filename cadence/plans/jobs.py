@@ -253,6 +253,10 @@ def approx_distinct_likers_per_post(spark: SparkSession, root: str) -> DataFrame
     return lk.approx_distinct_likers_per_post(_t(spark, root, "likes"))
 
 
+def like_reaction_speed(spark: SparkSession, root: str) -> DataFrame:
+    return lk.like_reaction_speed(_t(spark, root, "likes"))
+
+
 def favorites_timing_score(spark: SparkSession, root: str) -> DataFrame:
     return lk.favorites_timing_score(_t(spark, root, "likes"))
 

@@ -54,6 +54,7 @@ CASES = {
     "coordinated_likes": (jobs.coordinated_likes, likes.COORDINATED_LIKES_SQL),
     "shared_like_pairs": (jobs.shared_like_pairs, likes.SHARED_LIKE_PAIRS_SQL),
     "favorites_timing_score": (jobs.favorites_timing_score, likes.FAVORITES_TIMING_SCORE_SQL),
+    "like_reaction_speed": (jobs.like_reaction_speed, likes.LIKE_REACTION_SPEED_SQL),
     "status_counts": (jobs.status_counts, reports.STATUS_COUNTS_SQL),
     "score_distribution": (jobs.score_distribution, reports.SCORE_DISTRIBUTION_SQL),
     "top_suspicious_accounts": (jobs.top_suspicious_accounts, reports.TOP_SUSPICIOUS_ACCOUNTS_SQL),
