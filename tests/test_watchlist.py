@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from cadence.operators import watchlist as wl
+from cadence.sources import tables as wl_source
 from tests.helpers import WATCHLIST, ts
 
 ROWS = [
@@ -37,3 +38,13 @@ def test_filter_reaches_the_scan(spark, tmp_path):
     _watchlist(spark).write.parquet(path)
     plan = wl.recent_watchlist(spark.read.parquet(path), "2020-01-02")._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(created), GreaterThanOrEqual(created" in plan
+
+
+def test_scan_watchlist_by_format(spark, tmp_path):
+    path = str(tmp_path / "requests")
+    _watchlist(spark).write.parquet(path)
+    df = wl_source.scan_watchlist(spark, path)
+    assert df.count() == len(ROWS)
+    csv = str(tmp_path / "requests_csv")
+    _watchlist(spark).select("request_id", "screen_name").write.option("header", "true").csv(csv)
+    assert wl_source.scan_watchlist(spark, csv, "csv", {"header": "true"}).count() == len(ROWS)
