@@ -50,7 +50,7 @@ def mutual_follows(follows: DataFrame) -> DataFrame:
 
 
 def pagerank(follows: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_iter: int = 300,
-             check_every: int = 10) -> DataFrame:
+             check_every: int = 5) -> DataFrame:
     """Stationary PageRank of the follow graph: ``(id, rank)``, ranks summing to 1.
 
     Rank flows from follower to followee; a node without outgoing edges spreads
