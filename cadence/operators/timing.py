@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from cadence.functions.names import account_key
 from cadence.functions.timestamps import parse_post_time
 from cadence.functions.timestamps import duckdb_post_time
-from cadence.operators.profiles import LATEST_BY_ACCOUNT_CTE
+from cadence.operators.profiles import LATEST_BY_ACCOUNT_CTE, latest_profile_per_account
 
 UNITS = ("minute", "second", "day")
 POSTS_PER_BUCKET = 100
@@ -141,8 +141,6 @@ def with_status(candidates: DataFrame, scores: DataFrame) -> DataFrame:
 
 def profile_flags(profiles: DataFrame) -> DataFrame:
     """``(account, has_profile, is_verified)`` from each account's latest snapshot."""
-    from cadence.operators.profiles import latest_profile_per_account
-
     latest = latest_profile_per_account(profiles.select("id", "account", "screenName", "isVerified", "fetched_at"))
     return latest.select("account", F.lit(True).alias("has_profile"),
                          F.coalesce("isVerified", F.lit(False)).alias("is_verified"))
