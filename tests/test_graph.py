@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from cadence.operators import graph
 from tests.helpers import FOLLOWS, ts
@@ -52,3 +53,24 @@ def test_components_match_union_find(spark):
     edges = spark.createDataFrame([(2, 1), (3, 2), (9, 8), (5, 9), (10, 10)], "src bigint, dst bigint")
     got = {r.id: r.component for r in graph.connected_components(nodes, edges).collect()}
     assert got == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 6, 7: 7, 8: 5, 9: 5, 10: 10}
+
+
+def test_followers_with_limit(spark):
+    from cadence.operators import extract
+    from tests.helpers import profile
+
+    # Made-up edges into account 1: a repeated edge, NULL follow times and a self-follow.
+    rows = [(10, 1, ts(2024, 1, 5)), (10, 1, ts(2024, 1, 9)), (11, 1, None), (12, 1, ts(2024, 1, 7)),
+            (13, 1, ts(2024, 1, 9)), (1, 1, None), (1, 12, ts(2024, 1, 1))]
+    follows = spark.createDataFrame([(a, b, t, ts(2024, 2, 1)) for a, b, t in rows], FOLLOWS)
+    prof = profile(spark, [(1, "Ann", False, ts(2024, 1, 1)), (12, "Cy", False, ts(2024, 1, 1))])
+    accounts = spark.createDataFrame([("ann",)], "account string")
+    every = {r.follower_id: (r.follower_name, r.followed_at) for r in
+             extract.extract_followers(accounts, prof, follows).collect()}
+    assert set(every) == {1, 10, 11, 12, 13}
+    assert every[12][0] == "cy" and every[10][1].day == 9 and every[11][1] is None
+    top = [r.follower_id for r in extract.extract_followers(accounts, prof, follows, limit=3)
+           .orderBy(F.col("followed_at").desc_nulls_last(), "follower_id").collect()]
+    assert top == [10, 13, 12]
+    friends = {r.friend_id for r in extract.extract_friends(accounts, prof, follows).collect()}
+    assert friends == {1, 12}
