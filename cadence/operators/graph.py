@@ -97,28 +97,35 @@ def pagerank(follows: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_i
     return full.select("id", (F.col("x") / full.select(F.sum("x")).scalar()).alias("rank"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100) -> DataFrame:
-    """``(id, component)`` with component = least id reachable, by min-label propagation.
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(id, component)`` with component = least id reachable.
 
     ``edges`` has ``(src, dst)`` between ids of ``nodes``; direction is
-    ignored. Each step takes the least label among a node and its neighbours;
-    it stops when no label changes. Labels are checkpointed every step.
+    ignored. Each round hangs every node's larger neighbours on the least
+    node next to it, then its smaller ones likewise, so that trees flatten
+    into stars in a number of rounds that grows with the logarithm of the
+    longest chain. It ends when a round changes nothing, never earlier. Links
+    are checkpointed every round.
     """
     checkpoint_root(nodes.sparkSession)
-    und = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().cache()
-    labels = nodes.select("id", F.col("id").alias("component")).checkpoint()
-    for _ in range(max_iter):
-        offers = (und.join(labels.select(F.col("id").alias("src"), F.col("component").alias("_l")), "src")
-                  .groupBy(F.col("dst").alias("id")).agg(F.min("_l").alias("_best")))
-        nxt = (labels.join(offers, "id", "left")
-               .select("id", F.least("component", F.coalesce("_best", F.col("component"))).alias("component"),
-                       (F.coalesce(F.col("_best") < F.col("component"), F.lit(False))).alias("_changed"))
-               .checkpoint())
-        changed = nxt.filter("_changed").count()
-        labels = nxt.drop("_changed")
-        if changed == 0:
-            break
-    return labels
+
+    def settle(links: DataFrame) -> tuple[DataFrame, tuple]:
+        links = links.filter(F.col("id") != F.col("near")).distinct().checkpoint()
+        return links, tuple(links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("id", "near"))).first())
+
+    links, state = settle(edges.select(F.greatest("src", "dst").alias("id"), F.least("src", "dst").alias("near")))
+    before = None
+    while state != before:
+        both = links.union(links.select(F.col("near").alias("id"), F.col("id").alias("near")))
+        least = both.groupBy("id").agg(F.least(F.min("near"), F.col("id")).alias("_least"))
+        large = (both.filter(F.col("near") > F.col("id")).join(least, "id")
+                 .select(F.col("near").alias("id"), F.col("_least").alias("near")))
+        least = large.groupBy("id").agg(F.min("near").alias("_least"))
+        small = large.join(least, "id")
+        before = state
+        links, state = settle(small.select("id", F.col("_least").alias("near"))
+                              .union(small.select(F.col("near").alias("id"), F.col("_least").alias("near"))))
+    return nodes.join(links, "id", "left").select("id", F.coalesce("near", "id").alias("component"))
 
 
 def scored_ids(scores: DataFrame, profiles: DataFrame) -> DataFrame:

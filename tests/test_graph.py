@@ -55,6 +55,14 @@ def test_components_match_union_find(spark):
     assert got == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 6, 7: 7, 8: 5, 9: 5, 10: 10}
 
 
+def test_long_chain_is_one_component(spark):
+    n = 500
+    nodes = spark.range(1, n + 1)
+    edges = nodes.where(f"id < {n}").selectExpr("id as src", "id + 1 as dst")
+    got = graph.connected_components(nodes, edges).groupBy("component").count().collect()
+    assert [(r["component"], r["count"]) for r in got] == [(1, n)]
+
+
 def test_followers_with_limit(spark):
     from cadence.operators import extract
     from tests.helpers import profile
