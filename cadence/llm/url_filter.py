@@ -42,9 +42,11 @@ def longest_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, str
 
 def grams(text: Column, mark: str) -> Column:
     """Character n-grams of ``text``, marked so that those of host and path stay apart."""
-    parts = [F.transform(F.sequence(F.lit(1), F.greatest(F.char_length(text) - n + 1, F.lit(1))),
-                         lambda i, n=n: F.concat(F.lit(mark), F.substring(text, i, F.lit(n)))) for n in GRAM_LENGTHS]
-    return F.concat(*parts)
+    def of_length(n: int) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.char_length(text) - n + 1, F.lit(1)))
+        return F.transform(starts, lambda i: F.concat(F.lit(mark), F.substring(text, i, F.lit(n))))
+
+    return F.concat(*[of_length(n) for n in GRAM_LENGTHS])
 
 
 def _with_grams(urls: DataFrame) -> DataFrame:
@@ -63,7 +65,7 @@ def fit(labelled: DataFrame) -> PipelineModel:
     urls = _with_grams(labelled.select("label", host.alias("host"), path.alias("path"))).coalesce(1)
     hashed = HashingTF(inputCol="_grams", outputCol="_features", numFeatures=FEATURES, binary=True)
     regression = LogisticRegression(featuresCol="_features", labelCol="label", probabilityCol="_p", rawPredictionCol="_raw",
-                                    predictionCol="_prediction", regParam=0.0003, maxIter=60, standardization=False)
+                                    predictionCol="_prediction", regParam=0.003, maxIter=60, standardization=False)
     return Pipeline(stages=[hashed, regression]).fit(urls)
 
 
