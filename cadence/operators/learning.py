@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadence.operators import timing
-from cadence.operators.profiles import latest_profile_per_account
+from cadence.operators.profiles import verified_gate
 
 # The classifier's inputs: the shares of posts in the busiest minutes and
 # seconds. With a few dozen noisy reviews, wider feature sets overfit.
@@ -32,9 +32,8 @@ def latest_verdicts(reviews: DataFrame) -> DataFrame:
 
 
 def account_ids(profiles: DataFrame) -> DataFrame:
-    """``(account, id)`` through each account's latest snapshot."""
-    latest = latest_profile_per_account(profiles.select("id", "account", "screenName", "fetched_at"))
-    return latest.select("account", "id")
+    """``(account, id)``, one row per id: the name in its latest snapshot."""
+    return verified_gate(profiles).select("account", "id")
 
 
 def _sufficient_stats(data: DataFrame, features: list[str]) -> DataFrame:

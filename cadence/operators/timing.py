@@ -97,12 +97,10 @@ def timing_score(rows: DataFrame, weight: str | None = None) -> DataFrame:
 def top_buckets(rows: DataFrame) -> DataFrame:
     """Each account's ``k`` fullest buckets per unit, ranked 1, 2, 3 (NULL bucket last on ties)."""
     hist = bucket_histograms(rows)
-    totals = (hist.filter(F.col("unit") == "minute").groupBy("account")
-              .agg(F.sum("n").alias("n_posts")))
-    w = Window.partitionBy("account", "unit").orderBy(F.col("n").desc(), F.col("bucket").asc_nulls_last())
-    ranked = hist.withColumn("rank", F.row_number().over(w))
-    return (ranked.join(totals, "account")
-            .filter(F.col("rank") <= F.expr(f"n_posts div {POSTS_PER_BUCKET}"))
+    of_unit = Window.partitionBy("account", "unit")
+    ranked = (hist.withColumn("n_posts", F.sum("n").over(of_unit))
+              .withColumn("rank", F.row_number().over(of_unit.orderBy(F.col("n").desc(), F.col("bucket").asc_nulls_last()))))
+    return (ranked.filter(F.col("rank") <= F.expr(f"n_posts div {POSTS_PER_BUCKET}"))
             .select("account", "unit", "rank", "bucket", "n"))
 
 

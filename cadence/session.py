@@ -18,7 +18,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster this setting points at shared storage and is used as is. Only
     when the session has none (a local run or a test) is a fresh local folder
-    created and registered.
+    created and registered; on a cluster, whose machines don't share local
+    folders, a missing setting is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -28,6 +29,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     local = tempfile.mkdtemp(prefix="cadence-checkpoints-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir().rstrip("/")

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import re
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,13 +44,14 @@ def upsert_by_key(existing: DataFrame | None, incoming: DataFrame, keys: list[st
 
 
 def versions(spark: SparkSession, root: str) -> list[int]:
-    """Committed versions of a store, oldest first (empty if the store does not exist)."""
-    try:
-        files = spark.read.parquet(root).inputFiles()
-    except AnalysisException:
-        return []
-    found = {int(m.group(1)) for f in files for m in [VERSION.search(f)] if m}
-    return sorted(found)
+    """Committed versions of a store, oldest first (empty if the store does not exist).
+
+    A version counts once its job has written the marker ``_SUCCESS``, so what a
+    crash leaves half-written is never read or built upon.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/v=*/_SUCCESS")
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
+    return sorted(int(VERSION.search(f.getPath().toString()).group(1)) for f in found)
 
 
 def read_version(spark: SparkSession, root: str, version: int) -> DataFrame:

@@ -35,6 +35,16 @@ def test_store_rerun_adds_nothing(spark, tmp_path):
     assert len(first) == 2
 
 
+def test_half_written_version_is_ignored(spark, tmp_path):
+    root = str(tmp_path / "store")
+    stores.upsert_store(spark, root, _text_rows(spark, [("ann", i, "x", 0) for i in range(100)]), ["account", "id"], ["o"])
+    _text_rows(spark, [("ann", 1, "x", 0)]).write.parquet(f"{root}/v=2")
+    os.remove(f"{root}/v=2/_SUCCESS")  # as a crash before the commit leaves it
+    assert stores.read_store(spark, root).count() == 100
+    assert stores.upsert_store(spark, root, _text_rows(spark, [("bo", 1, "y", 0)]), ["account", "id"], ["o"]) == 2
+    assert stores.read_store(spark, root).count() == 101
+
+
 def test_score_report_rerun_replaces_its_date(spark, tmp_path):
     target = str(tmp_path / "report")
     d1, d2 = dt.date(2024, 6, 1), dt.date(2024, 6, 2)
