@@ -62,14 +62,14 @@ def repeated_words(words: Column) -> Column:
     def repeated_starts(placed: Column) -> Column:
         same = F.filter(placed, lambda p, i: (F.get(placed, i + 1)["k"] == p["k"]).eqNullSafe(True)
                         | ((i > 0) & (F.get(placed, F.greatest(i - 1, F.lit(0)))["k"] == p["k"])))
-        return F.array_sort(F.transform(same, lambda p: p["i"]))
+        return F.sort_array(F.transform(same, lambda p: p["i"]))
 
     def covered(starts: Column) -> Column:
         return F.aggregate(F.transform(starts, lambda at, i: F.least(F.lit(3), F.coalesce(F.get(starts, i + 1) - at, F.lit(3)))),
                            F.lit(0), lambda total, n: total + n)
 
     def count(keys: Column) -> Column:
-        placed = F.array_sort(F.transform(keys, lambda k, i: F.struct(k.alias("k"), i.alias("i"))))
+        placed = F.sort_array(F.transform(keys, lambda k, i: F.struct(k.alias("k"), i.alias("i"))))
         return F.when(F.size(F.array_distinct(keys)) < F.size(keys), let(let(placed, repeated_starts), covered)).otherwise(0)
 
     return let(let(words, windows), count)
