@@ -69,7 +69,6 @@ def train(texts: list[str], labels: list[int], dims: int = 4, steps: int = 90, r
     starts, word_of_gram = np.cumsum(lengths) - lengths, np.repeat(np.arange(len(words), dtype=np.int32), lengths)
     scale = 1 / np.sqrt(np.maximum(np.bincount(doc_at, minlength=len(y)), 1))[doc_at]
     weight = np.where(y > 0, 0.5 / y.sum(), 0.5 / (1 - y).sum())
-    target = np.stack([1 - y, y], 1)
 
     rng = np.random.default_rng(7)
     params = [rng.normal(0, 0.1 / dims ** 0.5, (dims, BUCKETS)), rng.normal(0, 1, (dims, 2)), np.zeros(2)]
@@ -78,15 +77,14 @@ def train(texts: list[str], labels: list[int], dims: int = 4, steps: int = 90, r
     damping = [0.01 / min(y.sum(), (1 - y).sum()) ** 0.5, 1e-8, 1e-8]
     for step in range(1, steps + 1):
         vectors, softmax, bias = params
-        docs = np.stack([np.bincount(doc_at, scale * (np.add.reduceat(v[grams], starts) / lengths)[word_at], len(y))
-                         for v in vectors])
-        logits = docs.T @ softmax + bias
-        p = np.exp(logits - logits.max(1, keepdims=True))
-        error = (p / p.sum(1, keepdims=True) - target) * weight[:, None]
-        back = softmax @ error.T
-        slopes = [np.stack([np.bincount(grams, (np.bincount(word_at, scale * b[doc_at], len(words)) / lengths)[word_of_gram],
-                                        BUCKETS) for b in back]),
-                  docs @ error, error.sum(0)]
+        # With two labels only the difference of the softmax columns matters, and every gradient
+        # follows from one pass of the texts' errors back to the n-grams.
+        direction = softmax[:, 1] - softmax[:, 0]
+        of_word = np.add.reduceat((direction @ vectors)[grams], starts) / lengths
+        logits = np.bincount(doc_at, scale * of_word[word_at], len(y)) + bias[1] - bias[0]
+        error = (1 / (1 + np.exp(-np.clip(logits, -500, 500))) - y) * weight
+        of_gram = np.bincount(grams, (np.bincount(word_at, scale * error[doc_at], len(words)) / lengths)[word_of_gram], BUCKETS)
+        slopes = [np.outer(direction, of_gram), np.outer(vectors @ of_gram, [-1, 1]), error.sum() * np.array([-1, 1])]
         for k, g in enumerate(slopes):
             first[k] = 0.9 * first[k] + 0.1 * g
             second[k] = 0.99 * second[k] + 0.01 * g * g
