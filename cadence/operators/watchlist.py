@@ -104,14 +104,14 @@ def repeat_requests(watchlist: DataFrame) -> DataFrame:
 
 def request_latency(watchlist: DataFrame) -> DataFrame:
     """Per channel (NULL its own group): arrival delay of distinct requests in seconds."""
-    delay = F.unix_timestamp("ingested_at") - F.unix_timestamp("created")
+    delay = (F.unix_micros("ingested_at") - F.unix_micros("created")) / 1_000_000
     return (watchlist.filter(F.col("created").isNotNull())
             .dropDuplicates(["request_id"])
             .select("channel", delay.alias("delay"))
             .groupBy("channel")
             .agg(F.count(F.lit(1)).alias("n_requests"),
                  F.avg("delay").alias("mean_delay_s"),
-                 F.max("delay").alias("max_delay_s"),
+                 F.max("delay").cast("bigint").alias("max_delay_s"),
                  F.count(F.when(F.col("delay") > DAY_SECONDS, 1)).alias("n_late")))
 
 

@@ -66,8 +66,13 @@ def watchlist_by_recency(spark: SparkSession, root: str) -> DataFrame:
     return wl.watchlist_by_recency(_t(spark, root, "watchlist"))
 
 
-def validate_watchlist(spark: SparkSession, root: str) -> DataFrame:
-    return wl.validate_watchlist(_t(spark, root, "watchlist"))
+def validate_watchlist(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write valid requests and quarantined ones to folders of their own under ``target`` and return both."""
+    target = target or fresh_folder(spark, "requests")
+    checked = wl.validate_watchlist(_t(spark, root, "watchlist"))
+    state = F.when(F.col("reason").isNull(), "valid").otherwise("quarantined")
+    checked.withColumn("state", state).write.partitionBy("state").parquet(target)
+    return spark.read.schema(checked.schema).parquet(target).select(*checked.columns)
 
 
 def requests_per_day(spark: SparkSession, root: str) -> DataFrame:

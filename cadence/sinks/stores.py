@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 VERSION = re.compile(r"/v=(\d+)/")
+REPORT_SCHEMA = ("account string, n_posts long, p_minute double, p_second double, p_day double, score double, "
+                 "status string, as_of string, run_date date")
 
 
 def upsert_by_key(existing: DataFrame | None, incoming: DataFrame, keys: list[str],
@@ -102,21 +104,25 @@ def collection_name(kind: str, account) -> F.Column:
     raise ValueError(f"unknown record kind: {kind}")
 
 
-def publish_score_report(rows: DataFrame, target: str, unique: bool = False) -> None:
-    """Write report rows partitioned by ``run_date``, replacing only the dates written.
+def publish_score_report(rows: DataFrame, target: str, as_ofs: list[str]) -> None:
+    """Upsert report rows on ``(account, run_date)`` and commit a new version of the report.
 
-    Rows are first made unique on ``(account, run_date)`` unless the caller
-    guarantees it (``unique``), and dynamic partition overwrite swaps each date
-    folder whole, so rerunning a date replaces its rows and adds none.
+    ``as_ofs`` names the runs that ``rows`` hold in full (their column ``as_of``):
+    whatever those runs wrote before is replaced, also if they now give no rows.
+    Rows of other runs stay, even those of another time on the same date. The
+    version is partitioned by ``run_date``.
     """
-    keyed = rows if unique else upsert_by_key(None, rows, ["account", "run_date"], [])
-    (keyed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_date").parquet(target))
+    spark = rows.sparkSession
+    vs = versions(spark, target)
+    existing = read_score_report(spark, target).filter(~F.col("as_of").isin(as_ofs)) if vs else None
+    merged = upsert_by_key(existing, rows, ["account", "run_date"], [])
+    new = f"{target.rstrip('/')}/v={vs[-1] + 1 if vs else 1}"
+    merged.write.mode("overwrite").partitionBy("run_date").parquet(new)
 
 
 def read_score_report(spark: SparkSession, target: str) -> DataFrame:
-    df = spark.read.option("basePath", target).parquet(target)
-    return df.withColumn("run_date", F.col("run_date").cast("date"))
+    """The latest committed report; without one it is an error."""
+    return spark.read.schema(REPORT_SCHEMA).parquet(f"{target.rstrip('/')}/v={versions(spark, target)[-1]}")
 
 
 def write_account_dumps(df: DataFrame, root: str) -> None:

@@ -67,13 +67,25 @@ def _is_blank(line) -> F.Column:
     return F.coalesce(line.rlike(r"^\s*$"), F.lit(True))
 
 
+def is_object(line: F.Column) -> F.Column:
+    """Whether a line is one complete JSON object, whatever its fields hold.
+
+    The line is read as the first element of an array that a marker closes, so
+    cut objects, several objects and trailing text all give something else.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    items = F.from_json(F.concat(F.lit("["), line, F.lit(',"end of line"]')), "array<string>", strict)
+    whole = (F.size(items) == 2) & (F.get(items, F.lit(1)) == "end of line") & line.rlike(r"^\s*\{")
+    return F.coalesce(whole, F.lit(False))
+
+
 def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
-    """Parse ``line`` with ``schema``: adds ``j`` (the struct) and ``corrupt``; drops blank lines."""
-    opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
-    parsed = lines.filter(~_is_blank(F.col("line"))).withColumn("j", F.from_json("line", _with_corrupt(schema), opts))
-    bad = (F.col("j").isNull() | F.col(f"j.{CORRUPT}").isNotNull()
-           | ~F.rtrim(F.col("line")).endswith("}"))
-    return parsed.withColumn("corrupt", bad)
+    """Parse ``line`` with ``schema``: adds ``j`` (the struct) and ``corrupt``; drops blank lines.
+
+    A field whose value doesn't fit its type is NULL and leaves the others alone.
+    """
+    return (lines.filter(~_is_blank(F.col("line"))).withColumn("j", F.from_json("line", schema))
+            .withColumn("corrupt", ~is_object(F.col("line"))))
 
 
 def split_path(lines: DataFrame) -> DataFrame:
@@ -113,21 +125,9 @@ def parse_favorite_dumps(dump_lines: DataFrame) -> DataFrame:
 
 def quarantine_bad_dump_lines(dump_lines: DataFrame) -> DataFrame:
     """Every non-blank line that is not one complete JSON object, with its path and number.
-
-    Each file kind is checked against its own schema, so a line is quarantined
-    exactly when the typed readers would mark it corrupt.
     """
-    lines = split_path(dump_lines)
-    parts = []
-    for kind, schema in KINDS.items():
-        parts.append(parse_lines(lines.filter(F.col("kind") == kind), schema).filter("corrupt")
-                     .select("path", "line_no", "line"))
-    other = parse_lines(lines.filter(~F.col("kind").isin(*KINDS)), T.StructType([]))
-    parts.append(other.filter("corrupt").select("path", "line_no", "line"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    bad = ~_is_blank(F.col("line")) & ~is_object(F.col("line"))
+    return dump_lines.filter(bad).select("path", "line_no", "line")
 
 
 def ingest_account_dumps(dump_lines: DataFrame, target: str) -> None:

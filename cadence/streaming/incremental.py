@@ -18,17 +18,17 @@ from cadence.functions.timestamps import utc_date
 from cadence.operators import timing
 from cadence.plans import daily
 from cadence.streaming import epochs
-from cadence.streaming.jobs import ARRIVAL_SLACK
 
 REPORT = "report"
 STORES = "stores"
 
 
 def request_pairs_stream(watchlist: DataFrame) -> DataFrame:
+    """Each requested ``(account, run_date)`` once, however late or often its requests arrive."""
     valid = watchlist.filter(F.col("screen_name").isNotNull() & F.col("created").isNotNull())
     pairs = valid.select(account_key("screen_name").alias("account"),
-                         utc_date(F.col("created")).alias("run_date"), "ingested_at")
-    return pairs.withWatermark("ingested_at", ARRIVAL_SLACK).dropDuplicatesWithinWatermark(["account", "run_date"])
+                         utc_date(F.col("created")).alias("run_date"))
+    return pairs.dropDuplicates(["account", "run_date"])
 
 
 def incremental_analysis(watchlist: DataFrame, profiles: DataFrame, posts: DataFrame, likes: DataFrame,

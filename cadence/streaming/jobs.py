@@ -3,9 +3,9 @@
 Every job reads a streaming DataFrame, keeps its aggregation state in the
 query's checkpoint and writes each micro-batch's changed rows through
 ``epochs.write_epoch``, so stopping and restarting from the same checkpoint
-neither loses nor repeats rows. Deduplication of exact copies uses
-``dropDuplicatesWithinWatermark`` on the arrival time, which copies share, so
-its state expires; aggregation keys are the result keys themselves.
+neither loses nor repeats rows. Files may arrive in any order and any number of
+days late, so there is no watermark: the state holds every request or like id
+seen, next to the result keys themselves.
 """
 
 from __future__ import annotations
@@ -19,13 +19,11 @@ from cadence.streaming import epochs
 from cadence.functions.timestamps import duckdb_post_time
 from cadence.sinks.records import STORE_PROFILES_SQL
 
-ARRIVAL_SLACK = "1 hour"
-
 
 def request_days_stream(watchlist: DataFrame) -> DataFrame:
     """Streaming ``(account, day, n_requests, first_created)`` in update mode."""
     valid = watchlist.filter(F.col("screen_name").isNotNull() & F.col("created").isNotNull())
-    once = valid.withWatermark("ingested_at", ARRIVAL_SLACK).dropDuplicatesWithinWatermark(["request_id"])
+    once = valid.dropDuplicates(["request_id"])
     return (once.groupBy(account_key("screen_name").alias("account"), utc_date(F.col("created")).alias("day"))
             .agg(F.count(F.lit(1)).alias("n_requests"), F.min("created").alias("first_created")))
 
@@ -58,7 +56,7 @@ def read_bucket_histograms(spark: SparkSession, target: str) -> DataFrame:
 
 def like_counts_stream(likes: DataFrame) -> DataFrame:
     """Streaming ``(account, day, n_likes)`` by day of ``liked_at``; late likes still count."""
-    once = likes.withWatermark("fetched_at", ARRIVAL_SLACK).dropDuplicatesWithinWatermark(["like_id"])
+    once = likes.dropDuplicates(["like_id"])
     return (once.groupBy(account_key("account").alias("account"), utc_date(F.col("liked_at")).alias("day"))
             .agg(F.count(F.lit(1)).alias("n_likes")))
 

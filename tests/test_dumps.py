@@ -53,3 +53,15 @@ def test_line_parser(spark):
     assert (p.account, p.id, p.screenName) == ("007", 7, "007")
     f = dumps.parse_favorite_dumps(lines).collect()[0]
     assert (f.id, f.author_id) == (9, 3)
+
+
+def test_only_json_syntax_makes_a_line_corrupt(spark):
+    # Lines made up for the test: wrong types, a number too large, and broken objects.
+    lines = ['{"id": 5, "retweetCount": "many"}', '{"id": 6, "retweetCount": 3000000000}', '{"id": 7}{"id": 8}',
+             '{"id": 9} x}', '{"id": 10}, {"id": 11}', '{"id": 12', '[1]', ' {"id": 13, "text": "a } ] b"} ']
+    df = spark.createDataFrame([("users/ann/timeline.txt", i, l) for i, l in enumerate(lines)],
+                               "path string, line_no int, line string")
+    got = {r.line_no: (r.id, r.corrupt) for r in dumps.parse_timeline_dumps(df).collect()}
+    bad = (None, True)
+    assert got == {0: (5, False), 1: (6, False), 2: bad, 3: bad, 4: bad, 5: bad, 6: bad, 7: (13, False)}
+    assert {r.line_no for r in dumps.quarantine_bad_dump_lines(df).collect()} == {2, 3, 4, 5, 6}

@@ -45,15 +45,19 @@ def test_half_written_version_is_ignored(spark, tmp_path):
     assert stores.read_store(spark, root).count() == 101
 
 
-def test_score_report_rerun_replaces_its_date(spark, tmp_path):
-    target = str(tmp_path / "report")
-    d1, d2 = dt.date(2024, 6, 1), dt.date(2024, 6, 2)
-    schema = "run_date date, account string, score double, status string"
-    stores.publish_score_report(spark.createDataFrame([(d1, "a", 0.1, "scored"), (d1, "b", 0.2, "scored"),
-                                                       (d2, "a", 0.3, "scored")], schema), target)
-    stores.publish_score_report(spark.createDataFrame([(d1, "a", 0.5, "scored")], schema), target)
-    got = sorted((r.run_date, r.account, r.score) for r in stores.read_score_report(spark, target).collect())
-    assert got == [(d1, "a", 0.5), (d2, "a", 0.3)]
+def test_score_report_keeps_other_runs_of_the_date(spark, tmp_path):
+    target, day = str(tmp_path / "report"), dt.date(2024, 6, 1)
+
+    def publish(as_of, *rows):
+        df = spark.createDataFrame([(day, as_of, *r) for r in rows], "run_date date, as_of string, account string, score double")
+        stores.publish_score_report(df, target, [as_of])
+        return sorted((r.account, r.score) for r in stores.read_score_report(spark, target).collect())
+
+    assert publish("noon", ("a", 0.1), ("b", 0.2)) == [("a", 0.1), ("b", 0.2)]
+    assert publish("midnight", ("a", 0.5), ("c", 0.3)) == [("a", 0.5), ("b", 0.2), ("c", 0.3)]
+    assert publish("midnight", ("c", 0.4)) == [("b", 0.2), ("c", 0.4)]
+    assert publish("midnight") == [("b", 0.2)]
+    assert publish("noon") == []
 
 
 def test_export_round_trip(spark, tmp_path):

@@ -53,3 +53,13 @@ def test_profile_store_newest_wins_whatever_the_order(spark, tmp_path):
     streams.stream_profile_store(spark.readStream.schema(sch).parquet(str(src / "*")), out, ckpt)
     got = {r.id: (r.screenName, r.created) for r in streams.read_profile_store(spark, out).collect()}
     assert got == {1: ("A", "2020-01-05T15:04:05+0000"), 2: ("B", None)}
+
+
+def test_requests_that_arrive_in_reverse_order_all_count(spark, tmp_path):
+    src, out, ckpt = tmp_path / "in", str(tmp_path / "out"), str(tmp_path / "ckpt")
+    data = _requests(spark)
+    for part, ids in enumerate([[4], [3, 5], [1, 2]]):
+        data.filter(F.col("request_id").isin(ids)).write.parquet(str(src / f"part{part}"))
+        streams.stream_request_days(spark.readStream.schema(data.schema).parquet(str(src / "*")), out, ckpt)
+    got = {(r.account, r.day.day): r.n_requests for r in streams.read_request_days(spark, out).collect()}
+    assert got == {("ann", 1): 2, ("ann", 2): 1, ("bo", 1): 1}
