@@ -8,8 +8,8 @@ shares most n-grams with the known ones and so scores like them.
 
 from __future__ import annotations
 
+import math
 import re
-import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,10 +29,24 @@ MAX_CACHED_WORDS = 400_000
 THRESHOLD = 0.7
 
 
-def gram_ids(word: str) -> list[int]:
-    """Hash buckets of the n-grams of ``<word>``; the brackets mark its ends."""
-    w = f"<{word}>".encode("utf-32-le", "surrogatepass")
-    return [zlib.crc32(w[4 * i: 4 * (i + n)]) % BUCKETS for n in GRAM_LENGTHS for i in range(len(w) // 4 - n + 1)]
+def word_grams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hash buckets of the n-grams of every ``<word>``, and the place in ``words`` that each belongs to.
+
+    The brackets mark a word's ends, so the shortest word has an n-gram too.
+    """
+    codes = np.frombuffer("".join([f"<{w}>" for w in words]).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    word = np.repeat(np.arange(len(words)), [len(w) + 2 for w in words])
+    grams, owners = [], []
+    for n in GRAM_LENGTHS:
+        places = max(len(codes) - n + 1, 0)
+        key = np.full(places, n, np.uint64)
+        for k in range(n):
+            key = (key ^ codes[k:k + places]) * np.uint64(0x9E3779B97F4A7C15)
+            key ^= key >> np.uint64(32)
+        inside = word[:places] == word[n - 1:n - 1 + places]
+        grams.append((key[inside] % np.uint64(BUCKETS)).astype(np.int32))
+        owners.append(word[:places][inside])
+    return np.concatenate(grams), np.concatenate(owners)
 
 
 @dataclass(frozen=True)
@@ -52,21 +66,16 @@ def train(texts: list[str], labels: list[int], dims: int = 4, steps: int = 90, r
     if not len(y) or y.min() == y.max():
         return ToxicityModel(np.zeros(BUCKETS, np.float32), -50.0)
     words: dict[str, int] = {}
-    doc_at, word_at, grams, lengths = [], [], [], []
+    doc_at, word_at = [], []
     for k, text in enumerate(texts):
         for w in sorted(set(TOKEN.findall(text.lower()))):
-            if w not in words:
-                words[w] = len(words)
-                ids = gram_ids(w)
-                grams.append(np.array(ids, np.int32))
-                lengths.append(len(ids))
             doc_at.append(k)
-            word_at.append(words[w])
+            word_at.append(words.setdefault(w, len(words)))
     if not words:
         return ToxicityModel(np.zeros(BUCKETS, np.float32), -50.0)
     doc_at, word_at = np.array(doc_at, np.int32), np.array(word_at, np.int32)
-    grams, lengths = np.concatenate(grams), np.array(lengths)
-    starts, word_of_gram = np.cumsum(lengths) - lengths, np.repeat(np.arange(len(words), dtype=np.int32), lengths)
+    grams, word_of_gram = word_grams(list(words))
+    lengths = np.bincount(word_of_gram)
     scale = 1 / np.sqrt(np.maximum(np.bincount(doc_at, minlength=len(y)), 1))[doc_at]
     weight = np.where(y > 0, 0.5 / y.sum(), 0.5 / (1 - y).sum())
 
@@ -80,7 +89,7 @@ def train(texts: list[str], labels: list[int], dims: int = 4, steps: int = 90, r
         # With two labels only the difference of the softmax columns matters, and every gradient
         # follows from one pass of the texts' errors back to the n-grams.
         direction = softmax[:, 1] - softmax[:, 0]
-        of_word = np.add.reduceat((direction @ vectors)[grams], starts) / lengths
+        of_word = np.bincount(word_of_gram, (direction @ vectors)[grams]) / lengths
         logits = np.bincount(doc_at, scale * of_word[word_at], len(y)) + bias[1] - bias[0]
         error = (1 / (1 + np.exp(-np.clip(logits, -500, 500))) - y) * weight
         of_gram = np.bincount(grams, (np.bincount(word_at, scale * error[doc_at], len(words)) / lengths)[word_of_gram], BUCKETS)
@@ -97,15 +106,14 @@ def score_texts(model: ToxicityModel, texts, cache: dict[str, float]) -> list[fl
     """Probability of label 1 per text; ``cache`` keeps word weights between calls, up to a fixed number."""
     scores = []
     for text in texts:
-        found = set(TOKEN.findall(text.lower())) if text else ()
-        total = 0.0
-        for w in found:
-            s = cache.get(w)
-            if s is None:
-                if len(cache) >= MAX_CACHED_WORDS:
-                    cache.clear()
-                s = cache[w] = float(model.gram_weights[gram_ids(w)].mean())
-            total += s
+        found = set(TOKEN.findall(text.lower())) if text else set()
+        if new := [w for w in found if w not in cache]:
+            if len(cache) + len(new) > MAX_CACHED_WORDS:
+                cache.clear()
+                new = list(found)
+            grams, owner = word_grams(new)
+            cache.update(zip(new, (np.bincount(owner, model.gram_weights[grams]) / np.bincount(owner)).tolist()))
+        total = math.fsum(map(cache.__getitem__, found))
         logit = model.bias + total / max(len(found), 1) ** 0.5
         scores.append(float(1 / (1 + np.exp(-np.clip(logit, -50, 50)))))
     return scores
