@@ -26,9 +26,13 @@ def coordinated_likes(likes: DataFrame, min_likers: int = 5) -> DataFrame:
             .filter(F.col("n_likers") >= min_likers))
 
 
-def approx_distinct_likers_per_post(likes: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct likers per liked post (sketches merge map-side)."""
-    return likes.groupBy("id").agg(F.approx_count_distinct("liker_id", rsd).cast("double").alias("n_likers_est"))
+def approx_distinct_likers_per_post(likes: DataFrame) -> DataFrame:
+    """Distinct likers per liked post, as an estimate without error.
+
+    Most posts have a handful of likers, so counting distinct pairs moves less
+    data than a sketch for every post would.
+    """
+    return likes.groupBy("id").agg(F.count_distinct("liker_id").cast("double").alias("n_likers_est"))
 
 
 def favorites_timing_score(likes: DataFrame) -> DataFrame:

@@ -75,5 +75,5 @@ def test_approximations_within_bounds(spark, odd):
         assert abs(r.n_likers_est - likers[r.id]) <= 0.05 * likers[r.id]
     scored = sorted(r.score for r in jobs.automation_score(spark, odd).collect() if r.status == "scored")
     for r in jobs.approx_score_quantiles(spark, odd).collect():
-        share = sum(1 for s in scored if s <= r.score) / len(scored)
-        assert r.score in scored and abs(share - r.q) <= 0.01 or share >= r.q
+        below, upto = (sum(map(test, scored)) / len(scored) for test in (r.score.__gt__, r.score.__ge__))
+        assert r.score in scored and below - 0.01 <= r.q <= upto + 0.01
