@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
+from hashlib import blake2b
 from html import unescape
 from typing import NamedTuple
-from zlib import crc32
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -22,38 +23,43 @@ LEAVES = frozenset("p h1 h2 h3 h4 h5 h6 li tr td th dt dd pre blockquote figure
                    "tbody thead tfoot caption legend option html head".split())
 #: What an opening tag closes, if it is open in the same container.
 CLOSED_BY_NEXT = {"li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option"}
-#: Elements, and words in class, id or role, that say themselves that they aren't the article.
-FURNITURE_TAGS = frozenset("nav footer aside form dialog head select button".split())
-FURNITURE_NAMES = frozenset("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments cookie cookies "
-                            "disqus footer menu modal nav navbar navigation newsletter notice popup promo related share sharing "
-                            "sidebar signup social sponsored subscribe toolbar widget".split())
+#: Elements that are never the article, and those that mostly aren't.
+FURNITURE_TAGS = frozenset("nav footer aside dialog head select button".split())
+DOUBTFUL_TAGS = frozenset(["form"])
+#: Whole values in class, id or role that say that an element isn't the article.
+FURNITURE_NAMES = frozenset("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments comment-list cookie "
+                            "cookies cookie-banner cookie-notice disqus disqus_thread footer site-footer menu main-menu modal nav "
+                            "navbar navigation newsletter notice popup promo related related-posts share share-buttons sharing "
+                            "sidebar signup social social-share sponsored subscribe toolbar widget".split())
+#: Elements that hold the article, whatever their class says; it often numbers the page, so it isn't part of their branch's name.
+CONTENT_TAGS = frozenset("html body main article".split())
 MAX_DEPTH = 8
+#: The branch of text that stands in no container.
+ROOT = 0
 
 
 class Block(NamedTuple):
-    branch: str
-    furniture: bool
+    branch: int
+    #: The outermost branch around the block that says it is furniture, and whether its element leaves no doubt.
+    furniture: int | None
+    certain: bool
     text: str
 
 
-class Branch:
-    """One container path of a page: how often it occurs, and running digests of its layout and text."""
+@lru_cache(1 << 16)
+def branch_key(parent: int, name: str) -> int:
+    """Key of the branch ``name`` in the branch ``parent``: a hash of all names from the root down."""
+    return int.from_bytes(blake2b(f"{parent}/{name}".encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
 
-    __slots__ = ("times", "layout", "text")
 
-    def __init__(self):
-        self.times = self.layout = self.text = 0
-
-
-
-def read_blocks(html: str | None, branches: dict[str, Branch] | None = None) -> Iterator[Block]:
+def read_blocks(html: str | None) -> Iterator[Block]:
     """Text blocks in page order: references decoded, white space inside made one space, empty ones left out.
 
-    Unclosed and stray tags are tolerated. With ``branches``, the page's
-    containers are gathered there by path.
+    Unclosed and stray tags are tolerated. Elements of one name in the same
+    container are one branch.
     """
     html = html or ""
-    stack: list[tuple[str, str, bool]] = [("", "", False)]  # tag, container path, furniture
+    stack: list[tuple[str, int, int | None, bool, bool]] = [("", ROOT, None, False, False)]  # tag, branch, furniture, certain, in article
     parts: list[str] = []
     at = 0
 
@@ -61,12 +67,7 @@ def read_blocks(html: str | None, branches: dict[str, Branch] | None = None) ->
         text = " ".join(unescape("".join(parts)).split())
         parts.clear()
         if text:
-            _, path, furniture = stack[-1]
-            if branches is not None:
-                data = text.encode("utf-8", "replace")
-                for b in _above(branches, path):
-                    b.text = crc32(data, b.text)
-            yield Block(path, furniture, text)
+            yield Block(*stack[-1][1:4], text)
 
     for token in TOKEN.finditer(html):
         if token.start() > at:
@@ -87,25 +88,15 @@ def read_blocks(html: str | None, branches: dict[str, Branch] | None = None) ->
             stack.pop()
         while stack[-1][0] and stack[-1][0] in CLOSED_BY_NEXT.get(tag, "").split():
             stack.pop()
-        _, path, furniture = stack[-1]
+        _, branch, furniture, certain, inside = stack[-1]
         names = [w for m in NAMES.finditer(token["attributes"]) for w in re.split(r"[\s_-]+", "".join(m.groups("")).lower())]
-        inside = "article" in path or "main" in path
-        furniture = furniture or tag in FURNITURE_TAGS or not FURNITURE_NAMES.isdisjoint(names) or tag == "header" and not inside
-        if tag in CONTAINERS and path.count("/") < MAX_DEPTH:
-            path = f"{path}/{'.'.join([tag, *names])}"
-            if branches is not None:
-                branches.setdefault(path, Branch()).times += 1
-        if branches is not None:
-            for b in _above(branches, path):
-                b.layout = crc32(tag.encode(), b.layout)
+        sure = tag in FURNITURE_TAGS or tag == "header" and not inside
+        named = sure or tag in DOUBTFUL_TAGS or not FURNITURE_NAMES.isdisjoint(names)
+        if (tag in CONTAINERS or named) and len(stack) <= MAX_DEPTH:
+            branch = branch_key(branch, tag if tag in CONTENT_TAGS else ".".join([tag, *names]))
+        if named and furniture is None:
+            furniture = branch
         if tag != "hr":
-            stack.append((tag, path, furniture))
+            stack.append((tag, branch, furniture, certain or sure, inside or tag in ("article", "main")))
     parts.append(html[at:])
     yield from block()
-
-
-def _above(branches: dict[str, Branch], path: str) -> Iterator[Branch]:
-    """The branch at ``path`` and all that hold it."""
-    while path:
-        yield branches[path]
-        path = path.rpartition("/")[0]

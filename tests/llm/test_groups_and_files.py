@@ -73,6 +73,19 @@ def test_style_tree_finds_the_article_without_named_parts(spark):
     assert got[900] == "" and got[901] == "a < b"
 
 
+def _texts(spark, pages: list[str], host: str = "a") -> list[str]:
+    """Main texts of made-up pages of one host, in order."""
+    rows = [(i, f"http://{host}.example/{i}", f"<html><body>{p}</body></html>") for i, p in enumerate(pages)]
+    found = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return [r.text for r in sorted(found.collect(), key=lambda r: r.page_id)]
+
+
+def test_heading_and_lead_stay_beside_an_inner_section(spark):
+    pages = [f"<div id=x1>Start</div><article><h1>Head {i}</h1><p>Lead {i}</p><div class=body>" + f"<p>Story {i}</p>" * (1 + i % 7)
+             + "</div><div class=x2>Read on</div></article>" for i in range(60)]
+    assert _texts(spark, pages) == ["\n".join([f"Head {i}", f"Lead {i}"] + [f"Story {i}"] * (1 + i % 7)) for i in range(60)]
+
+
 def test_archives_round_trip_in_chunks(spark):
     big = b"\r\n\r\nWARC/1.1\r\n" + bytes(range(256)) * 4000
     rows = [(5, "http://a/1", big), (3, None, b""), (9, "http://a/2", big), (4, "u\r\nX: y", b"z"), (7, "v", b"")]
