@@ -89,9 +89,9 @@ def read_blocks(html: str | None) -> Iterator[Block]:
         while stack[-1][0] and stack[-1][0] in CLOSED_BY_NEXT.get(tag, "").split():
             stack.pop()
         _, branch, furniture, certain, inside = stack[-1]
-        names = [w for m in NAMES.finditer(token["attributes"]) for w in re.split(r"[\s_-]+", "".join(m.groups("")).lower())]
+        names = [w for m in NAMES.finditer(token["attributes"]) for w in "".join(m.groups("")).lower().split()]
         sure = tag in FURNITURE_TAGS or tag == "header" and not inside
-        named = sure or tag in DOUBTFUL_TAGS or not FURNITURE_NAMES.isdisjoint(names)
+        named = sure or tag in DOUBTFUL_TAGS or tag not in CONTENT_TAGS and not FURNITURE_NAMES.isdisjoint(names)
         if (tag in CONTAINERS or named) and len(stack) <= MAX_DEPTH:
             branch = branch_key(branch, tag if tag in CONTENT_TAGS else ".".join([tag, *names]))
         if named and furniture is None:

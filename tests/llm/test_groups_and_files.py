@@ -86,6 +86,15 @@ def test_heading_and_lead_stay_beside_an_inner_section(spark):
     assert _texts(spark, pages) == ["\n".join([f"Head {i}", f"Lead {i}"] + [f"Story {i}"] * (1 + i % 7)) for i in range(60)]
 
 
+def test_names_of_whole_pages_hide_nothing(spark):
+    wraps = ["<main class='no-comments'>{}</main>", "<article class='social-policy'>{}</article>", "<div class='has-sidebar'>{}</div>",
+             "<div class=widget>{}</div>", "<form id=f>{}</form>"]
+    for k, wrap in enumerate(wraps):
+        pages = [wrap.format(f"<h1>Head {i}</h1><p>Story {i}</p>") + "<div class=ad>Buy</div>" for i in range(4)]
+        assert _texts(spark, pages, f"h{k}") == [f"Head {i}\nStory {i}" for i in range(4)]
+    assert html_text.main_text("<body class='has-sidebar'><p>Story</p><div class=sidebar>Topics</div>") == "Story"
+
+
 def test_archives_round_trip_in_chunks(spark):
     big = b"\r\n\r\nWARC/1.1\r\n" + bytes(range(256)) * 4000
     rows = [(5, "http://a/1", big), (3, None, b""), (9, "http://a/2", big), (4, "u\r\nX: y", b"z"), (7, "v", b"")]
