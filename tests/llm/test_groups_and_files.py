@@ -95,6 +95,12 @@ def test_names_of_whole_pages_hide_nothing(spark):
     assert html_text.main_text("<body class='has-sidebar'><p>Story</p><div class=sidebar>Topics</div>") == "Story"
 
 
+def test_a_page_with_two_articles_changes_no_other(spark):
+    pages = [f"<div id=x1>Start</div><article><p>Story {i}</p></article><div id=x2>Call us</div>" for i in range(60)]
+    pages[7] += "<article><p>Teaser</p></article>"
+    assert _texts(spark, pages) == [f"Story {i}" + "\nTeaser" * (i == 7) for i in range(60)]
+
+
 def test_archives_round_trip_in_chunks(spark):
     big = b"\r\n\r\nWARC/1.1\r\n" + bytes(range(256)) * 4000
     rows = [(5, "http://a/1", big), (3, None, b""), (9, "http://a/2", big), (4, "u\r\nX: y", b"z"), (7, "v", b"")]
