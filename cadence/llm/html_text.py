@@ -4,7 +4,7 @@ The pages of a host are merged into one tree of containers. Each branch is judge
 by the text that it holds itself, outside its inner branches: text that hardly
 differs between pages (its entropy is low) is site furniture and is removed. So
 are parts that name themselves menus, adverts, forms or comments, unless they hold
-most of the host's text. Hosts with few pages are judged by the tree of all hosts.
+most of the host's text. Hosts with a single page are judged by the tree of all hosts.
 """
 
 from __future__ import annotations
@@ -23,8 +23,6 @@ from cadence.llm.tables import broadcast_small, read_pages, stored
 IMPORTANT = 0.7
 #: A branch is judged as if so many more pages had shown it to be content, which matters while there are few.
 PRIOR_PAGES = 2
-#: The tree of a host counts from so many pages on.
-MIN_PAGES = 50
 ALL_HOSTS = ""
 MAX_BROADCAST_HOSTS = 50_000
 MAX_BROADCAST_BRANCHES = 1_000_000
@@ -101,9 +99,9 @@ def judged_branches(trees: DataFrame) -> DataFrame:
     placed = hosts.join(broadcast_small(whole, MAX_BROADCAST_HOSTS), "site")
     repeated = F.coalesce(F.col("importance") < IMPORTANT, F.lit(False))
     trusted = (F.col("branch") != ROOT) & (2 * F.col("n_chars") > F.col("_chars"))
-    own = placed.where(F.col("_pages") >= MIN_PAGES).select("site", "branch", repeated.alias("repeated"), trusted.alias("trusted"))
+    own = placed.where("_pages > 1").select("site", "branch", repeated.alias("repeated"), trusted.alias("trusted"))
     general = trees.where((F.col("site") == ALL_HOSTS) & repeated).select("branch")
-    lone = (placed.where(F.col("_pages") < MIN_PAGES).select("site", "branch").join(broadcast_small(general, MAX_BROADCAST_BRANCHES), "branch")
+    lone = (placed.where("_pages = 1").select("site", "branch").join(broadcast_small(general, MAX_BROADCAST_BRANCHES), "branch")
             .select("site", "branch", F.lit(True).alias("repeated"), F.lit(False).alias("trusted")))
     return own.where("repeated or trusted").union(lone).groupBy("site").agg(
         *[F.collect_list(F.when(F.col(k), F.col("branch"))).alias(k) for k in ("repeated", "trusted")])

@@ -101,6 +101,12 @@ def test_a_page_with_two_articles_changes_no_other(spark):
     assert _texts(spark, pages) == [f"Story {i}" + "\nTeaser" * (i == 7) for i in range(60)]
 
 
+def test_hosts_with_few_pages_have_trees_of_their_own(spark):
+    pages = [f"<div id=x1>Start</div><div id=x3><p>Story {i}</p></div><div id=x2>Call us</div>" for i in range(3)]
+    assert _texts(spark, pages) == ["Story 0", "Story 1", "Story 2"]
+    assert _texts(spark, pages[:2]) == ["Story 0", "Story 1"]
+
+
 def test_archives_round_trip_in_chunks(spark):
     big = b"\r\n\r\nWARC/1.1\r\n" + bytes(range(256)) * 4000
     rows = [(5, "http://a/1", big), (3, None, b""), (9, "http://a/2", big), (4, "u\r\nX: y", b"z"), (7, "v", b"")]
