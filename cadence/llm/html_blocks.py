@@ -33,7 +33,6 @@ FURNITURE_NAMES = frozenset("ad ads advert advertisement adverts banner breadcru
                             "sidebar signup social social-share sponsored subscribe toolbar widget".split())
 #: Elements that hold the article, whatever their class says; it often numbers the page, so it isn't part of their branch's name.
 CONTENT_TAGS = frozenset("html body main article".split())
-MAX_DEPTH = 8
 #: The branch of text that stands in no container.
 ROOT = 0
 
@@ -92,7 +91,7 @@ def read_blocks(html: str | None) -> Iterator[Block]:
         names = [w for m in NAMES.finditer(token["attributes"]) for w in "".join(m.groups("")).lower().split()]
         sure = tag in FURNITURE_TAGS or tag == "header" and not inside
         named = sure or tag in DOUBTFUL_TAGS or tag not in CONTENT_TAGS and not FURNITURE_NAMES.isdisjoint(names)
-        if (tag in CONTAINERS or named) and len(stack) <= MAX_DEPTH:
+        if tag in CONTAINERS or named:
             branch = branch_key(branch, tag if tag in CONTENT_TAGS else ".".join([tag, *names]))
         if named and furniture is None:
             furniture = branch

@@ -107,6 +107,11 @@ def test_hosts_with_few_pages_have_trees_of_their_own(spark):
     assert _texts(spark, pages[:2]) == ["Story 0", "Story 1"]
 
 
+def test_deeply_nested_side_boxes_are_told_apart(spark):
+    pages = ["<div>" * 20 + f"<div id=x1>Start</div><div id=x3><p>Story {i}</p></div>" + "</div>" * 20 for i in range(60)]
+    assert _texts(spark, pages) == [f"Story {i}" for i in range(60)]
+
+
 def test_archives_round_trip_in_chunks(spark):
     big = b"\r\n\r\nWARC/1.1\r\n" + bytes(range(256)) * 4000
     rows = [(5, "http://a/1", big), (3, None, b""), (9, "http://a/2", big), (4, "u\r\nX: y", b"z"), (7, "v", b"")]
