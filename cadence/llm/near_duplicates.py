@@ -25,8 +25,8 @@ SIMILAR_PERCENT = 75
 BANDS, BAND_ROWS = 32, 4
 #: Elements whose signatures are worked out together; bounds a task's memory.
 ELEMENTS_AT_ONCE = 200_000
-#: Shingles that one side of a block comparison may hold.
-BLOCK_SHINGLES = 150_000
+#: Shingles and rows that one side of a block comparison may hold; memory grows with the square of the rows.
+BLOCK_SHINGLES, BLOCK_ROWS = 150_000, 1_500
 MAX_BROADCAST_IDS = 1_000_000
 
 
@@ -109,21 +109,26 @@ def joining_links(groups: np.ndarray, sets: list[np.ndarray], percent: int) -> l
     return links
 
 
-def _remaining_links(members: DataFrame, components: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Links between groups that still share a bucket, by comparing the bucket's members in full.
+def comparison_blocks(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Rows (key, one, two, id, component): who is compared with whom in buckets that hold several groups.
 
     Rows that were compared with everyone already, the bucket's pivot, stay out.
-    A bucket is cut into blocks of bounded text, and each pair of blocks is a task of its own.
+    A bucket is cut into blocks of bounded text and rows, and each pair of blocks
+    is a task of its own, so any two rows of a bucket meet.
     """
     others = members.where("id != pivot").join(components, "id").select("key", "id", "component", "n_shingles")
-    mixed = (others.groupBy("key").agg(F.min("component").alias("_a"), F.max("component").alias("_b"),
-                                       F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("_blocks"))
+    blocks = F.ceil(F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count(F.lit(1)) / BLOCK_ROWS))
+    mixed = (others.groupBy("key").agg(F.min("component").alias("_a"), F.max("component").alias("_b"), blocks.alias("_blocks"))
              .where("_a != _b").select("key", "_blocks"))
     block = F.pmod(F.xxhash64("id"), F.col("_blocks"))
-    placed = (others.join(mixed, "key").withColumn("_block", block)
-              .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
-              .select("key", F.least("_block", "_other").alias("one"), F.greatest("_block", "_other").alias("two"),
-                      "id", "component"))
+    return (others.join(mixed, "key").withColumn("_block", block)
+            .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+            .select("key", F.least("_block", "_other").alias("one"), F.greatest("_block", "_other").alias("two"),
+                    "id", "component"))
+
+
+def _remaining_links(members: DataFrame, components: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links between groups that still share a bucket, by comparing the bucket's members in full."""
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         ids = rows["id"].to_numpy()
@@ -132,7 +137,7 @@ def _remaining_links(members: DataFrame, components: DataFrame, texts: DataFrame
         links = joining_links(rows["component"].to_numpy(), [shingle_set(t) for t in rows["text"]], percent)
         return pd.DataFrame({"src": ids[[a for a, _ in links]], "dst": ids[[b for _, b in links]]})
 
-    return placed.join(texts, "id").groupBy("key", "one", "two").applyInPandas(compare, "src long, dst long")
+    return comparison_blocks(members, components).join(texts, "id").groupBy("key", "one", "two").applyInPandas(compare, "src long, dst long")
 
 
 def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:

@@ -50,6 +50,17 @@ def test_groups_of_drifting_copies_match_brute_force(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_many_short_texts_are_compared_in_bounded_blocks(spark):
+    n = 5000
+    members = spark.range(1, n + 1).selectExpr("7L as key", "id", "0L as pivot", "12L as n_shingles")
+    tasks, of_id = {}, {}
+    for r in near_duplicates.comparison_blocks(members, spark.range(1, n + 1).selectExpr("id", "id as component")).collect():
+        tasks.setdefault((r.one, r.two), set()).add(r.id)
+        of_id.setdefault(r.id, set()).add((r.one, r.two))
+    assert max(map(len, tasks.values())) <= 2.2 * near_duplicates.BLOCK_ROWS
+    assert len(of_id) == n and all(of_id[1] & of_id[i] and of_id[i] & of_id[n + 1 - i] for i in of_id)
+
+
 def test_near_duplicates_of_odd_rows(spark):
     rows = [(1, "a b c d e f"), (1, "a b c d e f"), (None, "a b c d e f"), (2, "A b c d e f"), (3, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
