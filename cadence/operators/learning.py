@@ -121,34 +121,55 @@ def score_calibration(scores: DataFrame, profiles: DataFrame, reviews: DataFrame
     return model.transform(per_score).select("score", "p_bot", "n_accounts")
 
 
-def timing_pattern_clusters(posts: DataFrame, k: int = 8, min_posts: int = 100, seed: int = 7) -> DataFrame:
+def timing_pattern_clusters(posts: DataFrame, seed: int = 7) -> DataFrame:
     """Cluster accounts by the shape of their minute, second and day-of-month histograms.
 
-    Each account with at least ``min_posts`` posts becomes a 151-wide vector of
-    bucket shares (60 minutes, 60 seconds, 31 days; unreadable times left
-    out); k-means groups accounts sharing a schedule. Columns: ``account``,
-    ``cluster``, ``n_posts``, ``cluster_size``, ``distance`` (to its centre).
+    Each account becomes a 151-wide vector of bucket shares (60 minutes, 60
+    seconds, 31 days; unreadable times left out), weighted by how little chance
+    alone would scatter its shares, so few posts count for little. K-means gets
+    the least number of clusters found that leaves no more scatter than chance
+    explains. Columns: ``account``, ``cluster``, ``n_posts``, ``cluster_size``,
+    ``distance`` (to its centre).
     """
     hist = timing.bucket_histograms(timing.timed_rows(posts))
     offset = F.when(F.col("unit") == "minute", 0).when(F.col("unit") == "second", 60).otherwise(119)
+    read = F.col("bucket").isNotNull()
     per_account = hist.groupBy("account").agg(
         F.sum(F.when(F.col("unit") == "minute", F.col("n"))).alias("n_posts"),
-        F.map_from_entries(F.collect_list(F.when(F.col("bucket").isNotNull(),
-                                                 F.struct(offset + F.col("bucket"), F.col("n"))))).alias("_m"))
+        F.sum(F.when(read, F.col("n") * (F.col("n") - 1)).otherwise(0)).alias("_pairs"),
+        F.map_from_entries(F.collect_list(F.when(read, F.struct(offset + F.col("bucket"), F.col("n"))))).alias("_m"))
     shares = F.transform(F.sequence(F.lit(0), F.lit(150)),
                          lambda i: F.coalesce(F.col("_m")[i], F.lit(0)) / F.col("n_posts"))
-    vectors = (per_account.filter(F.col("n_posts") >= min_posts)
-               .select("account", "n_posts", array_to_vector(shares).alias("features")).cache())
+    # Expected squared distance of the shares of n posts from their schedule: (1 - sum of p^2) / n for each unit.
+    n = F.col("n_posts")
+    same = F.when(n > 1, F.col("_pairs") / (n * (n - 1))).otherwise(0.0)
+    chance = (F.greatest(3 - same, F.lit(0.0)) + 1 / n) / n
+    vectors = per_account.select("account", "n_posts", (1 / chance).alias("weight"), array_to_vector(shares).alias("features")).cache()
     n_acc = vectors.count()
     if n_acc == 0:
         return vectors.select("account", F.lit(0).alias("cluster"), "n_posts",
                               F.lit(0).cast("bigint").alias("cluster_size"), F.lit(0.0).alias("distance"))
-    model = KMeans(k=max(1, min(k, n_acc)), seed=seed, featuresCol="features", predictionCol="cluster").fit(vectors)
-    centers = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in model.clusterCenters()])
+
+    def fit(k: int):
+        return KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", weightCol="weight").fit(vectors)
+
+    low, high = 1, 2  # k-means takes no fewer than two clusters
+    model = fit(high)
+    while model.summary.trainingCost > n_acc and high < n_acc:
+        low, high = high, min(2 * high, n_acc)
+        model = fit(high)
+    while high - low > 1:
+        middle = (low + high) // 2
+        smaller = fit(middle)
+        if smaller.summary.trainingCost > n_acc:
+            low = middle
+        else:
+            high, model = middle, smaller
+    centers = posts.sparkSession.createDataFrame(
+        [(i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())], "cluster int, _center array<double>")
     out = model.transform(vectors)
-    feat = vector_to_array("features")
-    dist = F.sqrt(F.aggregate(F.zip_with(feat, F.element_at(centers, F.col("cluster") + 1),
-                                         lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, x: acc + x))
+    dist = F.sqrt(F.aggregate(F.zip_with(vector_to_array("features"), "_center", lambda a, b: (a - b) * (a - b)),
+                              F.lit(0.0), lambda acc, x: acc + x))
     sizes = out.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return (out.select("account", "cluster", "n_posts", dist.alias("distance")).join(sizes, "cluster")
-            .select("account", "cluster", "n_posts", "cluster_size", "distance"))
+    return (out.join(F.broadcast(centers), "cluster").select("account", "cluster", "n_posts", dist.alias("distance"))
+            .join(F.broadcast(sizes), "cluster").select("account", "cluster", "n_posts", "cluster_size", "distance"))

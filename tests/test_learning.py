@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 
 from cadence.operators import learning, timing
 from cadence.plans import jobs
+from tests.helpers import POSTS, dump_text, ts
 
 
 def _auc(labels, scores):
@@ -54,16 +57,29 @@ def test_calibration_is_isotonic_fit(spark, sf001):
         assert abs(got[k] - want[k]) < 1e-12
 
 
-def test_clusters_cover_active_accounts(spark, sf001):
+def test_clusters_cover_all_accounts(spark, sf001):
     rows = jobs.timing_pattern_clusters(spark, sf001).collect()
     counts = {r.account: r.n_posts for r in jobs.post_count(spark, sf001).collect()}
-    assert {r.account for r in rows} == {a for a, n in counts.items() if n >= 100}
+    assert {r.account for r in rows} == set(counts)
     sizes = {}
     for r in rows:
         sizes[r.cluster] = sizes.get(r.cluster, 0) + 1
     assert all(sizes[r.cluster] == r.cluster_size for r in rows)
 
 
+def test_shared_schedules_are_found_whatever_their_number(spark):
+    """Twelve made-up schedules of five accounts each; one account of each has few posts."""
+    rng = random.Random(3)
+    rows = [(f"s{s}_{a}", dump_text(ts(2023, 1 + rng.randrange(12), 1 + rng.randrange(28), rng.randrange(24), 5 * s + rng.randrange(2), 5 * s)))
+            for s in range(12) for a in range(5) for _ in range(20 if a == 0 else 150)]
+    posts = spark.createDataFrame([(i, a, t, ts(2024, 1, 1)) for i, (a, t) in enumerate(rows)], POSTS)
+    clusters = {}
+    for r in learning.timing_pattern_clusters(posts).collect():
+        clusters.setdefault(r.cluster, set()).add(r.account)
+    assert sum(map(len, clusters.values())) == 60
+    assert all(len({a.split("_")[0] for a in c}) == 1 for c in clusters.values())
+
+
 def test_approximations_within_bounds(spark, odd):
     exact = {r.day: r.n_accounts for r in jobs.requests_per_day(spark, odd).collect()}
     for r in jobs.approx_distinct_accounts_per_day(spark, odd).collect():
