@@ -115,11 +115,11 @@ def test_daily_cap_changes_scores_only_through_the_newest_rows(spark):
 
 def test_one_scan_of_posts(spark, tmp_path):
     posts = posts_at(spark, "a", [T0] * 120)
-    path = str(tmp_path / "timeline_qz7")
+    path = str(tmp_path / ("a-rather-long-folder-name" * 4) / "timeline")
     posts.write.parquet(path)
     prof = profile(spark, [(1, "a", False, ts(2024, 1, 1))])
     plan = timing.automation_score(spark.read.parquet(path), prof)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("timeline_qz7") == 1
+    assert plan.count("FileScan parquet") == 1  # the profiles of this test come from memory
 
 
 def test_score_is_deterministic_sql(spark):
