@@ -8,6 +8,7 @@ vocabulary's byte strings.
 
 from __future__ import annotations
 
+import hashlib
 import heapq
 import json
 import os
@@ -101,7 +102,12 @@ class Tokenizer:
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of token ids; unknown ids are skipped, broken UTF-8 becomes U+FFFD."""
-        return b"".join([self.strings.get(i, b"") for i in ids]).decode("utf-8", "replace")
+        strings = self.strings
+        try:
+            joined = b"".join([strings[i] for i in ids])
+        except KeyError:
+            joined = b"".join([strings.get(i, b"") for i in ids])
+        return joined.decode("utf-8", "replace")
 
 
 _open: dict[int, Tokenizer] = {}
@@ -161,11 +167,30 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def token_digests(definition: str, text: Column) -> Column:
+    """Struct of n_tokens, ids_sha256 and decoded_sha256, from one pass over each text.
+
+    The text is encoded and its ids are decoded again in the same task, so token
+    ids, which are larger than the text, never leave it. A null text counts as empty.
+    """
+
+    @F.arrow_udf("struct<n_tokens: long, ids_sha256: string, decoded_sha256: string>")
+    def digests(batch: pa.Array) -> pa.Array:
+        tokenizer = _tokenizer(definition)
+        rows = []
+        for value in batch:
+            ids = tokenizer.encode(value.as_py() or "").tolist()
+            written = ",".join(map(str, ids)).encode()
+            rows.append((len(ids), hashlib.sha256(written).hexdigest(),
+                         hashlib.sha256(tokenizer.decode(ids).encode()).hexdigest()))
+        counts, of_ids, of_text = zip(*rows) if rows else ((), (), ())
+        return pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.array(of_ids, pa.string()), pa.array(of_text, pa.string())],
+                                          ["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return digests(text)
+
+
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Token count and digests of every document's ids and of the text decoded from them."""
-    vocabulary = default_vocabulary()
-    encoded = encode_documents(read_documents(spark, root).select("doc_id", "text"), vocabulary).drop("text")
-    ids = F.concat_ws(",", F.col("token_ids").cast("array<string>"))
-    return decode_documents(encoded, vocabulary).select(
-        "doc_id", "n_tokens", F.sha2(ids.cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded_text").cast("binary"), 256).alias("decoded_sha256"))
+    digests = token_digests(read_definition(default_vocabulary()), F.col("text"))
+    return read_documents(spark, root).select("doc_id", digests.alias("_d")).select("doc_id", "_d.*")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 import pytest
@@ -83,6 +84,13 @@ def test_tokens_match_the_tokenizers_library(docs):
     for r in bpe.decode_documents(bpe.encode_documents(docs, path), path).collect():
         assert r.token_ids == known.encode(r.text or "", add_special_tokens=False).ids
         assert r.decoded_text == (r.text or "")
+    digests = docs.select("text", bpe.token_digests(bpe.read_definition(path), F.col("text")).alias("d"))
+    assert str(digests._jdf.queryExecution().optimizedPlan()).count("digests(") == 1
+    for r in digests.collect():
+        ids = known.encode(r.text or "", add_special_tokens=False).ids
+        assert r.d.n_tokens == len(ids)
+        assert r.d.ids_sha256 == hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest()
+        assert r.d.decoded_sha256 == hashlib.sha256(known.decode(ids, skip_special_tokens=False).encode()).hexdigest()
 
 
 def test_toxicity_generalizes_to_unseen_forms():
