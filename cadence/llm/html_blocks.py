@@ -11,9 +11,10 @@ from typing import NamedTuple
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?:(?P<raw>script|style|title|textarea|template|noscript|iframe|svg|math)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z))"
-    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
-    r"|<[!?][^>]*+>", re.S | re.I)
+    r"|<(?:(?P<raw>script|style|title|textarea|template|noscript|iframe|svg|math)\b[^>]*+>.*?(?:</(?P=raw)\s*>|\Z))"
+    # A quote counts only where a value starts; a tag that the page cuts off ends with it.
+    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)(?:>|\Z)"
+    r"|<[!?][^>]*+(?:>|\Z)", re.S | re.I)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 #: Elements that hold other blocks and so are the branches of a page.

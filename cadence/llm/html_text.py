@@ -24,6 +24,8 @@ IMPORTANT = 0.7
 #: A branch is judged as if so many more pages had shown it to be content, which matters while there are few.
 PRIOR_PAGES = 2
 ALL_HOSTS = ""
+#: Share of a host's text from which a branch is content although its name says otherwise.
+TRUSTED_SHARE, TRUSTED_SHARE_OF_ONE_PAGE = 0.5, 0.8
 MAX_BROADCAST_HOSTS = 50_000
 MAX_BROADCAST_BRANCHES = 1_000_000
 SEEN = pa.schema([("site", pa.string()), ("branch", pa.int64()), ("text", pa.int64()), ("page", pa.int64()), ("n_chars", pa.int64())])
@@ -98,12 +100,15 @@ def judged_branches(trees: DataFrame) -> DataFrame:
     whole = hosts.where(F.col("branch") == ROOT).select("site", F.col("n_pages").alias("_pages"), F.col("n_chars").alias("_chars"))
     placed = hosts.join(broadcast_small(whole, MAX_BROADCAST_HOSTS), "site")
     repeated = F.coalesce(F.col("importance") < IMPORTANT, F.lit(False))
-    trusted = (F.col("branch") != ROOT) & (2 * F.col("n_chars") > F.col("_chars"))
+    # One page alone says less: a branch has to hold nearly all of it.
+    most = F.when(F.col("_pages") > 1, TRUSTED_SHARE).otherwise(TRUSTED_SHARE_OF_ONE_PAGE)
+    trusted = (F.col("branch") != ROOT) & (F.col("n_chars") > most * F.col("_chars"))
     own = placed.where("_pages > 1").select("site", "branch", repeated.alias("repeated"), trusted.alias("trusted"))
     general = trees.where((F.col("site") == ALL_HOSTS) & repeated).select("branch")
-    lone = (placed.where("_pages = 1").select("site", "branch").join(broadcast_small(general, MAX_BROADCAST_BRANCHES), "branch")
-            .select("site", "branch", F.lit(True).alias("repeated"), F.lit(False).alias("trusted")))
-    return own.where("repeated or trusted").union(lone).groupBy("site").agg(
+    lone = (placed.where("_pages = 1").select("site", "branch", trusted.alias("trusted"))
+            .join(broadcast_small(general.withColumn("_general", F.lit(True)), MAX_BROADCAST_BRANCHES), "branch", "left")
+            .select("site", "branch", F.col("_general").isNotNull().alias("repeated"), "trusted"))
+    return own.union(lone).where("repeated or trusted").groupBy("site").agg(
         *[F.collect_list(F.when(F.col(k), F.col("branch"))).alias(k) for k in ("repeated", "trusted")])
 
 
@@ -126,7 +131,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     a host without name. Equal pages of a host get equal texts. A column named
     text that ``pages`` already has is replaced.
     """
-    sites = stored(judged_branches(style_trees(pages)), "style-furniture").withColumnRenamed("site", "_site")
+    sites = stored(judged_branches(style_trees(pages)), "style-furniture").toDF("_site", "_repeated", "_trusted")
 
     @F.arrow_udf("string")
     def extract(html: pa.Array, repeated: pa.Array, trusted: pa.Array) -> pa.Array:
@@ -135,8 +140,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     placed = pages.withColumn("_host", host(F.col("url"))).join(
         broadcast_small(sites, MAX_BROADCAST_HOSTS), F.col("_host") == F.col("_site"), "left")
-    return (placed.withColumn("text", extract(F.col("html"), F.col("repeated"), F.col("trusted")))
-            .drop("_host", "_site", "repeated", "trusted"))
+    return (placed.withColumn("text", extract(F.col("html"), F.col("_repeated"), F.col("_trusted")))
+            .drop("_host", "_site", "_repeated", "_trusted"))
 
 
 def page_text(spark: SparkSession, root: str) -> DataFrame:

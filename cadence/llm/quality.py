@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from cadence.llm.tables import SPACE, WORD, let, read_documents
 
-SYMBOLS = "#*$%&|<>"
 #: What licence notices, legal footers and site furniture start with (lower case).
 BOILERPLATE = (r"^\W*(all rights reserved|licensed under|released under|this work is licensed|copyright|©|\(c\) \d"
                r"|terms of (use|service)|privacy policy|cookie (policy|settings)|we use cookies|this site uses cookies"
@@ -41,12 +40,15 @@ def line_fails(line: Column) -> Column:
     under 25 words that start like a notice. Punctuation: broken marks at every
     third word or more, no letter at all, or under four words without an end.
     """
-    words = F.regexp_count(line, F.lit(WORD))
-    navigation = (F.regexp_count(line, F.lit(SEPARATORS)) >= 2) & (F.regexp_count(line, F.lit(SEPARATORS)) * 4 >= words)
-    boilerplate = (words < 25) & F.lower(line).rlike(BOILERPLATE)
-    punctuation = ((F.regexp_count(line, F.lit(BROKEN_MARKS)) * 3 >= words) | ~line.rlike(r"\p{L}")
-                   | ((words < 4) & ~line.rlike(ENDING)))
-    return (words > 0) & (navigation | boilerplate | punctuation)
+    def judge(counts: Column) -> Column:
+        words, separators = counts["words"], counts["separators"]
+        navigation = (separators >= 2) & (separators * 4 >= words)
+        boilerplate = (words < 25) & F.lower(line).rlike(BOILERPLATE)
+        punctuation = ((F.regexp_count(line, F.lit(BROKEN_MARKS)) * 3 >= words) | ~line.rlike(r"\p{L}")
+                       | ((words < 4) & ~line.rlike(ENDING)))
+        return (words > 0) & (navigation | boilerplate | punctuation)
+
+    return let(F.struct(F.regexp_count(line, F.lit(WORD)).alias("words"), F.regexp_count(line, F.lit(SEPARATORS)).alias("separators")), judge)
 
 
 def repeated_words(words: Column) -> Column:
@@ -83,10 +85,9 @@ def clean_lines(docs: DataFrame, max_lost_share: float = MAX_LOST_SHARE) -> Data
     ``docs`` already has are replaced. No row moves between tasks.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    trimmed = F.regexp_replace(text, f"^{SPACE}|{SPACE}$", "")
     lines = F.filter(F.split(text, "\n"), lambda l: l.rlike(WORD))
     counted = (docs
-               .withColumn("_words", F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, SPACE)))
+               .withColumn("_words", F.filter(F.split(text, SPACE), lambda w: w != ""))
                .withColumn("_lines", lines)
                .withColumn("clean_text", F.array_join(F.filter(F.split(text, "\n"), lambda l: ~line_fails(l)), "\n"))
                .withColumn("n_words", F.size("_words").cast("long"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import duckdb
 import numpy as np
@@ -123,6 +124,29 @@ def test_deeply_nested_side_boxes_are_told_apart(spark):
     assert _texts(spark, pages) == [f"Story {i}" for i in range(60)]
 
 
+def test_a_single_page_keeps_an_article_in_a_misnamed_box(spark):
+    assert _texts(spark, ["<div class=widget><h1>Head</h1><p>" + "Story " * 30 + "</p></div><p>Buy</p>"])[0].startswith("Head\nStory Story")
+
+
+def test_quotes_inside_a_value_swallow_nothing():
+    page = "<article><p>One <a title=don't>two</a></p><p>It's <a href='x>y' title=\"a>b\">three</a></p></article>"
+    assert html_text.main_text(page) == "One two\nIt's three"
+
+
+def test_long_broken_pages_take_no_time():
+    for piece in ("<a ", "<!x", "<script ", "<a b='", "< ", "<p", " ", "</", "<div>"):
+        started = time.perf_counter()
+        html_text.main_text("<p>Story</p>" + piece * (1_000_000 // len(piece)))
+        assert time.perf_counter() - started < 5, piece
+
+
+def test_page_columns_may_have_any_name(spark):
+    pages = spark.createDataFrame([(1, "http://a/1", "<p>Story", 5, "x")], "page_id long, url string, html string, repeated int, trusted string")
+    found = html_text.extract_text(pages)
+    assert [(r.text, r.repeated, r.trusted) for r in found.collect()] == [("Story", 5, "x")]
+    assert html_text.extract_text(pages.limit(0)).count() == 0
+
+
 def test_archives_round_trip_in_chunks(spark):
     big = b"\r\n\r\nWARC/1.1\r\n" + bytes(range(256)) * 4000
     rows = [(5, "http://a/1", big), (3, None, b""), (9, "http://a/2", big), (4, "u\r\nX: y", b"z"), (7, "v", b"")]

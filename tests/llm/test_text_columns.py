@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from cadence.llm import bpe, language, mixing, quality, toxicity, url_filter
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, score string, _n int"
 PROSE = "The river ran past the old mill, and nobody had seen the miller since spring. "
 ODD = [None, "", " \t\n", "a", "Wort", "x\x0by z", "über die Brücke 🙂", "same line\nsame line\n", "a b c a b c a b c a b c",
-       "end<|endoftext|>of text", "don't   stop\n\n  now", "Home | News | About\n" + PROSE * 9, PROSE * 2000]
+       "end<|endoftext|>of text", "foo bar \u0085", "foo \u2028\n\u2029 ", " lead # | #\n\n# x\n# x", "don't   stop\n\n  now", "Home | News | About\n" + PROSE * 9, PROSE * 2000]
 
 
 @pytest.fixture(scope="module")
@@ -29,7 +30,18 @@ def test_quality_counts_match_plain_loops(docs):
         windows = [tuple(words[i:i + 3]) for i in range(len(words) - 2)]
         again = {w for w in windows if windows.count(w) > 1} if len(words) < 500 else set(windows)
         covered = {i + k for i, w in enumerate(windows) if w in again for k in range(3)}
+        lines = [l for l in (r.text or "").split("\n") if l.strip(" \t\x0b\x0c\r")]
         assert (r.n_words, r.word_chars, r.n_repeat_words) == (len(words), sum(map(len, words)), len(covered))
+        assert (r.n_symbols, r.n_dup_lines) == (sum(c in "#*$%&|<>" for c in r.text or ""), len(lines) - len(set(lines)))
+        assert r.base_failed == (len(words) < 50 or 100 * len(covered) > 50 * len(words))
+
+
+def test_quality_of_long_runs_of_spaces_takes_no_time(spark):
+    rows = spark.range(1).select(F.col("id").alias("doc_id"), F.concat(F.lit("a"), F.repeat(F.lit(" "), 1_000_000), F.lit("b .")).alias("text"))
+    quality.clean_lines(rows.where("doc_id < 0")).collect()
+    started = time.perf_counter()
+    assert quality.clean_lines(rows).first().n_words == 3
+    assert time.perf_counter() - started < 10
 
 
 def test_quality_drops_lines_then_documents(spark):
