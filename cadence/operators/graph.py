@@ -93,6 +93,8 @@ def pagerank(follows: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_i
                   .collect()[0][0])
         if change is None or change <= tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change after {max_iter} steps: allow more, or a greater change than {tol}")
     full = nodes.join(x, "id", "left").select("id", F.coalesce(F.col("x"), F.lit(base)).alias("x"))
     return full.select("id", (F.col("x") / full.select(F.sum("x")).scalar()).alias("rank"))
 
@@ -134,6 +136,14 @@ def scored_ids(scores: DataFrame, profiles: DataFrame) -> DataFrame:
     return ids.join(scores.select("account", "status", "score"), "account").select("id", "status", "score")
 
 
+def suspicious_reach(follows: DataFrame, profiles: DataFrame, scores: DataFrame) -> DataFrame:
+    """``(id, score, rank, reach)`` of every scored id: its automation score weighed by its rank in the follow graph."""
+    scored = scored_ids(scores, profiles).filter(F.col("status") == "scored").select("id", "score")
+    rank = F.coalesce("rank", F.lit(0.0))
+    return (scored.join(pagerank(follows), "id", "left")
+            .select("id", "score", rank.alias("rank"), (F.col("score") * rank).alias("reach")))
+
+
 def suspicious_follow_components(follows: DataFrame, profiles: DataFrame, scores: DataFrame,
                                  threshold: float = 0.5) -> DataFrame:
     """Clusters of high-scoring accounts linked by follows (either direction), two or more nodes."""

@@ -12,10 +12,12 @@ from __future__ import annotations
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.operators import timing
+from cadence.operators.profiles import LATEST_BY_ID_CTE
+from cadence.operators.timing import AUTOMATION_SCORE_CTES
 from cadence.operators.profiles import verified_gate
 
 # The classifier's inputs: the shares of posts in the busiest minutes and
@@ -121,6 +123,31 @@ def score_calibration(scores: DataFrame, profiles: DataFrame, reviews: DataFrame
     return model.transform(per_score).select("score", "p_bot", "n_accounts")
 
 
+def score_threshold_report(scores: DataFrame, profiles: DataFrame, reviews: DataFrame, ranges: int = 256) -> DataFrame:
+    """How many reviewed bots and humans each cut of the automation score would flag.
+
+    One row per distinct score of a reviewed account, as ``threshold``: the reviewed
+    accounts at or above it by label, its precision, and its recall of all reviewed bots.
+    The running totals are made within ``ranges`` equal ranges of the score; what lies in
+    higher ranges is added from their totals, so no task orders all scores.
+    """
+    labeled = (scores.where("score is not null").select("account", "score")
+               .join(account_ids(profiles), "account").join(latest_verdicts(reviews), "id"))
+    counts = (labeled.groupBy("score").agg(F.count_if(F.col("label") == 1).alias("bots"), F.count_if(F.col("label") == 0).alias("humans"))
+              .withColumn("range", F.least(F.floor(F.col("score") * ranges), F.lit(ranges - 1)).cast("int")))
+    totals = counts.groupBy("range").agg(F.sum("bots").alias("bots"), F.sum("humans").alias("humans"))
+    above = (totals.where("range > 0").select(F.explode(F.sequence(F.lit(0), F.col("range") - 1)).alias("range"), "bots", "humans")
+             .groupBy("range").agg(F.sum("bots").alias("_bots"), F.sum("humans").alias("_humans")))
+    down = Window.partitionBy("range").orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, 0)
+    flagged = (counts.join(above, "range", "left")
+               .select(F.col("score").alias("threshold"),
+                       (F.sum("bots").over(down) + F.coalesce("_bots", F.lit(0))).alias("n_bots"),
+                       (F.sum("humans").over(down) + F.coalesce("_humans", F.lit(0))).alias("n_humans")))
+    all_bots = totals.select(F.sum("bots")).scalar()
+    return flagged.select("*", (F.col("n_bots") / (F.col("n_bots") + F.col("n_humans"))).alias("precision"),
+                          F.try_divide(F.col("n_bots"), all_bots).alias("recall"))
+
+
 def timing_pattern_clusters(posts: DataFrame, seed: int = 7) -> DataFrame:
     """Cluster accounts by the shape of their minute, second and day-of-month histograms.
 
@@ -173,3 +200,18 @@ def timing_pattern_clusters(posts: DataFrame, seed: int = 7) -> DataFrame:
     sizes = out.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (out.join(F.broadcast(centers), "cluster").select("account", "cluster", "n_posts", dist.alias("distance"))
             .join(F.broadcast(sizes), "cluster").select("account", "cluster", "n_posts", "cluster_size", "distance"))
+
+
+# --- expected results in DuckDB SQL ---
+
+SCORE_THRESHOLD_REPORT_SQL = f"""
+WITH {AUTOMATION_SCORE_CTES}, {LATEST_BY_ID_CTE},
+v AS (SELECT account_id, verdict = 'bot' AS bot FROM bot_reviews WHERE verdict IN ('bot', 'human')
+      QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY reviewed_at DESC, review_id DESC) = 1),
+r AS (SELECT s.score, v.bot FROM latest_id i JOIN scores s ON s.account = i.acct JOIN v ON v.account_id = i.id
+      WHERE s.score IS NOT NULL)
+SELECT t.score AS threshold, count(*) FILTER (r.bot) AS n_bots, count(*) FILTER (NOT r.bot) AS n_humans,
+       count(*) FILTER (r.bot) / count(*) AS precision,
+       count(*) FILTER (r.bot) / nullif((SELECT count(*) FROM r WHERE bot), 0) AS recall
+FROM (SELECT DISTINCT score FROM r) t JOIN r ON r.score >= t.score GROUP BY t.score
+"""

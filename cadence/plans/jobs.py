@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.functions import timestamps
-from cadence.operators import activity, extract, graph, learning, reports, timing
+from cadence.operators import activity, extract, graph, learning, ranges, reports, synchrony, timing
 from cadence.operators import likes as lk
 from cadence.operators import profiles as prof
 from cadence.operators import watchlist as wl
@@ -114,6 +114,10 @@ def account_age_at_request(spark: SparkSession, root: str) -> DataFrame:
     return prof.account_age_at_request(_t(spark, root, "watchlist"), _t(spark, root, "profiles"))
 
 
+def profile_at_request(spark: SparkSession, root: str) -> DataFrame:
+    return ranges.profile_at_request(_t(spark, root, "watchlist"), _t(spark, root, "profiles"))
+
+
 # --- timing histograms and scores ------------------------------------------
 
 def _post_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -240,8 +244,20 @@ def approx_heavy_posters(spark: SparkSession, root: str) -> DataFrame:
     return activity.approx_heavy_posters(_t(spark, root, "posts"))
 
 
+def synchronized_posting(spark: SparkSession, root: str) -> DataFrame:
+    return synchrony.synchronized_posting(_t(spark, root, "posts"), _t(spark, root, "sweep_posts"))
+
+
+def posting_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return ranges.posting_sessions(_t(spark, root, "posts"))
+
+
 # --- likes ------------------------------------------------------------------
 
+def like_bursts(spark: SparkSession, root: str) -> DataFrame:
+    return ranges.like_bursts(_t(spark, root, "likes"), _t(spark, root, "sweep_likes"))
+
+
 def likes_per_day(spark: SparkSession, root: str) -> DataFrame:
     return lk.likes_per_day(_t(spark, root, "likes"))
 
@@ -302,6 +318,10 @@ def follow_graph_rank(spark: SparkSession, root: str) -> DataFrame:
     return graph.pagerank(_t(spark, root, "follows"))
 
 
+def suspicious_reach(spark: SparkSession, root: str) -> DataFrame:
+    return graph.suspicious_reach(_t(spark, root, "follows"), _t(spark, root, "profiles"), _scores(spark, root))
+
+
 def follower_mean_score(spark: SparkSession, root: str) -> DataFrame:
     return graph.follower_mean_score(_t(spark, root, "follows"), _t(spark, root, "profiles"), _scores(spark, root))
 
@@ -331,6 +351,10 @@ def score_calibration(spark: SparkSession, root: str) -> DataFrame:
                                       _t(spark, root, "bot_reviews"))
 
 
+def score_threshold_report(spark: SparkSession, root: str) -> DataFrame:
+    return learning.score_threshold_report(_scores(spark, root), _t(spark, root, "profiles"), _t(spark, root, "bot_reviews"))
+
+
 def timing_pattern_clusters(spark: SparkSession, root: str) -> DataFrame:
     return learning.timing_pattern_clusters(_t(spark, root, "posts"))
 

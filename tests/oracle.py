@@ -8,7 +8,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ("watchlist", "profiles", "posts", "likes", "follows", "dump_lines", "bot_reviews")
+TABLES = ("watchlist", "profiles", "posts", "likes", "follows", "dump_lines", "bot_reviews", "sweep_posts", "sweep_likes")
 
 
 def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:

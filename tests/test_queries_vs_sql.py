@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from cadence.functions import timestamps
-from cadence.operators import activity, extract, graph, likes, profiles, reports, timing, watchlist
+from cadence.operators import (activity, extract, graph, learning, likes, profiles, ranges, reports, synchrony, timing,
+                               watchlist)
 from cadence.plans import daily, jobs
 from cadence.sinks import records
 from cadence.sources import dumps
@@ -13,6 +14,11 @@ from cadence.streaming import jobs as streams
 from tests.oracle import assert_same_rows
 
 CASES = {
+    "synchronized_posting": (jobs.synchronized_posting, synchrony.SYNCHRONIZED_POSTING_SQL),
+    "posting_sessions": (jobs.posting_sessions, ranges.POSTING_SESSIONS_SQL),
+    "profile_at_request": (jobs.profile_at_request, ranges.PROFILE_AT_REQUEST_SQL),
+    "like_bursts": (jobs.like_bursts, ranges.LIKE_BURSTS_SQL),
+    "score_threshold_report": (jobs.score_threshold_report, learning.SCORE_THRESHOLD_REPORT_SQL),
     "normalize_timestamps": (jobs.normalize_timestamps, timestamps.NORMALIZE_TIMESTAMPS_SQL),
     "add_created": (jobs.add_created, timestamps.ADD_CREATED_SQL),
     "add_created_legacy": (jobs.add_created_legacy, timestamps.ADD_CREATED_LEGACY_SQL),
