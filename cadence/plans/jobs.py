@@ -202,6 +202,11 @@ def daily_account_analysis(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
                                         _t(spark, root, "posts"), _t(spark, root, "likes"), as_of, target)
 
 
+def daily_store_growth(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    return daily.daily_store_growth(spark, _t(spark, root, "watchlist"), _t(spark, root, "profiles"), _t(spark, root, "posts"),
+                                    _t(spark, root, "likes"), target or fresh_folder(spark, "growth"))
+
+
 def analysis_backfill(spark: SparkSession, root: str) -> DataFrame:
     return daily.analysis_backfill(_t(spark, root, "watchlist"), _t(spark, root, "profiles"),
                                    _t(spark, root, "posts"))

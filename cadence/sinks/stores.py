@@ -1,27 +1,35 @@
 """Keyed stores, the score report and per-account exports.
 
-Plain Parquet has no ``MERGE``, so an upsert is a DataFrame merge written as a
-new snapshot version of the store (``<root>/v=<n>``). A version is never
-rewritten while it is read: merging version ``n`` with new rows writes
-``n + 1``. Writes go through Spark's commit protocol, so a version folder holds
-data only once its job committed; a retried write replaces it whole.
-
-The merge rule is "newest wins" on an ordering column (``fetched_at`` for
-downloads), which is commutative and idempotent: applying the same rows again,
-or in another order, gives the same store.
+Plain Parquet has no ``MERGE``. A store is therefore split into buckets by a hash, and an
+upsert rewrites only the buckets that its rows fall into::
+
+    <root>/data/<commit>/_bucket=<b>/part-*.parquet     rows, never changed once written
+    <root>/manifest/v=<n>/part-*.json                   which folder holds each bucket
+
+The manifest is written last, by one Spark job whose marker file makes it count. Until
+then readers see the version before, so a run that breaks off loses nothing, and what it
+left behind is never read. Replaced folders stay until their owner clears them.
+
+The merge rule is "newest wins" on an ordering column (``fetched_at`` for downloads):
+applying the same rows again, or in another order, gives the same store.
 """
 
 from __future__ import annotations
 
+import json
 import re
+import uuid
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-VERSION = re.compile(r"/v=(\d+)/")
-REPORT_SCHEMA = ("account string, n_posts long, p_minute double, p_second double, p_day double, score double, "
-                 "status string, as_of string, run_date date")
-
+VERSION = re.compile(r"/v=(\d+)(?:/|$)")
+#: Buckets of a new store. Choose them so that a bucket is worth some hundred MB.
+BUCKETS = 16
+MANIFEST_SCHEMA = "buckets int, schema string, folders array<struct<bucket: int, folder: string, n_rows: bigint>>"
 
 def upsert_by_key(existing: DataFrame | None, incoming: DataFrame, keys: list[str],
                   order_by: list[str]) -> DataFrame:
@@ -45,51 +53,112 @@ def upsert_by_key(existing: DataFrame | None, incoming: DataFrame, keys: list[st
     return merged.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in values]).select(*cols)
 
 
-def versions(spark: SparkSession, root: str) -> list[int]:
-    """Committed versions of a store, oldest first (empty if the store does not exist).
+@dataclass(frozen=True)
+class Manifest:
+    """One committed version of a store: the folder and row count of every bucket that has rows."""
 
-    A version counts once its job has written the marker ``_SUCCESS``, so what a
-    crash leaves half-written is never read or built upon.
-    """
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/v=*/_SUCCESS")
+    version: int
+    buckets: int
+    schema: T.StructType
+    folders: dict[int, tuple[str, int]] = field(default_factory=dict)
+
+    @property
+    def n_rows(self) -> int:
+        return sum(n for _, n in self.folders.values())
+
+
+@dataclass(frozen=True)
+class Upsert:
+    """What an upsert did: the store's version, distinct keys written, those new to it, and all it holds."""
+
+    version: int
+    written: int
+    added: int
+    total: int
+
+
+def _found(spark: SparkSession, pattern: str) -> list[int]:
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
     found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
     return sorted(int(VERSION.search(f.getPath().toString()).group(1)) for f in found)
 
 
-def read_version(spark: SparkSession, root: str, version: int) -> DataFrame:
-    return spark.read.parquet(f"{root.rstrip('/')}/v={version}")
+def versions(spark: SparkSession, root: str) -> list[int]:
+    """Committed versions of a store, oldest first (empty if the store does not exist)."""
+    return _found(spark, f"{root.rstrip('/')}/manifest/v=*/_SUCCESS")
 
 
-def read_store(spark: SparkSession, root: str) -> DataFrame | None:
-    """The latest committed snapshot of a store, or None if it has none."""
-    vs = versions(spark, root)
-    return read_version(spark, root, vs[-1]) if vs else None
+def read_manifest(spark: SparkSession, root: str) -> Manifest | None:
+    """The latest committed version, or None if there is none."""
+    committed = versions(spark, root)
+    if not committed:
+        return None
+    row = spark.read.schema(MANIFEST_SCHEMA).json(f"{root.rstrip('/')}/manifest/v={committed[-1]}").first()
+    return Manifest(committed[-1], row["buckets"], T.StructType.fromJson(json.loads(row["schema"])),
+                    {f["bucket"]: (f["folder"], f["n_rows"]) for f in row["folders"]})
+
 
+def _commit(spark: SparkSession, root: str, manifest: Manifest) -> None:
+    rows = [(manifest.buckets, manifest.schema.json(), [(b, *f) for b, f in sorted(manifest.folders.items())])]
+    (spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("error")
+     .json(f"{root.rstrip('/')}/manifest/v={manifest.version}"))
 
-def write_version(df: DataFrame, root: str, version: int) -> None:
-    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/v={version}")
+
+def _read_buckets(spark: SparkSession, root: str, manifest: Manifest, wanted: set[int] | None = None) -> DataFrame:
+    paths = [f"{root.rstrip('/')}/{folder}/_bucket={b}" for b, (folder, _) in sorted(manifest.folders.items())
+             if wanted is None or b in wanted]
+    return spark.read.schema(manifest.schema).parquet(*paths) if paths else spark.createDataFrame([], manifest.schema)
+
+
+def read_store(spark: SparkSession, root: str) -> DataFrame | None:
+    """The latest committed version of a store, or None if it has none."""
+    manifest = read_manifest(spark, root)
+    return _read_buckets(spark, root, manifest) if manifest else None
 
 
 def upsert_store(spark: SparkSession, root: str, incoming: DataFrame, keys: list[str], order_by: list[str],
-                 new_version: int | None = None) -> int:
-    """Merge ``incoming`` into the store's snapshot and commit it as a new version.
+                 spread_by: list[str] | None = None, replaces: Column | None = None, buckets: int = BUCKETS) -> Upsert:
+    """Merge ``incoming`` into a store by ``keys`` and commit the result as its next version.
 
-    By default the latest version is the base and the next number the new
-    version. A stream passes ``new_version`` derived from its batch id; the base
-    is then the newest version below it, so a replayed batch rebuilds exactly
-    the version it wrote before.
+    Rows are spread over the buckets by ``spread_by`` (some of the keys; the first by
+    default), so that records which come together share few buckets. Stored rows that
+    fulfil ``replaces`` are dropped first. A store keeps the number of buckets it began
+    with. Without rows to write or drop it stays as it is.
     """
-    vs = versions(spark, root)
-    if new_version is None:
-        base = vs[-1] if vs else None
-        new_version = (base or 0) + 1
-    else:
-        below = [v for v in vs if v < new_version]
-        base = below[-1] if below else None
-    existing = read_version(spark, root, base) if base is not None else None
-    merged = upsert_by_key(existing, incoming, keys, order_by)
-    write_version(merged, root, new_version)
-    return new_version
+    before = read_manifest(spark, root)
+    n_buckets = before.buckets if before else buckets
+    # The type of a number changes its hash, so numbers are hashed as text.
+    bucket = F.pmod(F.xxhash64(*[F.col(c).cast("string") for c in spread_by or keys[:1]]), F.lit(n_buckets)).cast("int")
+    fresh = upsert_by_key(None, incoming, keys, order_by).withColumn("_bucket", bucket).persist(StorageLevel.MEMORY_AND_DISK)
+    sizes = {r["_bucket"]: r["count"] for r in fresh.groupBy("_bucket").count().collect()}
+    touched = set(sizes)
+    if before and replaces is not None:
+        gone = _read_buckets(spark, root, before).filter(replaces).select(bucket.alias("_bucket")).distinct()
+        touched |= {r["_bucket"] for r in gone.collect()}
+    if before and not touched:
+        fresh.unpersist()
+        return Upsert(before.version, 0, 0, before.n_rows)
+    merged = fresh
+    if before and touched & set(before.folders):
+        stored = _read_buckets(spark, root, before, touched)
+        stored = stored.filter(~F.coalesce(replaces, F.lit(False))) if replaces is not None else stored
+        merged = upsert_by_key(stored, fresh.drop("_bucket"), keys, order_by).withColumn("_bucket", bucket)
+    folder = f"data/{uuid.uuid4().hex}"
+    path = f"{root.rstrip('/')}/{folder}"
+    # Adaptive execution gives small buckets one file and spreads a very large one over several tasks.
+    merged.hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(path)
+    rows = spark.read.schema("_bucket int").parquet(path).groupBy("_bucket").count().collect()
+    folders = {b: f for b, f in (before.folders if before else {}).items() if b not in touched}
+    folders |= {r["_bucket"]: (folder, r["count"]) for r in rows}
+    schema = merged.drop("_bucket").schema
+    if before:
+        schema = T.StructType(schema.fields + [f for f in before.schema.fields if f.name not in schema.names])
+    # Numbers of broken-off commits are passed over.
+    taken = _found(spark, f"{root.rstrip('/')}/manifest/v=*")
+    after = Manifest(taken[-1] + 1 if taken else 1, n_buckets, schema, folders)
+    _commit(spark, root, after)
+    fresh.unpersist()
+    return Upsert(after.version, sum(sizes.values()), after.n_rows - (before.n_rows if before else 0), after.n_rows)
 
 
 # Destination of each kind of record, as the search index names it.
@@ -109,20 +178,18 @@ def publish_score_report(rows: DataFrame, target: str, as_ofs: list[str]) -> Non
 
     ``as_ofs`` names the runs that ``rows`` hold in full (their column ``as_of``):
     whatever those runs wrote before is replaced, also if they now give no rows.
-    Rows of other runs stay, even those of another time on the same date. The
-    version is partitioned by ``run_date``.
+    Rows of other runs stay, even those of another time on the same date. A date
+    lies in one bucket, so a run rewrites its own dates and few others.
     """
-    spark = rows.sparkSession
-    vs = versions(spark, target)
-    existing = read_score_report(spark, target).filter(~F.col("as_of").isin(as_ofs)) if vs else None
-    merged = upsert_by_key(existing, rows, ["account", "run_date"], [])
-    new = f"{target.rstrip('/')}/v={vs[-1] + 1 if vs else 1}"
-    merged.write.mode("overwrite").partitionBy("run_date").parquet(new)
+    upsert_store(rows.sparkSession, target, rows, ["account", "run_date"], [], ["run_date"], F.col("as_of").isin(as_ofs), buckets=64)
 
 
 def read_score_report(spark: SparkSession, target: str) -> DataFrame:
     """The latest committed report; without one it is an error."""
-    return spark.read.schema(REPORT_SCHEMA).parquet(f"{target.rstrip('/')}/v={versions(spark, target)[-1]}")
+    report = read_store(spark, target)
+    if report is None:
+        raise FileNotFoundError(f"no score report under {target}")
+    return report
 
 
 def write_account_dumps(df: DataFrame, root: str) -> None:

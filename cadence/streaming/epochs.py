@@ -1,43 +1,21 @@
-"""Exactly-once results from micro-batches.
-
-Each micro-batch writes the rows it changed to its own folder
-``<root>/epoch=<batch id>``, replacing that folder whole. Spark replays a
-batch with the same id and the same input after a failure, so a replay
-rewrites the same folder and nothing is counted twice; the checkpoint tells a
-restarted query where to resume, so nothing is lost. Readers take, per key,
-the row of the newest epoch that wrote it.
+"""Exactly-once results from micro-batches, kept in a keyed store.
+
+Each micro-batch is upserted into a bucketed store, which holds one row per key. Spark
+replays a batch with the same rows after a failure, and a row written again replaces
+itself, so nothing is counted twice; the checkpoint tells a restarted query where to
+resume, so nothing is lost. A query that begins anew on an existing store, with another
+checkpoint, replaces the keys that it meets and leaves all others. Readers take the store as it
+is, so reading costs the same however many batches have come.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-
-def write_epoch(df: DataFrame, root: str, epoch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/epoch={epoch_id}")
-
-
-def read_epochs(spark: SparkSession, root: str) -> DataFrame | None:
-    try:
-        return spark.read.option("basePath", root).parquet(root)
-    except AnalysisException:
-        return None
-
-
-def latest_per_key(spark: SparkSession, root: str, keys: list[str], order_by: list[str] | None = None) -> DataFrame | None:
-    """Per key, the row of the newest epoch (or the greatest ``order_by``, then epoch)."""
-    df = read_epochs(spark, root)
-    if df is None:
-        return None
-    values = [c for c in df.columns if c not in keys and c != "epoch"]
-    rank = F.struct(*[F.col(c) for c in (order_by or [])], F.col("epoch"))
-    best = df.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in values]), rank).alias("_b"))
-    return best.select(*keys, *[F.col(f"_b.{c}").alias(c) for c in values])
+from cadence.sinks.stores import upsert_store
 
 
 def run_to_end(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
@@ -47,3 +25,11 @@ def run_to_end(stream: DataFrame, handle: Callable[[DataFrame, int], None], chec
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
     return q
+
+
+def upsert_to_end(stream: DataFrame, target: str, checkpoint: str, keys: list[str], order_by: list[str] | None = None) -> StreamingQuery:
+    """Upsert everything available now into the store ``target``; the later batch wins unless ``order_by`` decides."""
+    def upsert(batch: DataFrame, _: int) -> None:
+        upsert_store(batch.sparkSession, target, batch, keys, order_by or [])
+
+    return run_to_end(stream, upsert, checkpoint)

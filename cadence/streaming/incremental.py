@@ -3,9 +3,9 @@
 The request stream is reduced to ``(account, run_date)`` pairs; each
 micro-batch analyzes its pairs against the profile and post tables (taken
 whole, as the daily job takes them), upserts the stores the daily job keeps
-and writes its report rows to its epoch folder. The report is read as the
-newest row per ``(account, run_date)``, so a pair seen again (a late copy, or a
-batch replayed after a restart) replaces its row instead of adding one.
+and its report rows on ``(account, run_date)``. A pair seen again (a late copy, a
+batch replayed after a restart, or a new checkpoint on the same target) replaces its
+row instead of adding one.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from cadence.functions.names import account_key
 from cadence.functions.timestamps import utc_date
 from cadence.operators import timing
 from cadence.plans import daily
+from cadence.sinks.stores import read_store, upsert_store
 from cadence.streaming import epochs
 
 REPORT = "report"
@@ -35,16 +36,16 @@ def incremental_analysis(watchlist: DataFrame, profiles: DataFrame, posts: DataF
                          target: str, checkpoint: str, store: bool = True) -> None:
     """Run the stream to the end of the available requests (restartable from ``checkpoint``)."""
 
-    def handle(batch: DataFrame, epoch_id: int) -> None:
+    def handle(batch: DataFrame, _: int) -> None:
         pairs = batch.select("account", "run_date").distinct().cache()
         accounts = pairs.select("account").distinct()
         if store:
             scores, release = daily.analyze_and_store(batch.sparkSession, f"{target}/{STORES}", accounts, profiles,
-                                                      posts, likes, new_version=epoch_id + 1)
+                                                      posts, likes)
         else:
             scores, release = daily.analyze(accounts, profiles, posts), (lambda: None)
         rows = pairs.join(scores, "account").select("run_date", *timing.SCORE_COLUMNS)
-        epochs.write_epoch(rows, f"{target}/{REPORT}", epoch_id)
+        upsert_store(batch.sparkSession, f"{target}/{REPORT}", rows, ["account", "run_date"], [], ["run_date"])
         release()
         pairs.unpersist()
 
@@ -52,5 +53,4 @@ def incremental_analysis(watchlist: DataFrame, profiles: DataFrame, posts: DataF
 
 
 def read_incremental_report(spark: SparkSession, target: str) -> DataFrame:
-    rows = epochs.latest_per_key(spark, f"{target}/{REPORT}", ["account", "run_date"])
-    return rows.select("run_date", *timing.SCORE_COLUMNS)
+    return read_store(spark, f"{target}/{REPORT}").select("run_date", *timing.SCORE_COLUMNS)

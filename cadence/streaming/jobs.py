@@ -1,8 +1,8 @@
 """Structured Streaming jobs over arriving requests, posts, likes and profiles.
 
 Every job reads a streaming DataFrame, keeps its aggregation state in the
-query's checkpoint and writes each micro-batch's changed rows through
-``epochs.write_epoch``, so stopping and restarting from the same checkpoint
+query's checkpoint and upserts each micro-batch's changed rows into the store at
+``target`` (see ``epochs``), so stopping and restarting from the same checkpoint
 neither loses nor repeats rows. Files may arrive in any order and any number of
 days late, so there is no watermark: the state holds every request or like id
 seen, next to the result keys themselves.
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cadence.functions.names import account_key
 from cadence.functions.timestamps import add_created, parse_post_time, utc_date
+from cadence.sinks.stores import read_store
 from cadence.streaming import epochs
 from cadence.functions.timestamps import duckdb_post_time
 from cadence.sinks.records import STORE_PROFILES_SQL
@@ -29,11 +30,11 @@ def request_days_stream(watchlist: DataFrame) -> DataFrame:
 
 
 def stream_request_days(watchlist: DataFrame, target: str, checkpoint: str) -> None:
-    epochs.run_to_end(request_days_stream(watchlist), lambda df, e: epochs.write_epoch(df, target, e), checkpoint)
+    epochs.upsert_to_end(request_days_stream(watchlist), target, checkpoint, ["account", "day"])
 
 
 def read_request_days(spark: SparkSession, target: str) -> DataFrame:
-    return epochs.latest_per_key(spark, target, ["account", "day"]).select(
+    return read_store(spark, target).select(
         "account", "day", "n_requests", "first_created")
 
 
@@ -47,11 +48,11 @@ def bucket_histograms_stream(posts: DataFrame) -> DataFrame:
 
 
 def stream_bucket_histograms(posts: DataFrame, target: str, checkpoint: str) -> None:
-    epochs.run_to_end(bucket_histograms_stream(posts), lambda df, e: epochs.write_epoch(df, target, e), checkpoint)
+    epochs.upsert_to_end(bucket_histograms_stream(posts), target, checkpoint, ["account", "unit", "bucket"])
 
 
 def read_bucket_histograms(spark: SparkSession, target: str) -> DataFrame:
-    return epochs.latest_per_key(spark, target, ["account", "unit", "bucket"]).select("account", "unit", "bucket", "n")
+    return read_store(spark, target).select("account", "unit", "bucket", "n")
 
 
 def like_counts_stream(likes: DataFrame) -> DataFrame:
@@ -62,11 +63,11 @@ def like_counts_stream(likes: DataFrame) -> DataFrame:
 
 
 def stream_like_counts(likes: DataFrame, target: str, checkpoint: str) -> None:
-    epochs.run_to_end(like_counts_stream(likes), lambda df, e: epochs.write_epoch(df, target, e), checkpoint)
+    epochs.upsert_to_end(like_counts_stream(likes), target, checkpoint, ["account", "day"])
 
 
 def read_like_counts(spark: SparkSession, target: str) -> DataFrame:
-    return epochs.latest_per_key(spark, target, ["account", "day"]).select("account", "day", "n_likes")
+    return read_store(spark, target).select("account", "day", "n_likes")
 
 
 def profile_store_stream(profiles: DataFrame) -> DataFrame:
@@ -78,12 +79,12 @@ def profile_store_stream(profiles: DataFrame) -> DataFrame:
 
 
 def stream_profile_store(profiles: DataFrame, target: str, checkpoint: str) -> None:
-    epochs.run_to_end(profile_store_stream(profiles), lambda df, e: epochs.write_epoch(df, target, e), checkpoint)
+    epochs.upsert_to_end(profile_store_stream(profiles), target, checkpoint, ["id"], ["fetched_at"])
 
 
 def read_profile_store(spark: SparkSession, target: str) -> DataFrame:
-    """The store: per id the snapshot with the greatest ``fetched_at`` over all epochs."""
-    return epochs.latest_per_key(spark, target, ["id"], ["fetched_at"])
+    """The store: per id the snapshot with the greatest ``fetched_at``."""
+    return read_store(spark, target)
 
 
 # --- expected results in DuckDB SQL (final state after the whole table is read) ---

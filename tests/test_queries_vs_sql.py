@@ -14,6 +14,7 @@ from cadence.streaming import jobs as streams
 from tests.oracle import assert_same_rows
 
 CASES = {
+    "daily_store_growth": (jobs.daily_store_growth, daily.DAILY_STORE_GROWTH_SQL),
     "synchronized_posting": (jobs.synchronized_posting, synchrony.SYNCHRONIZED_POSTING_SQL),
     "posting_sessions": (jobs.posting_sessions, ranges.POSTING_SESSIONS_SQL),
     "profile_at_request": (jobs.profile_at_request, ranges.PROFILE_AT_REQUEST_SQL),

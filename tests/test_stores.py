@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,22 +28,53 @@ def test_upsert_cases(spark):
 def test_store_rerun_adds_nothing(spark, tmp_path):
     root = str(tmp_path / "store")
     rows = _text_rows(spark, [("ann", 1, "x", 0), ("ann", 1, "y", 1), ("bo", 2, "z", 0)])
-    v1 = stores.upsert_store(spark, root, rows, ["account", "id"], ["o"])
+    assert stores.upsert_store(spark, root, rows, ["account", "id"], ["o"]) == stores.Upsert(1, 2, 2, 2)
     first = sorted(stores.read_store(spark, root).collect())
-    v2 = stores.upsert_store(spark, root, rows, ["account", "id"], ["o"])
-    assert v2 == v1 + 1
+    assert stores.upsert_store(spark, root, rows, ["account", "id"], ["o"]) == stores.Upsert(2, 2, 0, 2)
     assert sorted(stores.read_store(spark, root).collect()) == first
-    assert len(first) == 2
+    assert stores.upsert_store(spark, root, rows.limit(0), ["account", "id"], ["o"]) == stores.Upsert(2, 0, 0, 2)
 
 
-def test_half_written_version_is_ignored(spark, tmp_path):
+def _files(root: str) -> dict[str, int]:
+    return {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns for d, _, files in os.walk(root) for f in files}
+
+
+def test_upsert_rewrites_only_touched_buckets(spark, tmp_path):
+    root = str(tmp_path / "store")
+    stores.upsert_store(spark, root, _text_rows(spark, [(f"a{i}", i, "x", 0) for i in range(300)]), ["account", "id"], ["o"])
+    before, files = stores.read_manifest(spark, root), _files(root)
+    done = stores.upsert_store(spark, root, _text_rows(spark, [("a7", 7, "new", 1), ("a7", 8, "more", 0)]), ["account", "id"], ["o"])
+    after = stores.read_manifest(spark, root)
+    assert done == stores.Upsert(2, 2, 1, 301)
+    assert len(before.folders) > 10 and sum(after.folders[b] != f for b, f in before.folders.items()) == 1
+    assert {path: _files(root)[path] for path in files} == files
+    got = {(r.account, r.id): r.text for r in stores.read_store(spark, root).collect()}
+    assert len(got) == 301 and got[("a7", 7)] == "new" and got[("a8", 8)] == "x"
+
+
+def test_broken_off_upsert_loses_nothing(spark, tmp_path, monkeypatch):
     root = str(tmp_path / "store")
     stores.upsert_store(spark, root, _text_rows(spark, [("ann", i, "x", 0) for i in range(100)]), ["account", "id"], ["o"])
-    _text_rows(spark, [("ann", 1, "x", 0)]).write.parquet(f"{root}/v=2")
-    os.remove(f"{root}/v=2/_SUCCESS")  # as a crash before the commit leaves it
-    assert stores.read_store(spark, root).count() == 100
-    assert stores.upsert_store(spark, root, _text_rows(spark, [("bo", 1, "y", 0)]), ["account", "id"], ["o"]) == 2
-    assert stores.read_store(spark, root).count() == 101
+
+    def broken(*_):
+        raise OSError("the run ends here")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(stores, "_commit", broken)  # rows are written, the manifest is not
+        with pytest.raises(OSError):
+            stores.upsert_store(spark, root, _text_rows(spark, [("ann", 1, "new", 1)]), ["account", "id"], ["o"])
+    os.makedirs(f"{root}/manifest/v=2")  # as a crash before the marker file leaves it
+    assert [r.text for r in stores.read_store(spark, root).collect()] == ["x"] * 100
+    assert stores.upsert_store(spark, root, _text_rows(spark, [("bo", 1, "y", 0)]), ["account", "id"], ["o"]) == stores.Upsert(3, 1, 1, 101)
+
+
+def test_new_columns_are_null_in_older_buckets(spark, tmp_path):
+    root = str(tmp_path / "store")
+    stores.upsert_store(spark, root, _text_rows(spark, [(f"a{i}", i, "x", 0) for i in range(50)]), ["account", "id"], ["o"])
+    stores.upsert_store(spark, root, _text_rows(spark, [("a1", 1, "y", 1)]).withColumn("lang", F.lit("en")), ["account", "id"], ["o"])
+    stores.upsert_store(spark, root, _text_rows(spark, [("a2", 2, "z", 1)]), ["account", "id"], ["o"])
+    got = {r.id: (r.text, r.lang) for r in stores.read_store(spark, root).collect()}
+    assert len(got) == 50 and (got[1], got[2], got[3]) == (("y", "en"), ("z", None), ("x", None))
 
 
 def test_score_report_keeps_other_runs_of_the_date(spark, tmp_path):

@@ -63,3 +63,13 @@ def test_requests_that_arrive_in_reverse_order_all_count(spark, tmp_path):
         streams.stream_request_days(spark.readStream.schema(data.schema).parquet(str(src / "*")), out, ckpt)
     got = {(r.account, r.day.day): r.n_requests for r in streams.read_request_days(spark, out).collect()}
     assert got == {("ann", 1): 2, ("ann", 2): 1, ("bo", 1): 1}
+
+
+def test_new_checkpoint_on_an_old_target_keeps_its_rows(spark, tmp_path):
+    out, data = str(tmp_path / "out"), _requests(spark)
+    for part, ids in enumerate([[1, 2, 3], [4, 5]]):
+        src = str(tmp_path / f"in{part}")
+        data.filter(F.col("request_id").isin(ids)).write.parquet(src)
+        streams.stream_request_days(spark.readStream.schema(data.schema).parquet(src), out, str(tmp_path / f"ckpt{part}"))
+    got = {(r.account, r.day.day): r.n_requests for r in streams.read_request_days(spark, out).collect()}
+    assert got == {("ann", 1): 2, ("ann", 2): 1, ("bo", 1): 1}
