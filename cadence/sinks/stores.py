@@ -4,11 +4,11 @@ Plain Parquet has no ``MERGE``. A store is therefore split into buckets by a has
 upsert rewrites only the buckets that its rows fall into::
 
     <root>/data/<commit>/_bucket=<b>/part-*.parquet     rows, never changed once written
-    <root>/manifest/v=<n>/part-*.json                   which folder holds each bucket
+    <root>/manifest/v=<n>.json                          which folder holds each bucket
 
-The manifest is written last, by one Spark job whose marker file makes it count. Until
-then readers see the version before, so a run that breaks off loses nothing, and what it
-left behind is never read. Replaced folders stay until their owner clears them.
+The manifest comes last and gets its name only when it is complete. Until then readers
+see the version before, so a run that breaks off loses nothing, and what it left behind
+is never read. Replaced folders stay until their owner clears them.
 
 The merge rule is "newest wins" on an ordering column (``fetched_at`` for downloads):
 applying the same rows again, or in another order, gives the same store.
@@ -26,10 +26,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-VERSION = re.compile(r"/v=(\d+)(?:/|$)")
+VERSION = re.compile(r"/v=(\d+)\.json$")
 #: Buckets of a new store. Choose them so that a bucket is worth some hundred MB.
 BUCKETS = 16
-MANIFEST_SCHEMA = "buckets int, schema string, folders array<struct<bucket: int, folder: string, n_rows: bigint>>"
 
 def upsert_by_key(existing: DataFrame | None, incoming: DataFrame, keys: list[str],
                   order_by: list[str]) -> DataFrame:
@@ -77,15 +76,16 @@ class Upsert:
     total: int
 
 
-def _found(spark: SparkSession, pattern: str) -> list[int]:
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
-    return sorted(int(VERSION.search(f.getPath().toString()).group(1)) for f in found)
+def _file(spark: SparkSession, path: str):
+    """The Hadoop path and its file system, which may be any that Spark reads."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return path, path.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
 def versions(spark: SparkSession, root: str) -> list[int]:
     """Committed versions of a store, oldest first (empty if the store does not exist)."""
-    return _found(spark, f"{root.rstrip('/')}/manifest/v=*/_SUCCESS")
+    pattern, files = _file(spark, f"{root.rstrip('/')}/manifest/v=*.json")
+    return sorted(int(VERSION.search(f.getPath().toString()).group(1)) for f in files.globStatus(pattern) or [])
 
 
 def read_manifest(spark: SparkSession, root: str) -> Manifest | None:
@@ -93,15 +93,23 @@ def read_manifest(spark: SparkSession, root: str) -> Manifest | None:
     committed = versions(spark, root)
     if not committed:
         return None
-    row = spark.read.schema(MANIFEST_SCHEMA).json(f"{root.rstrip('/')}/manifest/v={committed[-1]}").first()
-    return Manifest(committed[-1], row["buckets"], T.StructType.fromJson(json.loads(row["schema"])),
-                    {f["bucket"]: (f["folder"], f["n_rows"]) for f in row["folders"]})
+    path, files = _file(spark, f"{root.rstrip('/')}/manifest/v={committed[-1]}.json")
+    source = files.open(path)
+    content = json.loads(spark._jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8"))
+    source.close()
+    return Manifest(committed[-1], content["buckets"], T.StructType.fromJson(content["schema"]),
+                    {int(b): tuple(f) for b, f in content["folders"].items()})
 
 
 def _commit(spark: SparkSession, root: str, manifest: Manifest) -> None:
-    rows = [(manifest.buckets, manifest.schema.json(), [(b, *f) for b, f in sorted(manifest.folders.items())])]
-    (spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("error")
-     .json(f"{root.rstrip('/')}/manifest/v={manifest.version}"))
+    content = json.dumps({"buckets": manifest.buckets, "schema": manifest.schema.jsonValue(), "folders": manifest.folders})
+    draft, files = _file(spark, f"{root.rstrip('/')}/manifest/draft-{uuid.uuid4().hex}")
+    out = files.create(draft)
+    out.write(bytearray(content.encode()))
+    out.close()
+    final, _ = _file(spark, f"{root.rstrip('/')}/manifest/v={manifest.version}.json")
+    if files.exists(final) or not files.rename(draft, final):
+        raise FileExistsError(f"another run has committed version {manifest.version} of {root} meanwhile: run again")
 
 
 def _read_buckets(spark: SparkSession, root: str, manifest: Manifest, wanted: set[int] | None = None) -> DataFrame:
@@ -153,9 +161,7 @@ def upsert_store(spark: SparkSession, root: str, incoming: DataFrame, keys: list
     schema = merged.drop("_bucket").schema
     if before:
         schema = T.StructType(schema.fields + [f for f in before.schema.fields if f.name not in schema.names])
-    # Numbers of broken-off commits are passed over.
-    taken = _found(spark, f"{root.rstrip('/')}/manifest/v=*")
-    after = Manifest(taken[-1] + 1 if taken else 1, n_buckets, schema, folders)
+    after = Manifest(before.version + 1 if before else 1, n_buckets, schema, folders)
     _commit(spark, root, after)
     fresh.unpersist()
     return Upsert(after.version, sum(sizes.values()), after.n_rows - (before.n_rows if before else 0), after.n_rows)

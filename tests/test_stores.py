@@ -63,9 +63,10 @@ def test_broken_off_upsert_loses_nothing(spark, tmp_path, monkeypatch):
         patched.setattr(stores, "_commit", broken)  # rows are written, the manifest is not
         with pytest.raises(OSError):
             stores.upsert_store(spark, root, _text_rows(spark, [("ann", 1, "new", 1)]), ["account", "id"], ["o"])
-    os.makedirs(f"{root}/manifest/v=2")  # as a crash before the marker file leaves it
+    with open(f"{root}/manifest/draft-x", "w") as f:  # as a crash while the manifest is written leaves it
+        f.write("{")
     assert [r.text for r in stores.read_store(spark, root).collect()] == ["x"] * 100
-    assert stores.upsert_store(spark, root, _text_rows(spark, [("bo", 1, "y", 0)]), ["account", "id"], ["o"]) == stores.Upsert(3, 1, 1, 101)
+    assert stores.upsert_store(spark, root, _text_rows(spark, [("bo", 1, "y", 0)]), ["account", "id"], ["o"]) == stores.Upsert(2, 1, 1, 101)
 
 
 def test_new_columns_are_null_in_older_buckets(spark, tmp_path):
