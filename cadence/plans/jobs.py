@@ -4,7 +4,8 @@ Every function here takes ``(spark, root)``, where ``root`` is the folder
 holding one Parquet dataset per table, and returns a DataFrame. Jobs that
 store data write under a fresh folder in the session's checkpoint root (the
 shared folder named by ``spark.checkpoint.dir``) and return what they read
-back from the store.
+back from the store. Jobs that take analysis requests accept them as ``requests``
+too, from any source that ``cadence.sources.tables.scan_watchlist`` reads.
 """
 
 from __future__ import annotations
@@ -19,11 +20,11 @@ from cadence.operators import activity, extract, graph, learning, ranges, report
 from cadence.operators import likes as lk
 from cadence.operators import profiles as prof
 from cadence.operators import watchlist as wl
-from cadence.plans import daily
+from cadence.plans import daily, dump_analysis
 from cadence.session import fresh_folder, use_utc
 from cadence.sinks import records
 from cadence.sources import dumps
-from cadence.sources.tables import read_table, stream_table
+from cadence.sources.tables import read_table, scan_watchlist, stream_table, table_path
 from cadence.streaming import incremental
 from cadence.streaming import jobs as streams
 
@@ -35,6 +36,12 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
+def _requests(spark: SparkSession, root: str, requests: DataFrame | None) -> DataFrame:
+    """The given requests (from ``scan_watchlist``, say), or else those of the tables under ``root``."""
+    use_utc(spark)
+    return scan_watchlist(spark, table_path(root, "watchlist")) if requests is None else requests
+
+
 # --- timestamps -------------------------------------------------------------
 
 def normalize_timestamps(spark: SparkSession, root: str) -> DataFrame:
@@ -54,41 +61,41 @@ def add_created_legacy(spark: SparkSession, root: str) -> DataFrame:
 
 # --- watchlist --------------------------------------------------------------
 
-def recent_watchlist(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, hours: int = 24) -> DataFrame:
-    return wl.recent_watchlist(_t(spark, root, "watchlist"), as_of, hours)
+def recent_watchlist(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, hours: int = 24, requests: DataFrame | None = None) -> DataFrame:
+    return wl.recent_watchlist(_requests(spark, root, requests), as_of, hours)
 
 
-def distinct_accounts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return wl.requested_accounts(_t(spark, root, "watchlist"), as_of)
+def distinct_accounts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, requests: DataFrame | None = None) -> DataFrame:
+    return wl.requested_accounts(_requests(spark, root, requests), as_of)
 
 
-def watchlist_by_recency(spark: SparkSession, root: str) -> DataFrame:
-    return wl.watchlist_by_recency(_t(spark, root, "watchlist"))
+def watchlist_by_recency(spark: SparkSession, root: str, requests: DataFrame | None = None) -> DataFrame:
+    return wl.watchlist_by_recency(_requests(spark, root, requests))
 
 
-def validate_watchlist(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+def validate_watchlist(spark: SparkSession, root: str, target: str | None = None, requests: DataFrame | None = None) -> DataFrame:
     """Write valid requests and quarantined ones to folders of their own under ``target`` and return both."""
     target = target or fresh_folder(spark, "requests")
-    checked = wl.validate_watchlist(_t(spark, root, "watchlist"))
+    checked = wl.validate_watchlist(_requests(spark, root, requests))
     state = F.when(F.col("reason").isNull(), "valid").otherwise("quarantined")
     checked.withColumn("state", state).write.partitionBy("state").parquet(target)
     return spark.read.schema(checked.schema).parquet(target).select(*checked.columns)
 
 
-def requests_per_day(spark: SparkSession, root: str) -> DataFrame:
-    return wl.requests_per_day(_t(spark, root, "watchlist"))
+def requests_per_day(spark: SparkSession, root: str, requests: DataFrame | None = None) -> DataFrame:
+    return wl.requests_per_day(_requests(spark, root, requests))
 
 
-def repeat_requests(spark: SparkSession, root: str) -> DataFrame:
-    return wl.repeat_requests(_t(spark, root, "watchlist"))
+def repeat_requests(spark: SparkSession, root: str, requests: DataFrame | None = None) -> DataFrame:
+    return wl.repeat_requests(_requests(spark, root, requests))
 
 
-def request_latency(spark: SparkSession, root: str) -> DataFrame:
-    return wl.request_latency(_t(spark, root, "watchlist"))
+def request_latency(spark: SparkSession, root: str, requests: DataFrame | None = None) -> DataFrame:
+    return wl.request_latency(_requests(spark, root, requests))
 
 
-def approx_distinct_accounts_per_day(spark: SparkSession, root: str) -> DataFrame:
-    return wl.approx_distinct_accounts_per_day(_t(spark, root, "watchlist"))
+def approx_distinct_accounts_per_day(spark: SparkSession, root: str, requests: DataFrame | None = None) -> DataFrame:
+    return wl.approx_distinct_accounts_per_day(_requests(spark, root, requests))
 
 
 # --- profiles ---------------------------------------------------------------
@@ -97,8 +104,8 @@ def verified_gate(spark: SparkSession, root: str) -> DataFrame:
     return prof.verified_gate(_t(spark, root, "profiles"))
 
 
-def lookup_profiles(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    accounts = wl.requested_accounts(_t(spark, root, "watchlist"), as_of)
+def lookup_profiles(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, requests: DataFrame | None = None) -> DataFrame:
+    accounts = wl.requested_accounts(_requests(spark, root, requests), as_of)
     return prof.lookup_profiles(accounts, _t(spark, root, "profiles"))
 
 
@@ -106,16 +113,16 @@ def profile_change_history(spark: SparkSession, root: str) -> DataFrame:
     return prof.profile_change_history(_t(spark, root, "profiles"))
 
 
-def unresolved_requests(spark: SparkSession, root: str) -> DataFrame:
-    return prof.unresolved_requests(_t(spark, root, "watchlist"), _t(spark, root, "profiles"))
+def unresolved_requests(spark: SparkSession, root: str, requests: DataFrame | None = None) -> DataFrame:
+    return prof.unresolved_requests(_requests(spark, root, requests), _t(spark, root, "profiles"))
 
 
-def account_age_at_request(spark: SparkSession, root: str) -> DataFrame:
-    return prof.account_age_at_request(_t(spark, root, "watchlist"), _t(spark, root, "profiles"))
+def account_age_at_request(spark: SparkSession, root: str, requests: DataFrame | None = None) -> DataFrame:
+    return prof.account_age_at_request(_requests(spark, root, requests), _t(spark, root, "profiles"))
 
 
-def profile_at_request(spark: SparkSession, root: str) -> DataFrame:
-    return ranges.profile_at_request(_t(spark, root, "watchlist"), _t(spark, root, "profiles"))
+def profile_at_request(spark: SparkSession, root: str, requests: DataFrame | None = None) -> DataFrame:
+    return ranges.profile_at_request(_requests(spark, root, requests), _t(spark, root, "profiles"))
 
 
 # --- timing histograms and scores ------------------------------------------
@@ -167,26 +174,26 @@ def automation_score(spark: SparkSession, root: str) -> DataFrame:
 
 # --- extraction -------------------------------------------------------------
 
-def _accounts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return wl.requested_accounts(_t(spark, root, "watchlist"), as_of)
+def _accounts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, requests: DataFrame | None = None) -> DataFrame:
+    return wl.requested_accounts(_requests(spark, root, requests), as_of)
 
 
-def extract_timelines(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return extract.extract_timelines(_accounts(spark, root, as_of), _t(spark, root, "posts"))
+def extract_timelines(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, requests: DataFrame | None = None) -> DataFrame:
+    return extract.extract_timelines(_accounts(spark, root, as_of, requests), _t(spark, root, "posts"))
 
 
-def extract_favorites(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return extract.extract_favorites(_accounts(spark, root, as_of), _t(spark, root, "profiles"),
+def extract_favorites(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, requests: DataFrame | None = None) -> DataFrame:
+    return extract.extract_favorites(_accounts(spark, root, as_of, requests), _t(spark, root, "profiles"),
                                      _t(spark, root, "likes"))
 
 
-def extract_followers(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, limit: int | None = None) -> DataFrame:
-    return extract.extract_followers(_accounts(spark, root, as_of), _t(spark, root, "profiles"),
+def extract_followers(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, limit: int | None = None, requests: DataFrame | None = None) -> DataFrame:
+    return extract.extract_followers(_accounts(spark, root, as_of, requests), _t(spark, root, "profiles"),
                                      _t(spark, root, "follows"), limit)
 
 
-def extract_friends(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, limit: int | None = None) -> DataFrame:
-    return extract.extract_friends(_accounts(spark, root, as_of), _t(spark, root, "profiles"),
+def extract_friends(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, limit: int | None = None, requests: DataFrame | None = None) -> DataFrame:
+    return extract.extract_friends(_accounts(spark, root, as_of, requests), _t(spark, root, "profiles"),
                                    _t(spark, root, "follows"), limit)
 
 
@@ -196,32 +203,32 @@ def capped_accounts(spark: SparkSession, root: str) -> DataFrame:
 
 # --- daily analysis ----------------------------------------------------------
 
-def daily_account_analysis(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, target: str | None = None) -> DataFrame:
+def daily_account_analysis(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, target: str | None = None, requests: DataFrame | None = None) -> DataFrame:
     target = target or fresh_folder(spark, "daily")
-    return daily.daily_account_analysis(_t(spark, root, "watchlist"), _t(spark, root, "profiles"),
+    return daily.daily_account_analysis(_requests(spark, root, requests), _t(spark, root, "profiles"),
                                         _t(spark, root, "posts"), _t(spark, root, "likes"), as_of, target)
 
 
-def daily_store_growth(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    return daily.daily_store_growth(spark, _t(spark, root, "watchlist"), _t(spark, root, "profiles"), _t(spark, root, "posts"),
+def daily_store_growth(spark: SparkSession, root: str, target: str | None = None, requests: DataFrame | None = None) -> DataFrame:
+    return daily.daily_store_growth(spark, _requests(spark, root, requests), _t(spark, root, "profiles"), _t(spark, root, "posts"),
                                     _t(spark, root, "likes"), target or fresh_folder(spark, "growth"))
 
 
-def analysis_backfill(spark: SparkSession, root: str) -> DataFrame:
-    return daily.analysis_backfill(_t(spark, root, "watchlist"), _t(spark, root, "profiles"),
+def analysis_backfill(spark: SparkSession, root: str, requests: DataFrame | None = None) -> DataFrame:
+    return daily.analysis_backfill(_requests(spark, root, requests), _t(spark, root, "profiles"),
                                    _t(spark, root, "posts"))
 
 
-def daily_status_counts(spark: SparkSession, root: str) -> DataFrame:
-    return daily.daily_status_counts(analysis_backfill(spark, root))
+def daily_status_counts(spark: SparkSession, root: str, requests: DataFrame | None = None) -> DataFrame:
+    return daily.daily_status_counts(analysis_backfill(spark, root, requests))
 
 
-def score_report(spark: SparkSession, root: str, first: str = "2024-06-02", last: str = "2024-07-01") -> DataFrame:
+def score_report(spark: SparkSession, root: str, first: str = "2024-06-02", last: str = "2024-07-01", requests: DataFrame | None = None) -> DataFrame:
     start, end = dt.date.fromisoformat(first), dt.date.fromisoformat(last)
     as_ofs = [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
     run_dates = [d - dt.timedelta(days=1) for d in as_ofs]
     target = fresh_folder(spark, "score-report")
-    return daily.score_report(spark, _t(spark, root, "watchlist"), _t(spark, root, "profiles"),
+    return daily.score_report(spark, _requests(spark, root, requests), _t(spark, root, "profiles"),
                               _t(spark, root, "posts"), run_dates, target)
 
 
@@ -390,6 +397,11 @@ def ingest_account_dumps(spark: SparkSession, root: str) -> DataFrame:
     return dumps.ingested_records(spark, target)
 
 
+def analyze_account_dumps(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    return dump_analysis.analyze_account_dumps(spark, _t(spark, root, "dump_lines"), fresh_folder(spark, "ingest"),
+                                               target or fresh_folder(spark, "dump-stores"))
+
+
 # --- stores -----------------------------------------------------------------
 
 def store_profiles(spark: SparkSession, root: str) -> DataFrame:

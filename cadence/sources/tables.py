@@ -9,8 +9,19 @@ the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-TABLES = ("watchlist", "profiles", "posts", "likes", "follows", "dump_lines", "bot_reviews")
+WATCHLIST = T.StructType([
+    T.StructField("request_id", T.LongType()), T.StructField("screen_name", T.StringType()), T.StructField("created", T.TimestampType()),
+    T.StructField("ingested_at", T.TimestampType()), T.StructField("channel", T.StringType())])
+#: Formats without types, and the options that read them without loss. In CSV an unquoted
+#: empty value is read as ``nullValue``, which must differ from every text, the empty one too.
+TEXT_FORMATS = {"csv": {"header": "true", "enforceSchema": "false", "multiLine": "true", "escape": '"', "nullValue": "\0", "emptyValue": "",
+                        "mode": "FAILFAST"},
+                "json": {"mode": "FAILFAST"}}
+
+TABLES = ("watchlist", "profiles", "posts", "likes", "follows", "dump_lines", "bot_reviews", "sweep_posts", "sweep_likes")
 
 
 def table_path(root: str, name: str) -> str:
@@ -22,17 +33,21 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def scan_watchlist(spark: SparkSession, source: str, format: str = "parquet",
+def scan_watchlist(spark: SparkSession, source: str | None = None, format: str = "parquet",
                    options: dict[str, str] | None = None) -> DataFrame:
-    """Analysis requests from any connector Spark can load.
+    """Analysis requests from any source Spark can load, always with the columns of ``WATCHLIST``.
 
     Parquet by default; a search-index or JDBC source works by its format name
-    and options when its connector is on the classpath.
+    and options when its connector is on the classpath, without a ``source`` if
+    the options name it. Text formats are read as text and converted here, so ids stay exact
+    and times keep their microseconds. CSV has a header line; quoted values may hold line
+    breaks and quotes (doubled), and an unquoted empty value is NULL. ``options`` override that.
     """
     reader = spark.read.format(format)
-    if options:
-        reader = reader.options(**options)
-    return reader.load(source)
+    if format in TEXT_FORMATS:
+        reader = reader.schema(T.StructType([T.StructField(f.name, T.StringType()) for f in WATCHLIST.fields])).options(**TEXT_FORMATS[format])
+    rows = reader.options(**(options or {})).load(source)
+    return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in WATCHLIST.fields])
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:

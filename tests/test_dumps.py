@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import json
 from pathlib import Path
 
+from cadence.plans.dump_analysis import analyze_account_dumps
+from cadence.sinks import stores
 from cadence.sources import dumps
 
 BIG = 2 ** 53 + 1
@@ -65,3 +68,49 @@ def test_only_json_syntax_makes_a_line_corrupt(spark):
     bad = (None, True)
     assert got == {0: (5, False), 1: (6, False), 2: bad, 3: bad, 4: bad, 5: bad, 6: bad, 7: (13, False)}
     assert {r.line_no for r in dumps.quarantine_bad_dump_lines(df).collect()} == {2, 3, 4, 5, 6}
+
+
+def test_folder_names_and_field_types_are_read_as_the_line_parser_does(spark, tmp_path):
+    # Made-up files: a folder name with a space, an accent and a percent sign, and a field of the wrong type.
+    _write(tmp_path, "José B%41", "timeline.txt", ['{"id": 5, "retweetCount": "many", "text": "x"}', ""])
+    _write(tmp_path, "a+b", "timeline.txt", ['{"id": 6}'])
+    got = sorted((r.account, r.id, r.retweetCount, r._corrupt_record) for r in dumps.read_timelines(spark, str(tmp_path)).collect())
+    assert got == [("José B%41", 5, None, None), ("a+b", 6, None, None)]
+    assert dumps.read_favorites(spark, str(tmp_path)).count() == 0
+    lines = dumps.split_path(dumps.read_dump_lines(spark, str(tmp_path)))
+    assert sorted((r.account, r.kind, r.line_no) for r in lines.collect()) == [("José B%41", "timeline", 1), ("José B%41", "timeline", 2), ("a+b", "timeline", 1)]
+
+
+def test_analysis_of_folders_and_of_their_export_agree(spark, tmp_path):
+    # Made-up accounts: one posts by schedule, one is verified, one has a broken profile.
+    root, target = tmp_path / "dumps", str(tmp_path / "stores")
+    posts = [json.dumps({"id": i % 150, "createdAt": f"Jan {1 + i % 28}, 2024 3:04:05 PM", "text": f"t{i}"}) for i in range(200)]
+    for name, info in (("Ann", '{"id": 1, "isVerified": false}'), ("_Vi", '{"id": 2, "isVerified": true}'), ("007", '{"id": 3')):
+        _write(root, name, "info.txt", ["", info])
+        _write(root, name, "timeline.txt", posts)
+
+    def run(source: Path, name: str):
+        found = analyze_account_dumps(spark, dumps.read_dump_lines(spark, str(source)), str(tmp_path / name), target)
+        return {r.account: (r.id, r.status, r.n_posts, r.n_posts_stored, r.n_malformed) for r in found.collect()}
+
+    first = run(root, "one")
+    assert first == {"ann": (1, "scored", 200, 150, 0), "_vi": (2, "verified", None, 0, 0), "007": (None, "no_profile", None, 0, 1)}
+    stored = {name: sorted(stores.read_store(spark, f"{target}/{name}").collect(), key=str) for name in ("profiles", "timelines", "favorites")}
+    assert [len(rows) for rows in stored.values()] == [2, 150, 0] and all(r.created.endswith("T15:04:05+0000") for r in stored["timelines"])
+    assert run(root, "two") == first
+    exported = tmp_path / "exported"
+    stores.write_account_dumps(stores.read_store(spark, f"{target}/timelines"), str(exported / "timeline"))
+    _write(exported, "Ann", "info.txt", ['{"id": 1, "isVerified": false}'])
+    assert run(exported, "three") == {"ann": (1, "scored", 150, 150, 0)}
+    for name, rows in stored.items():
+        assert sorted(stores.read_store(spark, f"{target}/{name}").collect(), key=str) == rows
+
+
+def test_ingest_scans_the_lines_once(spark, tmp_path, monkeypatch):
+    plans = []
+    lines = spark.createDataFrame([("users/a/info.txt", 1, '{"id": 1}')], "path string, line_no int, line string")
+    lines.write.parquet(str(tmp_path / "lines"))
+    written = type(lines.write)
+    monkeypatch.setattr(written, "parquet", lambda self, path: plans.append(str(self._df._jdf.queryExecution().executedPlan())))
+    dumps.ingest_account_dumps(spark.read.parquet(str(tmp_path / "lines")), str(tmp_path / "out"))
+    assert len(plans) == 1 and plans[0].count("FileScan parquet") == 1
