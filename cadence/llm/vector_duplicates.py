@@ -28,7 +28,7 @@ SIMILARITY = 0.9
 #: Vectors that a leaf may hold, and that each side of a block comparison may.
 LEAF_VECTORS = 1000
 #: Cuts made in one pass over the data; each pass turns a node into up to 2^CUTS nodes.
-CUTS = 5
+CUTS = 6
 #: Share of the vectors on each side of a cut that goes to the other side too.
 SPILL = 0.05
 #: Vectors per node that its cuts are placed by.
