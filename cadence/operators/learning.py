@@ -4,26 +4,29 @@ Features come from each account's timing histograms (the same single-scan
 aggregation as the automation score), so a model sees a fixed-width vector per
 account however many posts it has. Models are fitted from statistics Spark
 aggregates over the labeled accounts (the classifier), or with Spark ML
-(isotonic regression, k-means).
+(isotonic regression). Schedules are compared by their busiest buckets.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.operators import timing
+from cadence.operators.graph import connected_components
 from cadence.operators.profiles import LATEST_BY_ID_CTE
 from cadence.operators.timing import AUTOMATION_SCORE_CTES
+from cadence.session import checkpoint_root
 from cadence.operators.profiles import verified_gate
 
 # The classifier's inputs: the shares of posts in the busiest minutes and
 # seconds. With a few dozen noisy reviews, wider feature sets overfit.
 CLASSIFIER_FEATURES = ["p_minute", "p_second"]
 
+#: The least share of an account's posts, and number of them, that makes a bucket part of its schedule.
+PEAK_SHARE, PEAK_POSTS = 0.2, 5
+
 
 def latest_verdicts(reviews: DataFrame) -> DataFrame:
     """``(id, label)``: the latest non-NULL verdict of each reviewed id, bot = 1, human = 0."""
@@ -148,58 +151,52 @@ def score_threshold_report(scores: DataFrame, profiles: DataFrame, reviews: Data
                           F.try_divide(F.col("n_bots"), all_bots).alias("recall"))
 
 
-def timing_pattern_clusters(posts: DataFrame, seed: int = 7) -> DataFrame:
-    """Cluster accounts by the shape of their minute, second and day-of-month histograms.
+def busy_buckets(posts: DataFrame) -> DataFrame:
+    """``(account, n_posts, peaks)``: the minutes, seconds and days of the month that an account keeps to.
 
-    Each account becomes a 151-wide vector of bucket shares (60 minutes, 60
-    seconds, 31 days; unreadable times left out), weighted by how little chance
-    alone would scatter its shares, so few posts count for little. K-means gets
-    the least number of clusters found that leaves no more scatter than chance
-    explains. Columns: ``account``, ``cluster``, ``n_posts``, ``cluster_size``,
-    ``distance`` (to its centre).
+    A peak holds at least ``PEAK_SHARE`` of the account's posts, and at least ``PEAK_POSTS``.
+    An account has few peaks, however much it posts.
     """
-    hist = timing.bucket_histograms(timing.timed_rows(posts))
-    offset = F.when(F.col("unit") == "minute", 0).when(F.col("unit") == "second", 60).otherwise(119)
-    read = F.col("bucket").isNotNull()
-    per_account = hist.groupBy("account").agg(
+    hist = timing.bucket_histograms(timing.timed_rows(posts)).where("bucket is not null or unit = 'minute'")
+    of_account = hist.groupBy("account").agg(
         F.sum(F.when(F.col("unit") == "minute", F.col("n"))).alias("n_posts"),
-        F.sum(F.when(read, F.col("n") * (F.col("n") - 1)).otherwise(0)).alias("_pairs"),
-        F.map_from_entries(F.collect_list(F.when(read, F.struct(offset + F.col("bucket"), F.col("n"))))).alias("_m"))
-    shares = F.transform(F.sequence(F.lit(0), F.lit(150)),
-                         lambda i: F.coalesce(F.col("_m")[i], F.lit(0)) / F.col("n_posts"))
-    # Expected squared distance of the shares of n posts from their schedule: (1 - sum of p^2) / n for each unit.
-    n = F.col("n_posts")
-    same = F.when(n > 1, F.col("_pairs") / (n * (n - 1))).otherwise(0.0)
-    chance = (F.greatest(3 - same, F.lit(0.0)) + 1 / n) / n
-    vectors = per_account.select("account", "n_posts", (1 / chance).alias("weight"), array_to_vector(shares).alias("features")).cache()
-    n_acc = vectors.count()
-    if n_acc == 0:
-        return vectors.select("account", F.lit(0).alias("cluster"), "n_posts",
-                              F.lit(0).cast("bigint").alias("cluster_size"), F.lit(0.0).alias("distance"))
-
-    def fit(k: int):
-        return KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", weightCol="weight").fit(vectors)
-
-    low, high = 1, 2  # k-means takes no fewer than two clusters
-    model = fit(high)
-    while model.summary.trainingCost > n_acc and high < n_acc:
-        low, high = high, min(2 * high, n_acc)
-        model = fit(high)
-    while high - low > 1:
-        middle = (low + high) // 2
-        smaller = fit(middle)
-        if smaller.summary.trainingCost > n_acc:
-            low = middle
-        else:
-            high, model = middle, smaller
-    centers = posts.sparkSession.createDataFrame(
-        [(i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())], "cluster int, _center array<double>")
-    out = model.transform(vectors)
-    dist = F.sqrt(F.aggregate(F.zip_with(vector_to_array("features"), "_center", lambda a, b: (a - b) * (a - b)),
-                              F.lit(0.0), lambda acc, x: acc + x))
-    sizes = out.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return (out.join(F.broadcast(centers), "cluster").select("account", "cluster", "n_posts", dist.alias("distance"))
-            .join(F.broadcast(sizes), "cluster").select("account", "cluster", "n_posts", "cluster_size", "distance"))
+        F.array_sort(F.collect_list(F.struct("unit", "bucket", "n"))).alias("_all"))  # at most 152 entries
+    kept = F.filter("_all", lambda e: e["bucket"].isNotNull() & (e["n"] >= PEAK_POSTS) & (e["n"] >= PEAK_SHARE * F.col("n_posts")))
+    return of_account.select("account", "n_posts", F.transform(kept, lambda e: F.struct(
+        e["unit"].alias("unit"), e["bucket"].alias("bucket"), (e["n"] / F.col("n_posts")).alias("share"))).alias("peaks"))
+
+
+def _likeness(a: Column, b: Column) -> Column:
+    """Cosine of two arrays of peaks."""
+    def product(one: Column, other: Column) -> Column:
+        shared = F.transform(one, lambda p: p["share"] * F.aggregate(
+            F.filter(other, lambda q: (q["unit"] == p["unit"]) & (q["bucket"] == p["bucket"])), F.lit(0.0), lambda t, q: t + q["share"]))
+        return F.aggregate(shared, F.lit(0.0), lambda t, x: t + x)
+
+    return product(a, b) / F.sqrt(product(a, a) * product(b, b))
+
+
+def timing_pattern_clusters(posts: DataFrame, alike: float = 0.8) -> DataFrame:
+    """Group accounts that keep to the same minutes, seconds and days of the month.
+
+    Accounts that share a peak, or two, meet under that key. Under each key all are
+    compared with the one that posts most, so the cost grows with the number of accounts, and
+    those whose peaks are at least ``alike`` (as a cosine) are joined into groups.
+    Columns: ``account``, ``cluster`` (the first account of its group by name), ``n_posts``,
+    ``cluster_size`` and ``peaks`` with their shares. Accounts without a peak follow no
+    schedule and stay alone.
+    """
+    checkpoint_root(posts.sparkSession)
+    accounts = busy_buckets(posts).checkpoint()
+    names = F.transform("peaks", lambda p: F.concat(p["unit"], p["bucket"].cast("string")))
+    pairs = F.flatten(F.transform("_names", lambda p: F.transform(F.filter("_names", lambda q: q > p), lambda q: F.concat(p, F.lit(" "), q))))
+    keyed = accounts.where(F.size("peaks") > 0).withColumn("_names", names).withColumn("key", F.explode(F.concat("_names", pairs)))
+    leaders = keyed.groupBy("key").agg(F.max(F.struct("n_posts", "account", "peaks")).alias("_leader"))
+    links = (keyed.join(leaders, "key").where((F.col("account") != F.col("_leader.account")) & (_likeness(F.col("peaks"), F.col("_leader.peaks")) >= alike))
+             .select(F.col("account").alias("src"), F.col("_leader.account").alias("dst")).distinct())
+    groups = connected_components(accounts.select(F.col("account").alias("id")), links).toDF("account", "cluster")
+    sizes = groups.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return accounts.join(groups.join(sizes, "cluster"), "account").select("account", "cluster", "n_posts", "cluster_size", "peaks")
 
 
 # --- expected results in DuckDB SQL ---

@@ -77,7 +77,18 @@ def test_shared_schedules_are_found_whatever_their_number(spark):
     for r in learning.timing_pattern_clusters(posts).collect():
         clusters.setdefault(r.cluster, set()).add(r.account)
     assert sum(map(len, clusters.values())) == 60
-    assert all(len({a.split("_")[0] for a in c}) == 1 for c in clusters.values())
+    assert len(clusters) == 12 and all(len({a.split("_")[0] for a in c}) == 1 for c in clusters.values())
+
+
+def test_accounts_without_a_schedule_stay_alone(spark):
+    # Made-up accounts: two post at any time, two on the first of the month, one only once.
+    rng = random.Random(6)
+    times = {a: [ts(2023, 1 + rng.randrange(12), 1 if a[0] == "m" else 1 + rng.randrange(28), rng.randrange(24), rng.randrange(60), rng.randrange(60))
+                 for _ in range(1 if a == "once" else 200)] for a in ("any1", "any2", "m1", "m2", "once")}
+    posts = spark.createDataFrame([(1, a, dump_text(t), ts(2024, 1, 1)) for a, own in times.items() for t in own] + [(1, "bad", "junk", ts(2024, 1, 1))], POSTS)
+    got = {r.account: (r.cluster, r.cluster_size, [(p.unit, p.bucket, p.share) for p in r.peaks]) for r in learning.timing_pattern_clusters(posts).collect()}
+    assert got == {"any1": ("any1", 1, []), "any2": ("any2", 1, []), "once": ("once", 1, []), "bad": ("bad", 1, []),
+                   "m1": ("m1", 2, [("day", 1, 1.0)]), "m2": ("m1", 2, [("day", 1, 1.0)])}
 
 
 def test_approximations_within_bounds(spark, odd):
