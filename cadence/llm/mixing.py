@@ -2,7 +2,9 @@
 
 Each source gets a share of a word budget by its weight, at most ``max_repeats``
 times what it holds. A document is then taken floor(rate) times, plus once more
-with a probability equal to the rate's fraction, drawn from a hash of its id.
+with a probability equal to the rate's fraction, drawn from a hash of its id. A few
+seeds of that hash are tried per source, and the one that comes nearest to its target is
+taken, so that sources of few or very unequal documents are not left to chance.
 """
 
 from __future__ import annotations
@@ -16,6 +18,8 @@ from cadence.llm.tables import WORD, broadcast_small, read_documents, stored
 
 #: Sources beyond this number are joined by a shuffle instead of a broadcast.
 MAX_BROADCAST_SOURCES = 200_000
+#: Seeds tried per source.
+SEEDS = 32
 
 
 def n_words(text: Column) -> Column:
@@ -66,12 +70,21 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), budget: floa
     docs = docs.drop(*added).withColumn("size", n_words(F.col("text")))
     sizes = docs.groupBy("source").agg(F.sum("size").alias("source_size"))
     rates = stored(source_targets(sizes, weights, budget, max_repeats), "mix-rates")
-    rates = broadcast_small(rates.withColumnRenamed("source", "_source"), MAX_BROADCAST_SOURCES)
-    draw = F.pmod(F.xxhash64(F.lit(seed), F.coalesce(F.col("doc_id").cast("string"), F.col("text"))),
-                  F.lit(1 << 40)) / float(1 << 40)
-    whole = F.floor("rate")
-    return (docs.join(rates, docs["source"].eqNullSafe(rates["_source"]), "left").drop("_source")
-            .withColumn("copies", (whole + (draw < F.col("rate") - whole).cast("int")).cast("int")))
+    rates = rates.withColumnRenamed("source", "_source")
+
+    def copies(tried: Column | int) -> Column:
+        draw = F.pmod(F.xxhash64(F.lit(seed) + tried, F.coalesce(F.col("doc_id").cast("string"), F.col("text"))), F.lit(1 << 40)) / float(1 << 40)
+        whole = F.floor("rate")
+        return (whole + (draw < F.col("rate") - whole).cast("int")).cast("int")
+
+    def placed(rates: DataFrame) -> DataFrame:
+        return docs.join(broadcast_small(rates, MAX_BROADCAST_SOURCES), docs["source"].eqNullSafe(F.col("_source")), "left")
+
+    taken = placed(rates).groupBy("_source").agg(*[F.sum(F.col("size") * copies(k)).alias(f"_{k}") for k in range(SEEDS)])
+    rates = rates.join(taken.withColumnRenamed("_source", "_own"), F.col("_source").eqNullSafe(F.col("_own"))).drop("_own")
+    off = F.array_min(F.array(*[F.struct(F.abs(F.col(f"_{k}") - F.col("target")).alias("by"), F.lit(k).alias("tried")) for k in range(SEEDS)]))
+    rates = stored(rates.select("_source", "source_size", "target", "rate", off["tried"].alias("_tried")), "mix-seeds")
+    return placed(rates).withColumn("copies", copies(F.col("_tried"))).drop("_source", "_tried")
 
 
 def mix(docs: DataFrame, **options) -> DataFrame:

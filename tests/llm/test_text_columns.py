@@ -67,6 +67,13 @@ def test_mix_shares_words_by_weight(spark):
         assert r.target <= 2 * r["size"] + 1e-6 and abs(r.taken - r.target) < 0.05 * r.target
 
 
+def test_small_sources_come_near_their_target(spark):
+    rows = [(i, "w " * (1 + (i * 37) % 400), f"s{i % 5}") for i in range(150)]
+    planned = mixing.plan_mix(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    for r in planned.groupBy("source").agg(F.first("target").alias("target"), F.sum(F.col("size") * F.col("copies")).alias("taken")).collect():
+        assert abs(r.taken - r.target) < 0.03 * r.target
+
+
 def test_mix_of_odd_rows_repeats_and_stays_equal(docs):
     first, second = (sorted(mixing.mix(docs).collect(), key=str) for _ in range(2))
     assert first == second and mixing.mix(docs).columns == docs.columns
