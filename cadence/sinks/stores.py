@@ -31,11 +31,11 @@ VERSION = re.compile(r"/v=(\d+)\.json$")
 BUCKETS = 16
 
 def upsert_by_key(existing: DataFrame | None, incoming: DataFrame, keys: list[str],
-                  order_by: list[str]) -> DataFrame:
+                  order_by: list[str], nullable: tuple[str, ...] = ()) -> DataFrame:
     """One row per key: the row with the greatest ``order_by``; incoming rows win ties.
 
     A written record wholly replaces the stored one (NULL fields included).
-    Rows with a NULL key are not stored. The pick is a ``max_by`` aggregation,
+    Rows with a NULL key are not stored, unless the key is ``nullable``. The pick is a ``max_by`` aggregation,
     which Spark pre-aggregates map-side. Rows tied on keys and ``order_by``
     are expected to be equal (exact copies), so which one is kept is moot.
     """
@@ -43,7 +43,7 @@ def upsert_by_key(existing: DataFrame | None, incoming: DataFrame, keys: list[st
     both = inc if existing is None else existing.withColumn("_src", F.lit(0)).unionByName(inc, allowMissingColumns=True)
     cols = [c for c in both.columns if c != "_src"]
     not_null = F.lit(True)
-    for k in keys:
+    for k in set(keys) - set(nullable):
         not_null = not_null & F.col(k).isNotNull()
     values = [c for c in cols if c not in keys]
     rank = F.struct(*[F.col(c) for c in order_by], F.col("_src"))
@@ -125,7 +125,8 @@ def read_store(spark: SparkSession, root: str) -> DataFrame | None:
 
 
 def upsert_store(spark: SparkSession, root: str, incoming: DataFrame, keys: list[str], order_by: list[str],
-                 spread_by: list[str] | None = None, replaces: Column | None = None, buckets: int = BUCKETS) -> Upsert:
+                 spread_by: list[str] | None = None, replaces: Column | None = None, buckets: int = BUCKETS,
+                 nullable: tuple[str, ...] = ()) -> Upsert:
     """Merge ``incoming`` into a store by ``keys`` and commit the result as its next version.
 
     Rows are spread over the buckets by ``spread_by`` (some of the keys; the first by
@@ -137,7 +138,7 @@ def upsert_store(spark: SparkSession, root: str, incoming: DataFrame, keys: list
     n_buckets = before.buckets if before else buckets
     # The type of a number changes its hash, so numbers are hashed as text.
     bucket = F.pmod(F.xxhash64(*[F.col(c).cast("string") for c in spread_by or keys[:1]]), F.lit(n_buckets)).cast("int")
-    fresh = upsert_by_key(None, incoming, keys, order_by).withColumn("_bucket", bucket).persist(StorageLevel.MEMORY_AND_DISK)
+    fresh = upsert_by_key(None, incoming, keys, order_by, nullable).withColumn("_bucket", bucket).persist(StorageLevel.MEMORY_AND_DISK)
     sizes = {r["_bucket"]: r["count"] for r in fresh.groupBy("_bucket").count().collect()}
     touched = set(sizes)
     if before and replaces is not None:
@@ -150,7 +151,7 @@ def upsert_store(spark: SparkSession, root: str, incoming: DataFrame, keys: list
     if before and touched & set(before.folders):
         stored = _read_buckets(spark, root, before, touched)
         stored = stored.filter(~F.coalesce(replaces, F.lit(False))) if replaces is not None else stored
-        merged = upsert_by_key(stored, fresh.drop("_bucket"), keys, order_by).withColumn("_bucket", bucket)
+        merged = upsert_by_key(stored, fresh.drop("_bucket"), keys, order_by, nullable).withColumn("_bucket", bucket)
     folder = f"data/{uuid.uuid4().hex}"
     path = f"{root.rstrip('/')}/{folder}"
     # Adaptive execution gives small buckets one file and spreads a very large one over several tasks.

@@ -17,7 +17,7 @@ WATCHLIST = T.StructType([
     T.StructField("ingested_at", T.TimestampType()), T.StructField("channel", T.StringType())])
 #: Formats without types, and the options that read them without loss. In CSV an unquoted
 #: empty value is read as ``nullValue``, which must differ from every text, the empty one too.
-TEXT_FORMATS = {"csv": {"header": "true", "enforceSchema": "false", "multiLine": "true", "escape": '"', "nullValue": "\0", "emptyValue": "",
+TEXT_FORMATS = {"csv": {"header": "true", "multiLine": "true", "escape": '"', "nullValue": "\0", "emptyValue": "",
                         "mode": "FAILFAST"},
                 "json": {"mode": "FAILFAST"}}
 
@@ -42,12 +42,16 @@ def scan_watchlist(spark: SparkSession, source: str | None = None, format: str =
     the options name it. Text formats are read as text and converted here, so ids stay exact
     and times keep their microseconds. CSV has a header line; quoted values may hold line
     breaks and quotes (doubled), and an unquoted empty value is NULL. ``options`` override that.
+    Columns that the source lacks are NULL, but it must name the accounts.
     """
-    reader = spark.read.format(format)
-    if format in TEXT_FORMATS:
-        reader = reader.schema(T.StructType([T.StructField(f.name, T.StringType()) for f in WATCHLIST.fields])).options(**TEXT_FORMATS[format])
-    rows = reader.options(**(options or {})).load(source)
-    return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in WATCHLIST.fields])
+    options = TEXT_FORMATS.get(format, {}) | (options or {})
+    reader = spark.read.format(format).options(**options)
+    named = format != "csv" or options["header"] == "true"
+    if format == "json" or not named:
+        reader = reader.schema(T.StructType([T.StructField(f.name, T.StringType()) for f in WATCHLIST.fields]))
+    rows = reader.load(source)
+    missing = {f.name for f in WATCHLIST.fields} - set(rows.columns) - {"screen_name"}
+    return rows.select(*[(F.lit(None) if f.name in missing else F.col(f.name)).cast(f.dataType).alias(f.name) for f in WATCHLIST.fields])
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -27,9 +27,10 @@ def run_to_end(stream: DataFrame, handle: Callable[[DataFrame, int], None], chec
     return q
 
 
-def upsert_to_end(stream: DataFrame, target: str, checkpoint: str, keys: list[str], order_by: list[str] | None = None) -> StreamingQuery:
+def upsert_to_end(stream: DataFrame, target: str, checkpoint: str, keys: list[str], order_by: list[str] | None = None,
+                  nullable: tuple[str, ...] = ()) -> StreamingQuery:
     """Upsert everything available now into the store ``target``; the later batch wins unless ``order_by`` decides."""
     def upsert(batch: DataFrame, _: int) -> None:
-        upsert_store(batch.sparkSession, target, batch, keys, order_by or [])
+        upsert_store(batch.sparkSession, target, batch, keys, order_by or [], nullable=nullable)
 
     return run_to_end(stream, upsert, checkpoint)

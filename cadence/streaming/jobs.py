@@ -48,7 +48,7 @@ def bucket_histograms_stream(posts: DataFrame) -> DataFrame:
 
 
 def stream_bucket_histograms(posts: DataFrame, target: str, checkpoint: str) -> None:
-    epochs.upsert_to_end(bucket_histograms_stream(posts), target, checkpoint, ["account", "unit", "bucket"])
+    epochs.upsert_to_end(bucket_histograms_stream(posts), target, checkpoint, ["account", "unit", "bucket"], nullable=("bucket",))
 
 
 def read_bucket_histograms(spark: SparkSession, target: str) -> DataFrame:
