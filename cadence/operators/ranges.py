@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cadence.functions.names import account_key
 from cadence.functions.timestamps import duckdb_post_time, parse_post_time
+from cadence.operators.timing import POSTS_PER_BUCKET, UNITS, duckdb_shares, top_sum
 
 DAY = 86_400
 
@@ -52,6 +53,36 @@ def posting_sessions(posts: DataFrame, gap_minutes: int = 60) -> DataFrame:
             .select("account", "started", "ended", (F.unix_timestamp("ended") - F.unix_timestamp("started")).alias("length_s"), "n_posts"))
 
 
+def score_history(posts: DataFrame, length: int = 200) -> DataFrame:
+    """The automation score of each account over successive stretches of ``length`` posts, oldest first.
+
+    ``(account, stretch, started, ended, n_posts, p_minute, p_second, p_day, score)``. Copies of a post
+    count once and unreadable times not at all. Posts are numbered within each hour of an account, after
+    a running total of its earlier hours, so a long timeline is never sorted in one task.
+    """
+    rows = (posts.select(account_key("account").alias("account"), "id", parse_post_time("createdAt").alias("ts"))
+            .where("ts is not null").distinct().withColumn("range", time_range(F.col("ts"), 3600)))
+    earlier = Window.partitionBy("account").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (rows.groupBy("account", "range").agg(F.count(F.lit(1)).alias("n"))
+               .select("account", "range", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")))
+    place = F.row_number().over(Window.partitionBy("account", "range").orderBy("ts", "id")) - 1
+    numbered = (rows.withColumn("place", place).join(offsets, ["account", "range"])
+                .withColumn("stretch", F.floor((F.col("before") + F.col("place")) / length) + 1))
+    parts = {"minute": F.minute("ts"), "second": F.second("ts"), "day": F.dayofmonth("ts")}
+    # A stretch has few posts, so its buckets are counted within one row.
+    found = numbered.groupBy("account", "stretch").agg(
+        F.min("ts").alias("started"), F.max("ts").alias("ended"), F.count(F.lit(1)).alias("n_posts"),
+        *[F.collect_list(parts[u]).alias(u) for u in UNITS])
+    k = F.floor(F.col("n_posts") / POSTS_PER_BUCKET)
+
+    def share(unit: str) -> Column:
+        counts = F.transform(F.array_distinct(unit), lambda b: F.size(F.filter(unit, lambda x: x == b)).cast("bigint"))
+        return (top_sum(counts, k) / F.col("n_posts")).alias(f"p_{unit}")
+
+    shares = found.select("account", "stretch", "started", "ended", "n_posts", *[share(u) for u in UNITS])
+    return shares.withColumn("score", (F.col("p_day") + F.col("p_minute") + F.col("p_second")) / F.lit(3.0))
+
+
 def latest_before(rows: DataFrame, snapshots: DataFrame, key: str, at: str, taken: str, order: list[str], range_days: int = 30) -> DataFrame:
     """``rows`` with ``snapshot``: of the snapshots with the same key, the newest at or before the row's time.
 
@@ -124,6 +155,16 @@ SELECT account, min(ts) AS started, max(ts) AS ended, date_diff('second', min(ts
 FROM s JOIN p USING (account, ts) GROUP BY account, k
 """
 
+SCORE_HISTORY_SQL = f"""
+WITH q AS (SELECT DISTINCT lower(account) AS name, id, {duckdb_post_time('createdAt')} AS ts FROM posts),
+p AS (SELECT {{'name': name, 'stretch': (row_number() OVER (PARTITION BY name ORDER BY ts, id) - 1) // 200 + 1}} AS account, ts
+      FROM q WHERE ts IS NOT NULL),
+{duckdb_shares('p')},
+ends AS (SELECT account, min(ts) AS started, max(ts) AS ended FROM p GROUP BY account)
+SELECT account.name AS account, account.stretch AS stretch, started, ended, n_posts, p_minute, p_second, p_day, score
+FROM sh JOIN ends USING (account)
+"""
+
 PROFILE_AT_REQUEST_SQL = """
 WITH r AS (SELECT DISTINCT request_id, lower(screen_name) AS account, created FROM watchlist
            WHERE screen_name IS NOT NULL AND created IS NOT NULL)

@@ -61,7 +61,7 @@ def unit_histogram(rows: DataFrame, unit: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n")))
 
 
-def _top_sum(counts: Column, k: Column) -> Column:
+def top_sum(counts: Column, k: Column) -> Column:
     """Sum of the ``k`` largest values of an array of counts (``k`` may exceed its size)."""
     ranked = F.sort_array(counts, asc=False)
     kept = F.slice(ranked, 1, F.least(k, F.size(ranked)).cast("int"))
@@ -81,7 +81,7 @@ def concentration(hist: DataFrame, units=UNITS) -> DataFrame:
     with_n = per_account.select("*", n.alias("n_posts"))
     k = F.expr(f"n_posts div {POSTS_PER_BUCKET}")
     return with_n.select("account", "n_posts",
-                         *[(_top_sum(F.col(f"_c_{u}"), k) / F.col("n_posts")).alias(f"p_{u}") for u in units])
+                         *[(top_sum(F.col(f"_c_{u}"), k) / F.col("n_posts")).alias(f"p_{u}") for u in units])
 
 
 def timing_score(rows: DataFrame, weight: str | None = None) -> DataFrame:

@@ -15,6 +15,7 @@ from cadence.functions.timestamps import add_created, duckdb_post_time
 from cadence.operators import timing
 from cadence.operators.timing import duckdb_shares, duckdb_status
 from cadence.plans.daily import FAVORITES_STORE, PROFILE_STORE, TIMELINE_STORE
+from cadence.sinks.deletions import without_deleted
 from cadence.sinks.stores import upsert_by_key, upsert_store
 from cadence.sources import dumps
 
@@ -42,7 +43,7 @@ def analyze_account_dumps(spark: SparkSession, dump_lines: DataFrame, ingested:
 
     def upsert(store: str, rows: DataFrame, keys: list[str]) -> None:
         last = upsert_by_key(None, rows, keys, ["path", "line_no"]).drop("path", "line_no", "folder")
-        upsert_store(spark, f"{target}/{store}", add_created(last), keys, [])
+        upsert_store(spark, f"{target}/{store}", without_deleted(spark, target, store, add_created(last)), keys, [])
 
     upsert(PROFILE_STORE, profiles, ["id"])
     upsert(TIMELINE_STORE, posts.join(unverified, "account", "left_semi"), ["account", "id"])

@@ -20,9 +20,9 @@ from cadence.operators import activity, extract, graph, learning, ranges, report
 from cadence.operators import likes as lk
 from cadence.operators import profiles as prof
 from cadence.operators import watchlist as wl
-from cadence.plans import daily, dump_analysis
+from cadence.plans import daily, dump_analysis, follower_lists
 from cadence.session import fresh_folder, use_utc
-from cadence.sinks import records
+from cadence.sinks import deletions, records
 from cadence.sources import dumps
 from cadence.sources.tables import read_table, scan_watchlist, stream_table, table_path
 from cadence.streaming import incremental
@@ -264,6 +264,10 @@ def posting_sessions(spark: SparkSession, root: str) -> DataFrame:
     return ranges.posting_sessions(_t(spark, root, "posts"))
 
 
+def score_history(spark: SparkSession, root: str) -> DataFrame:
+    return ranges.score_history(_t(spark, root, "posts"))
+
+
 # --- likes ------------------------------------------------------------------
 
 def like_bursts(spark: SparkSession, root: str) -> DataFrame:
@@ -351,6 +355,10 @@ def suspicion_propagation(spark: SparkSession, root: str) -> DataFrame:
     return graph.suspicion_propagation(_t(spark, root, "follows"), _t(spark, root, "profiles"), _scores(spark, root))
 
 
+def sync_follower_lists(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    return follower_lists.sync_follower_lists(spark, _t(spark, root, "follower_lists"), target or fresh_folder(spark, "follower-lists"))
+
+
 # --- learned views ----------------------------------------------------------
 
 def bot_classifier(spark: SparkSession, root: str) -> DataFrame:
@@ -433,6 +441,13 @@ def collection_sizes(spark: SparkSession, root: str) -> DataFrame:
     return records.collection_sizes(t, f, p)
 
 
+def apply_deletions(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Store the downloads under ``target``, without what was deleted before, then apply the deletions."""
+    target = target or fresh_folder(spark, "stores")
+    deletions.store_downloads(spark, _t(spark, root, "profiles"), _t(spark, root, "posts"), _t(spark, root, "likes"), target)
+    return deletions.apply_deletions(spark, _t(spark, root, "deletions"), target)
+
+
 def export_account_dumps(spark: SparkSession, root: str) -> DataFrame:
     stored = records.store_timelines(spark, _t(spark, root, "posts"), _t(spark, root, "profiles"),
                                      fresh_folder(spark, "timeline-store"))

@@ -19,6 +19,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -30,6 +31,7 @@ VERSION = re.compile(r"/v=(\d+)\.json$")
 #: Buckets of a new store. Choose them so that a bucket is worth some hundred MB.
 BUCKETS = 16
 
+
 def upsert_by_key(existing: DataFrame | None, incoming: DataFrame, keys: list[str],
                   order_by: list[str], nullable: tuple[str, ...] = ()) -> DataFrame:
     """One row per key: the row with the greatest ``order_by``; incoming rows win ties.
@@ -124,14 +126,50 @@ def read_store(spark: SparkSession, root: str) -> DataFrame | None:
     return _read_buckets(spark, root, manifest) if manifest else None
 
 
+def _write_version(spark: SparkSession, root: str, before: Manifest, rows: DataFrame, touched: set[int],
+                   schema: T.StructType) -> Manifest:
+    """Commit ``rows`` (with ``_bucket``) as the new content of the ``touched`` buckets."""
+    folder = f"data/{uuid.uuid4().hex}"
+    path = f"{root.rstrip('/')}/{folder}"
+    # Adaptive execution gives small buckets one file and spreads a very large one over several tasks.
+    rows.hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(path)
+    written = spark.read.schema("_bucket int").parquet(path).groupBy("_bucket").count().collect()
+    folders = {b: f for b, f in before.folders.items() if b not in touched}
+    folders |= {r["_bucket"]: (folder, r["count"]) for r in written}
+    after = Manifest(before.version + 1, before.buckets, schema, folders)
+    _commit(spark, root, after)
+    return after
+
+
+def remove_from_store(spark: SparkSession, root: str, marked: Callable[[DataFrame], DataFrame]) -> int:
+    """Take rows out of a store for good and return how many went.
+
+    ``marked`` adds to stored rows the boolean ``_gone``, true for those to remove. Only
+    buckets that hold such rows are rewritten; without any, or without a store, nothing changes.
+    """
+    before = read_manifest(spark, root)
+    if not before or not before.folders:
+        return 0
+
+    def rows(wanted: set[int] | None = None) -> DataFrame:
+        bucket = F.regexp_extract("_metadata.file_path", r"/_bucket=(\d+)/", 1).cast("int")
+        return marked(_read_buckets(spark, root, before, wanted).withColumn("_bucket", bucket))
+
+    gone = {r["_bucket"]: r["count"] for r in rows().where("_gone").groupBy("_bucket").count().collect()}
+    if gone:
+        _write_version(spark, root, before, rows(set(gone)).where("not _gone").drop("_gone"), set(gone), before.schema)
+    return sum(gone.values())
+
+
 def upsert_store(spark: SparkSession, root: str, incoming: DataFrame, keys: list[str], order_by: list[str],
                  spread_by: list[str] | None = None, replaces: Column | None = None, buckets: int = BUCKETS,
-                 nullable: tuple[str, ...] = ()) -> Upsert:
+                 nullable: tuple[str, ...] = (), whole_groups: bool = False) -> Upsert:
     """Merge ``incoming`` into a store by ``keys`` and commit the result as its next version.
 
     Rows are spread over the buckets by ``spread_by`` (some of the keys; the first by
     default), so that records which come together share few buckets. Stored rows that
-    fulfil ``replaces`` are dropped first. A store keeps the number of buckets it began
+    fulfil ``replaces`` are dropped first, and with ``whole_groups`` all that equal an
+    incoming row in the ``spread_by`` columns. A store keeps the number of buckets it began
     with. Without rows to write or drop it stays as it is.
     """
     before = read_manifest(spark, root)
@@ -151,19 +189,14 @@ def upsert_store(spark: SparkSession, root: str, incoming: DataFrame, keys: list
     if before and touched & set(before.folders):
         stored = _read_buckets(spark, root, before, touched)
         stored = stored.filter(~F.coalesce(replaces, F.lit(False))) if replaces is not None else stored
+        if whole_groups:
+            group = spread_by or keys[:1]
+            stored = stored.join(fresh.select(*group).distinct(), group, "left_anti")
         merged = upsert_by_key(stored, fresh.drop("_bucket"), keys, order_by, nullable).withColumn("_bucket", bucket)
-    folder = f"data/{uuid.uuid4().hex}"
-    path = f"{root.rstrip('/')}/{folder}"
-    # Adaptive execution gives small buckets one file and spreads a very large one over several tasks.
-    merged.hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(path)
-    rows = spark.read.schema("_bucket int").parquet(path).groupBy("_bucket").count().collect()
-    folders = {b: f for b, f in (before.folders if before else {}).items() if b not in touched}
-    folders |= {r["_bucket"]: (folder, r["count"]) for r in rows}
     schema = merged.drop("_bucket").schema
     if before:
         schema = T.StructType(schema.fields + [f for f in before.schema.fields if f.name not in schema.names])
-    after = Manifest(before.version + 1 if before else 1, n_buckets, schema, folders)
-    _commit(spark, root, after)
+    after = _write_version(spark, root, before or Manifest(0, n_buckets, schema), merged, touched, schema)
     fresh.unpersist()
     return Upsert(after.version, sum(sizes.values()), after.n_rows - (before.n_rows if before else 0), after.n_rows)
 

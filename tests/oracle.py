@@ -8,7 +8,8 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ("watchlist", "profiles", "posts", "likes", "follows", "dump_lines", "bot_reviews", "sweep_posts", "sweep_likes")
+TABLES = ("watchlist", "profiles", "posts", "likes", "follows", "dump_lines", "bot_reviews", "sweep_posts", "sweep_likes",
+          "follower_lists", "deletions")
 
 
 def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:

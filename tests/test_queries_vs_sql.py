@@ -7,13 +7,16 @@ import pytest
 from cadence.functions import timestamps
 from cadence.operators import (activity, extract, graph, learning, likes, profiles, ranges, reports, synchrony, timing,
                                watchlist)
-from cadence.plans import daily, dump_analysis, jobs
-from cadence.sinks import records
+from cadence.plans import daily, dump_analysis, follower_lists, jobs
+from cadence.sinks import deletions, records
 from cadence.sources import dumps
 from cadence.streaming import jobs as streams
 from tests.oracle import assert_same_rows
 
 CASES = {
+    "sync_follower_lists": (jobs.sync_follower_lists, follower_lists.SYNC_FOLLOWER_LISTS_SQL),
+    "apply_deletions": (jobs.apply_deletions, deletions.APPLY_DELETIONS_SQL),
+    "score_history": (jobs.score_history, ranges.SCORE_HISTORY_SQL),
     "analyze_account_dumps": (jobs.analyze_account_dumps, dump_analysis.ANALYZE_ACCOUNT_DUMPS_SQL),
     "daily_store_growth": (jobs.daily_store_growth, daily.DAILY_STORE_GROWTH_SQL),
     "synchronized_posting": (jobs.synchronized_posting, synchrony.SYNCHRONIZED_POSTING_SQL),
