@@ -2,9 +2,11 @@
 
 Vectors get one more component that brings all to the same length, which turns
 the largest inner product into the smallest distance. Each vector is keyed by its
-nearest pivot and its distance from it, and the index is kept sorted by that key,
-so that neighbouring rows form rings around a pivot. A query skips every ring
-that the triangle inequality shows to lie beyond its k-th best match so far.
+nearest pivot and its distance from it. Sorted by that key, the rows are cut into
+rings around the pivots. A query searches outward: by the triangle inequality a
+ring holds nothing nearer than the gap between its distances and the query's, so the
+rings with small gaps come first, and it stops where the gap exceeds the distance
+of its k-th best match. Queries stay distributed and are joined to the rings they reach.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,17 +25,22 @@ from cadence.llm.tables import stored
 PIVOTS = 32
 #: Pivots are placed by, and queries first compared with, about this many vectors.
 SAMPLE_VECTORS = 4096
-#: Queries that one pass over the index answers; more queries take more passes.
-QUERY_BLOCK = 20_000
-#: Rows of a ring that are scored together.
-RING_ROWS = 2048
+#: Most rows of a ring.
+RING_ROWS = 4096
+#: How far each step searches, as a share of the distance of a query's k-th best match so far. The last must be 1.
+STEPS = (0.5, 1.0)
+#: Rings are compared with about this many queries in one task, and copied for more.
+QUERY_PART = 50_000
+#: Queries that are multiplied with a ring at once.
+QUERY_ROWS = 512
 
 
 @dataclass(frozen=True)
 class Index:
-    """The sorted rows (vec_id, vector, pivot, distance) and what a search has to know of them."""
+    """Rows (ring, vec_id, vector), rings (ring, pivot, near, far, n_rows), and what a search has to know of them."""
 
     rows: DataFrame
+    rings: DataFrame
     pivots: np.ndarray
     length2: float
     sample_ids: np.ndarray
@@ -98,59 +106,108 @@ def build_index(vectors: DataFrame, pivots: int = PIVOTS) -> Index | None:
                                               pa.array(distances[np.arange(len(nearest)), nearest])],
                                              ["vec_id", "vector", "pivot", "distance"])
 
-    keyed = vectors.mapInArrow(key, "vec_id long, vector array<double>, pivot int, distance double")
-    rows = stored(keyed.repartitionByRange("pivot", "distance", "vec_id").sortWithinPartitions("pivot", "distance", "vec_id"), "vector-index")
-    return Index(rows, centres, length2, chosen["vec_id"].to_numpy(), sample)
-
-
-class _Best:
-    """The k best matches of each query so far: score descending, then id ascending."""
-
-    def __init__(self, floor: np.ndarray, k: int):
-        self.floor, self.k = floor.copy(), k
-        self.query, self.id, self.score = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
-
-    def add(self, query: np.ndarray, ids: np.ndarray, score: np.ndarray) -> None:
-        query, ids, score = np.concatenate([self.query, query]), np.concatenate([self.id, ids]), np.concatenate([self.score, score])
-        order = np.lexsort((ids, -score, query))
-        query, ids, score = query[order], ids[order], score[order]
-        place = np.arange(len(query)) - np.searchsorted(query, query)
-        keep = place < self.k
-        self.query, self.id, self.score = query[keep], ids[keep], score[keep]
-        last = place == self.k - 1
-        self.floor[query[last]] = np.maximum(self.floor[query[last]], score[last])
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = TaskContext.get().partitionId() << 40
+        for batch in batches:
+            row = np.arange(len(batch))
+            starts = np.diff(batch["pivot"].to_numpy(), prepend=-1) != 0
+            rings = first + np.cumsum(starts | (row % RING_ROWS == 0))
+            first = rings[-1] if len(rings) else first
+            yield pa.RecordBatch.from_arrays([pa.array(rings), *batch.columns], ["ring", *batch.schema.names])
+
+    columns = "vec_id long, vector array<double>, pivot int, distance double"
+    keyed = vectors.mapInArrow(key, columns)
+    ordered = keyed.repartitionByRange("pivot", "distance", "vec_id").sortWithinPartitions("pivot", "distance", "vec_id")
+    rows = stored(ordered.mapInArrow(cut, f"ring long, {columns}"), "vector-index")
+    rings = rows.groupBy("ring", "pivot").agg(F.min("distance").alias("near"), F.max("distance").alias("far"), F.count(F.lit(1)).alias("n_rows"))
+    return Index(rows.select("ring", "vec_id", "vector"), stored(rings, "vector-rings"), centres, length2, chosen["vec_id"].to_numpy(), sample)
+
+
+def _best(query: np.ndarray, ids: np.ndarray, score: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The k best matches of each query: score descending, then id ascending."""
+    order = np.lexsort((ids, -score, query))
+    query, ids, score = query[order], ids[order], score[order]
+    keep = np.arange(len(query)) - np.searchsorted(query, query) < k
+    return query[keep], ids[keep], score[keep]
+
+
+def place_queries(index: Index, queries: DataFrame, k: int) -> DataFrame:
+    """Each query with its distances from the pivots and, from the sample, a floor for its k-th best score."""
+    sample_ids, sample, pivots = index.sample_ids, index.sample, index.pivots
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for start in range(0, len(whole), QUERY_ROWS):
+                batch = whole.slice(start, QUERY_ROWS)
+                ids, vectors = batch["vec_id"].to_numpy(), _matrix(batch["vector"], sample.shape[1])
+                scores = vectors @ sample.T
+                scores[ids[:, None] == sample_ids[None, :]] = -np.inf
+                floor = np.partition(scores, -k, 1)[:, -k] if scores.shape[1] >= k else np.full(len(ids), -np.inf)
+                away = _distances(np.hstack([vectors, np.zeros((len(ids), 1))]), pivots)
+                yield pa.RecordBatch.from_pydict({"query_id": ids, "vector": batch["vector"], "length2": (vectors ** 2).sum(1),
+                                                  "away": list(away), "floor": floor, "searched": np.full(len(ids), -1.0)})
+
+    placed = queries.select("vec_id", "vector").mapInArrow(
+        place, "query_id long, vector array<double>, length2 double, away array<double>, floor double, searched double")
+    return stored(placed, "vector-queries")
+
+
+def _radius(index: Index) -> Column:
+    """No match better than the floor is farther away than this; the slack covers rounding."""
+    square = F.greatest(F.col("length2") + index.length2 - 2 * F.col("floor"), F.lit(0.0))
+    return F.sqrt(square * (1 + 1e-9) + 1e-3)
+
+
+def visits(index: Index, queries: DataFrame, share: float = 1.0) -> DataFrame:
+    """Queries with each ring that they reach within ``share`` of their radius and have not searched yet."""
+    gap = F.greatest(F.col("at") - F.col("far"), F.col("near") - F.col("at"), F.lit(0.0))
+    return (queries.select("query_id", "vector", "floor", "searched", (_radius(index) * share).alias("radius"), F.posexplode("away").alias("pivot", "at"))
+            .join(index.rings, "pivot").where((gap > F.col("searched")) & (gap <= F.col("radius")))
+            .select("ring", "n_rows", "query_id", "vector", "floor"))
+
+
+def _matches(index: Index, reached: DataFrame, parts: int, k: int) -> DataFrame:
+    """The k best matches of each query in each ring that it reaches, if they attain its floor."""
+    width = index.sample.shape[1]
+    asked = reached.withColumn("part", F.pmod(F.xxhash64("query_id"), F.lit(parts)))
+    rows = index.rows.join(asked.select("ring", "part").distinct(), "ring")
+    both = (rows.select("ring", "part", F.lit(False).alias("asks"), F.col("vec_id").alias("id"), "vector", F.lit(0.0).alias("floor"))
+            .union(asked.select("ring", "part", F.lit(True), "query_id", "vector", "floor")))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A ring's rows come before its queries, so only the ring is held.
+        current, ids, vectors = None, np.empty(0, np.int64), np.empty((0, width))
+        for batch in batches:
+            keys = np.stack([batch["ring"].to_numpy(), batch["part"].to_numpy(), batch["asks"].to_numpy(zero_copy_only=False)], 1)
+            cuts = np.flatnonzero((np.diff(keys, axis=0) != 0).any(1)) + 1
+            for start, end in zip([0, *cuts], [*cuts, len(batch)]):
+                if start == end:
+                    continue
+                ring, part, asks = keys[start]
+                some = batch.slice(start, end - start)
+                if not asks:
+                    more = some["id"].to_numpy(), _matrix(some["vector"], width)
+                    same = current == (ring, part)
+                    ids, vectors = (np.concatenate([ids, more[0]]), np.vstack([vectors, more[1]])) if same else more
+                    current = ring, part
+                    continue
+                for first in range(0, len(some), QUERY_ROWS):
+                    queries = some.slice(first, QUERY_ROWS)
+                    query_ids, floor = queries["id"].to_numpy(), queries["floor"].to_numpy()
+                    scores = _matrix(queries["vector"], width) @ vectors.T
+                    query, row = np.nonzero(scores >= floor[:, None])
+                    other = ids[row] != query_ids[query]
+                    query, row = query[other], row[other]
+                    query, found, score = _best(query, ids[row], scores[query, row], k)
+                    yield pa.RecordBatch.from_pydict({"query_id": query_ids[query], "vec_id": found, "score": score.astype(np.int64)})
 
+    return (both.repartition("ring", "part").sortWithinPartitions("ring", "part", "asks")
+            .mapInArrow(compare, "query_id long, vec_id long, score long"))
 
-def _search_block(index: Index, query_ids: np.ndarray, queries: np.ndarray, k: int) -> DataFrame:
-    scores = queries @ index.sample.T
-    scores[query_ids[:, None] == index.sample_ids[None, :]] = -np.inf
-    floor = np.sort(scores, 1)[:, -k] if scores.shape[1] >= k else np.full(len(queries), -np.inf)
-    to_pivots = _distances(np.hstack([queries, np.zeros((len(queries), 1))]), index.pivots)
-    query_length2, length2 = (queries ** 2).sum(1), index.length2
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best = _Best(floor, k)
-        for batch in batches:
-            pivot, distance = batch["pivot"].to_numpy(), batch["distance"].to_numpy()
-            ids, vectors = batch["vec_id"].to_numpy(), _matrix(batch["vector"], queries.shape[1])
-            cuts = np.flatnonzero(np.diff(pivot)) + 1
-            for ring in np.split(np.arange(len(ids)), np.unique(np.concatenate([cuts, np.arange(RING_ROWS, len(ids), RING_ROWS)]))):
-                if not len(ring):
-                    continue
-                near, far = distance[ring[0]], distance[ring[-1]]
-                away = to_pivots[:, pivot[ring[0]]]
-                gap = np.maximum(np.maximum(away - far, near - away), 0)
-                # No vector of the ring is nearer than the gap; the slack covers rounding.
-                reach = np.maximum(query_length2 + length2 - 2 * best.floor, 0)
-                active = np.flatnonzero(gap ** 2 <= reach * (1 + 1e-9) + 1e-3)
-                found = vectors[ring] @ queries[active].T
-                row, column = np.nonzero(found >= best.floor[active])
-                other = ids[ring][row] != query_ids[active][column]
-                row, column = row[other], column[other]
-                best.add(active[column], ids[ring][row], found[row, column])
-        yield pa.RecordBatch.from_pydict({"query_id": query_ids[best.query], "vec_id": best.id, "score": best.score.astype(np.int64)})
-
-    return index.rows.mapInArrow(search, "query_id long, vec_id long, score long")
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    order = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.withColumn("rank", order).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def search(index: Index, queries: DataFrame, k: int = 5) -> DataFrame:
@@ -159,15 +216,17 @@ def search(index: Index, queries: DataFrame, k: int = 5) -> DataFrame:
     Columns query_id, rank, vec_id and score; ties go to the smaller vec_id.
     ``queries`` has vec_id and vector; a repeated query id counts once.
     """
-    queries = stored(queries.where("vec_id is not null and vector is not null").dropDuplicates(["vec_id"]), "vector-queries")
-    blocks = max(1, -(-queries.count() // QUERY_BLOCK))
+    queries = place_queries(index, queries.where("vec_id is not null and vector is not null").dropDuplicates(["vec_id"]), k)
+    parts = 1 + queries.count() // QUERY_PART
     found = None
-    for b in range(blocks):
-        block = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == b).toArrow()
-        part = _search_block(index, block["vec_id"].to_numpy(), _matrix(block["vector"].combine_chunks(), index.sample.shape[1]), k)
-        found = part if found is None else found.union(part)
-    order = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.withColumn("rank", order).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    for share in STEPS:
+        step = stored(_matches(index, visits(index, queries, share), parts, k), "vector-matches")
+        found = step if found is None else found.union(step)
+        if share < 1:
+            kth = _ranked(found, k).where(F.col("rank") == k).select("query_id", F.col("score").cast("double").alias("kth"))
+            queries = stored(queries.withColumn("searched", _radius(index) * share).join(kth, "query_id", "left")
+                             .withColumn("floor", F.greatest("floor", "kth")).drop("kth"), "vector-queries")
+    return _ranked(found, k)
 
 
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
