@@ -128,6 +128,7 @@ class _Reader:
 
     def __init__(self, stream):
         self.stream, self.packed, self.unpacker, self.ready = stream, b"", zlib.decompressobj(31), b""
+        self.line_bytes = 0
 
     def _more(self) -> bool:
         if self.unpacker.eof:
@@ -147,6 +148,7 @@ class _Reader:
             if not self._more():
                 return None
         found, self.ready = self.ready[:end], self.ready[end + 2:]
+        self.line_bytes += end + 2
         return found
 
     def take(self, most: int) -> bytes:
@@ -167,26 +169,38 @@ def _head(reader: _Reader) -> dict[str, str]:
 
 
 def read_chunks(stream) -> Iterator[dict]:
-    """Chunk rows of all records in a gzipped WARC stream; the last of a record has the payload's digest."""
+    """Chunk rows of all records in a gzipped WARC stream, whoever wrote it.
+
+    The payload is what follows the HTTP header, or the whole block of other records. Its digest and size
+    are worked out while reading and stand on a record's last chunk. A revisit has no payload of
+    its own: its digest and size are those that its header states, null if it doesn't.
+    """
     reader = _Reader(stream)
     while (line := reader.line()) is not None:
         if not line.startswith(b"WARC/"):
             continue  # the two line ends after a record
         fields = _head(reader)
         left = int(fields["content-length"])
-        if left:
-            reader.line()
-            left = int(_head(reader)["content-length"])
+        if left and fields.get("content-type", "").startswith("application/http"):
+            before = reader.line_bytes
+            _head(reader)
+            left -= reader.line_bytes - before
         about = {"record_id": fields["warc-record-id"], "uri": fields.get("warc-target-uri"), "type": fields["warc-type"],
-                 "refers_to": fields.get("warc-refers-to"), "payload_bytes": int(fields["payload-length"])}
-        digest, chunk = hashlib.sha1(), 0
+                 "refers_to": fields.get("warc-refers-to")}
+        digest, chunk, n_bytes = hashlib.sha1(), 0, 0
         while True:
             data = reader.take(min(left, CHUNK_BYTES)) if left else b""
             digest.update(data)
             left -= len(data)
-            stated = fields["warc-payload-digest"].removeprefix("sha1:")
-            yield about | {"chunk": chunk, "last": not left, "data": data,
-                           "digest": None if left else stated if about["type"] == "revisit" else base32_sha1(digest.digest())}
+            n_bytes += len(data)
+            if left:
+                payload = {"digest": None, "payload_bytes": None}
+            elif about["type"] == "revisit":
+                stated, size = fields.get("warc-payload-digest"), fields.get("payload-length")
+                payload = {"digest": stated and stated.removeprefix("sha1:"), "payload_bytes": size and int(size)}
+            else:
+                payload = {"digest": base32_sha1(digest.digest()), "payload_bytes": n_bytes}
+            yield about | payload | {"chunk": chunk, "last": not left, "data": data}
             chunk += 1
             if not left:
                 break
