@@ -7,22 +7,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.session import fresh_folder
+from cadence import session
 
 #: A word is a longest run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]+"
 
-
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written once as Parquet in the shared checkpoint folder and read back.
-
-    Cuts the lineage: an executor lost later costs no recomputation, and later
-    steps plan with the real size of the data.
-    """
-    folder = fresh_folder(df.sparkSession, purpose)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+stored = session.stored
 
 
 def broadcast_small(df: DataFrame, max_rows: int) -> DataFrame:

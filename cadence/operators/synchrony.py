@@ -1,11 +1,13 @@
 """Accounts that keep posting within seconds of each other.
 
-Comparing every two accounts that ever met within a few seconds would be quadratic in
-how crowded a second is. Two rules avoid that and lose nothing:
+Every time of one account that lies near a time of another is a match. Matches are added
+up per pair of accounts where they are found, so only sums are moved. Comparing every two
+accounts that ever met would be quadratic in how crowded a second is. Two rules avoid that
+and lose nothing:
 
 - A pair counts only if several times of an account have a partner, so each account may
   leave out all but that many of its most crowded times when partners are looked for.
-- The matches of a possible pair are then found from the times of the account with fewer.
+- The times left out are compared afterwards, only for the pairs that they can complete.
 
 Seconds that stay crowded are cut into blocks, so that no task holds all their pairs.
 """
@@ -17,11 +19,12 @@ from pyspark.sql import functions as F
 
 from cadence.functions.names import account_key
 from cadence.functions.timestamps import duckdb_post_time, parse_post_time
-from cadence.session import checkpoint_root
+from cadence.session import checkpoint_root, stored
 
 WINDOW_SECONDS, MIN_TIMES = 5, 3
 #: Times that one side of a task compares at most (on average); also what counts as crowded.
 BLOCK_TIMES = 1_000
+DAY_SECONDS = 86_400
 
 
 def posting_times(*tables: DataFrame) -> DataFrame:
@@ -37,32 +40,75 @@ def _cells_around(cell: Column) -> Column:
     return F.explode(F.array(cell - 1, cell, cell + 1))
 
 
-def time_blocks(times: DataFrame, window: int, min_times: int) -> tuple[DataFrame, DataFrame]:
-    """The two sides of the search for partners: ``(cell, one, two, account, s)`` each.
+def _cell(s: str, window: int) -> Column:
+    return F.floor(F.col(s) / max(window, 1))
 
-    Times within ``window`` seconds lie in the same cell or in neighbouring ones. The first
-    side lacks each account's ``min_times - 1`` most crowded times, as far as they are
-    crowded at all: of ``min_times`` matches at least one is left.
-    """
-    placed = times.withColumn("cell", F.floor(F.col("s") / max(window, 1)))
-    sizes = placed.groupBy("cell").agg(F.count(F.lit(1)).alias("_n"))
+
+def crowded_cells(times: DataFrame, window: int) -> DataFrame:
+    """``(cell, _near, _blocks)`` of the cells with more than ``BLOCK_TIMES`` times in and beside them."""
+    sizes = times.groupBy(_cell("s", window).alias("cell")).agg(F.count(F.lit(1)).alias("_n"))
     near = sizes.select(_cells_around(F.col("cell")).alias("cell"), "_n").groupBy("cell").agg(F.sum("_n").alias("_near"))
-    crowded = near.where(F.col("_near") > BLOCK_TIMES).select("cell", "_near", F.ceil(F.col("_near") / BLOCK_TIMES).alias("_blocks")).checkpoint()
+    return near.where(F.col("_near") > BLOCK_TIMES).select("cell", "_near", F.ceil(F.col("_near") / BLOCK_TIMES).alias("_blocks")).checkpoint()
+
+
+def left_out_times(times: DataFrame, crowded: DataFrame, window: int, min_times: int) -> DataFrame:
+    """Each account's ``min_times - 1`` most crowded times, as far as they are crowded at all."""
     order = Window.partitionBy("account").orderBy(F.desc("_near"), "s")
-    left_out = (placed.join(crowded, "cell").withColumn("_rank", F.row_number().over(order))
-                .where(F.col("_rank") < min_times).select("account", "s"))
-    probes = placed.join(left_out, ["account", "s"], "left_anti")
+    return (times.withColumn("cell", _cell("s", window)).join(crowded, "cell").withColumn("_rank", F.row_number().over(order))
+            .where(F.col("_rank") < min_times).select(*times.columns))
+
+
+def time_blocks(times: DataFrame, window: int, min_times: int, crowded: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """The two sides of the search for partners: ``(cell, one, two)`` and the columns of ``times`` each.
+
+    Times within ``window`` seconds lie in the same cell or in neighbouring ones. The first
+    side lacks the ``left_out_times``: of ``min_times`` matches at least one is left.
+    """
+    crowded = crowded_cells(times, window) if crowded is None else crowded
+    placed = times.withColumn("cell", _cell("s", window))
+    probes = placed.join(left_out_times(times, crowded, window, min_times).select("account", "s"), ["account", "s"], "left_anti")
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
         blocks = F.coalesce("_blocks", F.lit(1))
         return (rows.join(crowded, "cell", "left")
-                .select("cell", "account", "s", F.pmod(F.xxhash64("account"), blocks).alias(own), F.sequence(F.lit(0).cast("long"), blocks - 1).alias("_all"))
-                .withColumn(other, F.explode("_all")).select("cell", "one", "two", "account", "s"))
+                .select("cell", *times.columns, F.pmod(F.xxhash64("account"), blocks).alias(own), F.sequence(F.lit(0).cast("long"), blocks - 1).alias("_all"))
+                .withColumn(other, F.explode("_all")).select("cell", "one", "two", *times.columns))
 
-    everywhere = placed.select("account", "s", _cells_around(F.col("cell")).alias("cell"))
+    everywhere = placed.withColumn("cell", _cells_around(F.col("cell")))
     return dealt(probes, "one", "two"), dealt(everywhere, "two", "one")
 
 
+def with_previous(times: DataFrame, window: int) -> DataFrame:
+    """``times`` with ``gap``: seconds since the account's time before, NULL if more than ``2 * window``.
+
+    Works within days of an account, so that a busy one spreads over tasks; the last
+    times of a day are looked up from the next day too.
+    """
+    reach = 2 * window
+    day = F.floor(F.col("s") / DAY_SECONDS)
+    next_day = F.floor((F.col("s") + reach) / DAY_SECONDS)
+    rows = times.withColumn("_day", F.explode(F.sequence(day, next_day)))
+    gap = F.col("s") - F.lag("s").over(Window.partitionBy("account", "_day").orderBy("s"))
+    return rows.withColumn("gap", F.when(gap <= reach, gap).cast("int")).where(F.col("_day") == day).drop("_day")
+
+
+def matches(x: DataFrame, y: DataFrame, on: list[str], window: int) -> DataFrame:
+    """Per pair ``(a, b)`` met in ``x`` and ``y``: ``n_a`` times of ``a`` whose first partner is here, and ``n_b`` of ``b``.
+
+    A time may have several partners close together; it counts with the earliest of them only.
+    """
+    x, y = x.alias("x"), y.alias("y")
+    ahead = F.col("y.s") - F.col("x.s")
+    first_of_a = F.col("y.gap").isNull() | (ahead - F.col("y.gap") < -window)
+    first_of_b = F.col("x.gap").isNull() | (-ahead - F.col("x.gap") < -window)
+    return (x.join(y, on).where((F.col("x.account") < F.col("y.account")) & (F.abs(ahead) <= window))
+            .select(F.col("x.account").alias("a"), F.col("y.account").alias("b"), first_of_a.cast("long").alias("n_a"), first_of_b.cast("long").alias("n_b")))
+
+
+def _added(matches: DataFrame) -> DataFrame:
+    return matches.groupBy("a", "b").agg(F.sum("n_a").alias("n_a"), F.sum("n_b").alias("n_b"))
+
+
 def synchronized_posting(*tables: DataFrame, window: int = WINDOW_SECONDS, min_times: int = MIN_TIMES) -> DataFrame:
     """Pairs ``a < b`` of accounts with at least ``min_times`` post times of each near one of the other.
 
@@ -71,30 +117,32 @@ def synchronized_posting(*tables: DataFrame, window: int = WINDOW_SECONDS, min_t
     and unreadable times add nothing.
     """
     checkpoint_root(tables[0].sparkSession)
-    times = posting_times(*tables)
-    n_times = times.groupBy("account").agg(F.count(F.lit(1)).alias("n"))
-    times = times.join(n_times.where(F.col("n") >= min_times), "account").checkpoint()
-    probes, partners = time_blocks(times.select("account", "s"), window, min_times)
-    x, y = probes.alias("x"), partners.alias("y")
-    pairs = (x.join(y, ["cell", "one", "two"])
-             .where((F.col("x.account") < F.col("y.account")) & (F.abs(F.col("x.s") - F.col("y.s")) <= window))
-             .select(F.col("x.account").alias("a"), F.col("y.account").alias("b")).distinct())
-
-    sizes = times.groupBy("account").agg(F.first("n").alias("n")).checkpoint()
-    pairs = pairs.join(sizes.toDF("a", "size_a"), "a").join(sizes.toDF("b", "size_b"), "b")
-    a_fewer = F.col("size_a") <= F.col("size_b")
-    sided = pairs.select("*", a_fewer.alias("a_fewer"), F.when(a_fewer, F.col("a")).otherwise(F.col("b")).alias("fewer"),
-                         F.when(a_fewer, F.col("b")).otherwise(F.col("a")).alias("more"))
-    cell = F.floor(F.col("s") / max(window, 1))
-    ours = (sided.join(times.select(F.col("account").alias("fewer"), "s"), "fewer")
-            .select("*", _cells_around(cell).alias("cell")))
-    theirs = times.select(F.col("account").alias("more"), F.col("s").alias("t"), cell.alias("cell"))
-    matches = ours.join(theirs, ["more", "cell"]).where(F.abs(F.col("s") - F.col("t")) <= window)
-    counted = matches.groupBy("a", "b", "size_a", "size_b", "a_fewer").agg(F.count_distinct("s").alias("_own"), F.count_distinct("t").alias("_other"))
-    n_a = F.when(F.col("a_fewer"), F.col("_own")).otherwise(F.col("_other"))
-    n_b = F.when(F.col("a_fewer"), F.col("_other")).otherwise(F.col("_own"))
-    return (counted.select("a", "b", n_a.alias("n_a"), n_b.alias("n_b"), (n_a / F.col("size_a")).alias("share_a"), (n_b / F.col("size_b")).alias("share_b"))
-            .where((F.col("n_a") >= min_times) & (F.col("n_b") >= min_times)))
+    named = stored(posting_times(*tables), "posting-times")
+    # Numbers stand for the names until the pairs are found.
+    accounts = stored(named.groupBy("account").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") >= min_times)
+                      .select(F.monotonically_increasing_id().alias("n"), "account", "size"), "posting-accounts")
+    numbered = named.join(accounts, "account").select(F.col("n").alias("account"), "s")
+    times = stored(with_previous(numbered, window), "numbered-times")
+
+    crowded = crowded_cells(times, window)
+    pairs = _added(matches(*time_blocks(times, window, min_times, crowded), ["cell", "one", "two"], window))
+    if not crowded.isEmpty():
+        pairs = stored(pairs, "posting-pairs")
+        left_out = left_out_times(times, crowded, window, min_times)
+        n_left = left_out.groupBy("account").agg(F.count(F.lit(1)).alias("_left"))
+        open_pairs = pairs.join(n_left.withColumnRenamed("account", "a"), "a").where(F.col("n_a") + F.col("_left") >= min_times)
+        ours = (open_pairs.select("a", F.col("b").alias("partner")).join(left_out.withColumnRenamed("account", "a"), "a")
+                .select(F.col("a").alias("account"), "partner", "s", "gap", _cells_around(_cell("s", window)).alias("cell")))
+        theirs = times.select("account", F.col("account").alias("partner"), "s", "gap", _cell("s", window).alias("cell"))
+        pairs = _added(pairs.union(matches(ours, theirs, ["partner", "cell"], window)))
+
+    pairs = pairs.where((F.col("n_a") >= min_times) & (F.col("n_b") >= min_times))
+    both = pairs.join(accounts.toDF("a", "name_a", "size_a"), "a").join(accounts.toDF("b", "name_b", "size_b"), "b")
+    one = F.struct(F.col("name_a").alias("name"), F.col("n_a").alias("n"), (F.col("n_a") / F.col("size_a")).alias("share"))
+    two = F.struct(F.col("name_b").alias("name"), F.col("n_b").alias("n"), (F.col("n_b") / F.col("size_b")).alias("share"))
+    return (both.select(F.least(one, two).alias("x"), F.greatest(one, two).alias("y"))
+            .select(F.col("x.name").alias("a"), F.col("y.name").alias("b"), F.col("x.n").alias("n_a"), F.col("y.n").alias("n_b"),
+                    F.col("x.share").alias("share_a"), F.col("y.share").alias("share_b")))
 
 
 # --- expected result in DuckDB SQL ---

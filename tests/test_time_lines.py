@@ -45,6 +45,18 @@ def test_no_task_holds_all_pairs_of_a_crowded_second(spark):
     assert sides[0].select("account", "s").distinct().count() == 30_000
 
 
+def test_only_meetings_are_moved_and_midnight_splits_none(spark):
+    # Two made-up accounts with 500 posts each meet around one midnight only: three times of one near two of the other.
+    midnight, window = 1_700_006_400, 5
+    one = [midnight - 3, midnight, midnight + 3] + [midnight + 1_000 * k for k in range(1, 498)]
+    two = [midnight - 1, midnight + 1] + [midnight + 1_000 * k + 500 for k in range(1, 499)]
+    times = spark.createDataFrame([(0, s) for s in one] + [(1, s) for s in two], "account bigint, s bigint")
+    blocks = synchrony.time_blocks(synchrony.with_previous(times, window), window, 1)
+    found = synchrony.matches(*blocks, ["cell", "one", "two"], window)
+    assert found.count() == 6
+    assert found.agg(F.sum("n_a"), F.sum("n_b")).first()[:] == (3, 2)
+
+
 def test_sessions_cross_midnights_and_follow_the_gap(spark):
     day = ts(2024, 2, 28, 22)
     steady = [day + dt.timedelta(minutes=59 * k) for k in range(120)]  # five days without a break, over a leap day
