@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.functions.names import account_key
 from cadence.functions.timestamps import duckdb_post_time, parse_post_time, utc_date
 from cadence.operators import timing
 from cadence.operators.timing import duckdb_shares
+from cadence.session import stored
+
+#: Posts whose likers are kept as the bits of a bigint.
+HOT_POSTS = 64
+#: Likers of a post that one side of a group compares (on average).
+BLOCK_LIKERS = 2_000
 
 
 def likes_per_day(likes: DataFrame) -> DataFrame:
@@ -62,42 +68,64 @@ def like_reaction_speed(likes: DataFrame, fast_seconds: int = 60) -> DataFrame:
                     "mean_delay_s"))
 
 
+def _met(rows: DataFrame, likers: str) -> tuple[DataFrame, DataFrame]:
+    """Two sides of ``rows`` that bring each two likers of a post together once, by ``(id, one, two)``.
+
+    A post with many likers (their number is ``likers``) is cut into blocks of likers, and every
+    two blocks meet in a group of their own, so no task holds all pairs of a post. Within a
+    block both orders meet: see ``_once``.
+    """
+    blocks = F.ceil(F.col(likers) / BLOCK_LIKERS)
+    cut = rows.withColumn("_own", F.pmod(F.xxhash64("liker_id"), blocks))
+    x = cut.withColumn("two", F.explode(F.sequence(F.col("_own"), blocks - 1))).withColumnRenamed("_own", "one")
+    y = cut.withColumn("one", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_own")))).withColumnRenamed("_own", "two")
+    return x.alias("x"), y.alias("y")
+
+
+def _once() -> Column:
+    return (F.col("one") < F.col("two")) | (F.col("x.liker_id") < F.col("y.liker_id"))
+
+
 def shared_like_pairs(likes: DataFrame, min_common: int = 3) -> DataFrame:
     """Pairs of likers with at least ``min_common`` liked posts in common, and their Jaccard index.
 
-    Exact, without emitting every pair of a post's likers. Posts are ordered by
-    how many accounts like them (rarest first, then by id). Two likers that
-    share ``t = min_common`` posts must share one outside each one's ``t - 1``
-    last posts in that order (prefix filtering), so candidate pairs come only
-    from those prefixes: a post liked by thousands sits at the end of almost
-    every set and generates almost no candidates. A liker's prefix is its set
-    minus its ``t - 1`` largest posts, found with ``t - 1`` max aggregations
-    (combined map-side, no per-liker sort). Candidates are then verified by
-    counting their common posts exactly.
+    Exact, and pairs are moved only for posts that few accounts like. Which of the
+    ``HOT_POSTS`` most liked posts an account likes is kept as bits of one number, so two
+    accounts' common ones are counted where the accounts meet. They meet at each common post
+    but count only at the least liked of them; as ``min_common - 1`` more liked ones must be
+    common too, an account isn't looked up at its ``min_common - 1`` most liked posts. Common
+    posts of the other kind are counted pair by pair and added.
     """
     t = min_common
-    sets = likes.select("liker_id", "id").distinct()
-    popularity = sets.groupBy("id").agg(F.count(F.lit(1)).alias("_m"))
-    keyed = sets.join(popularity, "id").select("liker_id", "id", F.struct("_m", "id").alias("_key"))
-    sizes = sets.groupBy("liker_id").agg(F.count(F.lit(1)).alias("_s"))
-    # Remove each liker's t - 1 largest keys: what remains is its prefix.
-    rest = keyed
-    for _ in range(t - 1):
-        top = rest.groupBy("liker_id").agg(F.max("_key").alias("_top"))
-        rest = rest.join(top, "liker_id").filter(F.col("_key") < F.col("_top")).drop("_top")
-    prefix = rest.select("liker_id", "id")
-    a = prefix.select(F.col("liker_id").alias("a_id"), "id")
-    b = prefix.select(F.col("liker_id").alias("b_id"), "id")
-    candidates = a.join(b, "id").filter(F.col("a_id") < F.col("b_id")).select("a_id", "b_id").distinct()
-    common = (candidates.join(sets.select(F.col("liker_id").alias("a_id"), "id"), "a_id")
-              .join(sets.select(F.col("liker_id").alias("b_id"), "id"), ["b_id", "id"], "left_semi")
-              .groupBy("a_id", "b_id").agg(F.count(F.lit(1)).alias("n_common"))
-              .filter(F.col("n_common") >= t))
-    sa = sizes.select(F.col("liker_id").alias("a_id"), F.col("_s").alias("_na"))
-    sb = sizes.select(F.col("liker_id").alias("b_id"), F.col("_s").alias("_nb"))
-    return (common.join(sa, "a_id").join(sb, "b_id")
-            .select("a_id", "b_id", "n_common",
-                    (F.col("n_common") / (F.col("_na") + F.col("_nb") - F.col("n_common"))).alias("jaccard")))
+    sets = stored(likes.select("liker_id", "id").distinct(), "liked-posts")
+    popularity = sets.where("id is not null").groupBy("id").agg(F.count(F.lit(1)).alias("_m")).where("_m > 1")
+    hottest = popularity.orderBy(F.desc("_m"), "id").limit(HOT_POSTS)
+    hot = stored(hottest.withColumn("_bit", F.row_number().over(Window.orderBy(F.desc("_m"), "id")) - 1), "hot-posts")
+
+    bits = F.coalesce(F.bit_or(F.expr("shiftleft(1L, _bit)")), F.lit(0).cast("long"))
+    likers = stored(sets.join(hot, "id", "left").groupBy("liker_id").agg(F.count(F.lit(1)).alias("_s"), bits.alias("_bits")), "likers")
+    others = sets.join(popularity, "id").join(hot.select("id"), "id", "left_anti")
+    x, y = _met(others, "_m")
+    few = (x.join(y, ["id", "one", "two"]).where(_once())
+           .select(F.least("x.liker_id", "y.liker_id").alias("a_id"), F.greatest("x.liker_id", "y.liker_id").alias("b_id"))
+           .groupBy("a_id", "b_id").agg(F.count(F.lit(1)).alias("_few")))
+    few = stored(few, "like-pairs")
+
+    at_posts = likers.join(hot, F.expr(f"getbit(_bits, _bit) = 1 AND bit_count(_bits & ~shiftleft(-1L, _bit)) >= {t - 1}"))
+    x, y = _met(at_posts, "_m")
+    n_hot = F.bit_count(F.col("x._bits").bitwiseAND(F.col("y._bits")))
+    least_liked = F.expr("shiftrightunsigned(x._bits & y._bits, x._bit) = 1")
+    many = (x.join(y, ["id", "one", "two"]).where(_once() & least_liked & (n_hot >= t))
+            .select(F.least("x.liker_id", "y.liker_id").alias("a_id"), F.greatest("x.liker_id", "y.liker_id").alias("b_id"),
+                    n_hot.alias("_hot"), (F.col("x._s") + F.col("y._s")).alias("_both"))
+            .join(few, ["a_id", "b_id"], "left")
+            .select("a_id", "b_id", (F.col("_hot") + F.coalesce("_few", F.lit(0))).alias("n_common"), "_both"))
+
+    a, b = likers.toDF("a_id", "_sa", "_bits_a"), likers.toDF("b_id", "_sb", "_bits_b")
+    n_hot = F.bit_count(F.col("_bits_a").bitwiseAND(F.col("_bits_b")))
+    rest = (few.join(a, "a_id").join(b, "b_id").where((n_hot < t) & (n_hot + F.col("_few") >= t))
+            .select("a_id", "b_id", (n_hot + F.col("_few")).alias("n_common"), (F.col("_sa") + F.col("_sb")).alias("_both")))
+    return many.union(rest).select("a_id", "b_id", "n_common", (F.col("n_common") / (F.col("_both") - F.col("n_common"))).alias("jaccard"))
 
 
 # --- expected results in DuckDB SQL ---
