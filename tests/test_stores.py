@@ -52,6 +52,29 @@ def test_upsert_rewrites_only_touched_buckets(spark, tmp_path):
     assert len(got) == 301 and got[("a7", 7)] == "new" and got[("a8", 8)] == "x"
 
 
+def test_records_stored_before_are_not_written_again(spark, tmp_path):
+    root = str(tmp_path / "store")
+    rows = _text_rows(spark, [(f"a{i}", i, "x", 0) for i in range(300)])
+
+    def upsert(more):
+        done = stores.upsert_store(spark, root, more, ["account", "id"], ["o"])
+        newest = {folder for layers in stores.read_manifest(spark, root).folders.values() for folder, _ in layers[-1:]}
+        return done, sum(spark.read.parquet(f"{root}/{f}").count() for f in newest - seen), seen.update(newest)
+
+    seen = set()
+    assert upsert(rows)[:2] == (stores.Upsert(1, 300, 300, 300), 300)
+    # All of them again, with 20 new ones: only these are written.
+    more = rows.union(_text_rows(spark, [(f"b{i}", i, "y", 0) for i in range(20)]))
+    assert upsert(more)[:2] == (stores.Upsert(2, 320, 20, 320), 20)
+    # A value that moves to another column is a change; an older record is none.
+    wide = spark.createDataFrame([("c", 1, "v", None, 1)], "account string, id bigint, text string, lang string, o int")
+    upsert(wide)
+    upsert(wide.select("account", "id", F.lit(None).cast("string").alias("text"), F.col("text").alias("lang"), "o"))
+    upsert(wide.withColumn("o", F.lit(0)))
+    got = {(r.account, r.id): (r.text, r.lang) for r in stores.read_store(spark, root).collect()}
+    assert len(got) == 321 and got["c", 1] == (None, "v") and got["a7", 7] == ("x", None) and got["b7", 7] == ("y", None)
+
+
 def test_broken_off_upsert_loses_nothing(spark, tmp_path, monkeypatch):
     root = str(tmp_path / "store")
     stores.upsert_store(spark, root, _text_rows(spark, [("ann", i, "x", 0) for i in range(100)]), ["account", "id"], ["o"])
