@@ -17,6 +17,7 @@ from cadence.functions.names import account_key
 from cadence.functions.timestamps import utc_date
 from cadence.operators import timing
 from cadence.plans import daily
+from cadence.session import stored
 from cadence.sinks.stores import read_store, upsert_store
 from cadence.streaming import epochs
 
@@ -37,7 +38,8 @@ def incremental_analysis(watchlist: DataFrame, profiles: DataFrame, posts: DataF
     """Run the stream to the end of the available requests (restartable from ``checkpoint``)."""
 
     def handle(batch: DataFrame, _: int) -> None:
-        pairs = batch.select("account", "run_date").distinct().cache()
+        # Every use of a batch runs the stream's deduplication again, so its few pairs are kept first.
+        pairs = stored(batch.select("account", "run_date").distinct(), "request-pairs")
         accounts = pairs.select("account").distinct()
         if store:
             scores, release = daily.analyze_and_store(batch.sparkSession, f"{target}/{STORES}", accounts, profiles,
@@ -47,7 +49,6 @@ def incremental_analysis(watchlist: DataFrame, profiles: DataFrame, posts: DataF
         rows = pairs.join(scores, "account").select("run_date", *timing.SCORE_COLUMNS)
         upsert_store(batch.sparkSession, f"{target}/{REPORT}", rows, ["account", "run_date"], [], ["run_date"])
         release()
-        pairs.unpersist()
 
     epochs.run_to_end(request_pairs_stream(watchlist), handle, checkpoint, output_mode="append")
 

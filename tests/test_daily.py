@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cadence.plans import daily
 from cadence.sinks import stores
-from cadence.streaming import incremental
+from cadence.streaming import epochs, incremental
 from tests.helpers import WATCHLIST, dump_text, profile, ts
 
 T0 = ts(2024, 6, 1)
@@ -73,3 +73,13 @@ def test_incremental_equals_backfill_and_restarts_cleanly(spark, tmp_path):
     want = sorted(tuple(r) for r in daily.analysis_backfill(w, p, po).collect())
     assert got == want
     assert len(got) == 4
+
+
+def test_incremental_deduplicates_each_request_once(spark, tmp_path, monkeypatch):
+    w, p, po, lk = _tables(spark)
+    w.write.parquet(str(tmp_path / "requests"))
+    queries, run_to_end = [], epochs.run_to_end
+    monkeypatch.setattr(epochs, "run_to_end", lambda *args, **options: queries.append(run_to_end(*args, **options)))
+    stream = spark.readStream.schema(w.schema).parquet(str(tmp_path / "requests"))
+    incremental.incremental_analysis(stream, p, po, lk, str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    assert sum(state["numRowsUpdated"] for run in queries[0].recentProgress for state in run["stateOperators"]) == 4
