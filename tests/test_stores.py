@@ -133,6 +133,21 @@ def test_export_round_trip(spark, tmp_path):
     assert sorted((r.account, r.id) for r in again.collect()) == [("007", 2), ("_under", big), ("ann", 4)]
 
 
+def test_export_is_listed_by_few_tasks(spark, tmp_path):
+    df = _text_rows(spark, [(f"a{i}", i, "x", 0) for i in range(300)])
+    root, sc = str(tmp_path / "export"), spark.sparkContext
+    stores.write_account_dumps(df, root)
+    usual = spark.conf.get(stores.LISTING_TASKS)
+    sc.setJobGroup("listing", "list the export")
+    back = stores.read_account_dumps(spark, root, records.export_schema(df))
+    jobs = [sc.statusTracker().getJobInfo(j) for j in sc.statusTracker().getJobIdsForGroup("listing")]
+    sc.setLocalProperty("spark.jobGroup.id", None)
+    tasks = [sc.statusTracker().getStageInfo(s).numTasks for job in jobs for s in job.stageIds]
+    assert tasks and max(tasks) <= 4 * sc.defaultParallelism < 300
+    assert spark.conf.get(stores.LISTING_TASKS) == usual
+    assert back.count() == 300
+
+
 def test_export_schema_keeps_account_text():
     s = T.StructType([T.StructField("account", T.StringType()), T.StructField("id", T.LongType())])
 
