score_history: number posts within weeks and share one shuffle

Symptom: score_history shuffled more than the posts it reads: 88 MB written for 0.07 GB of input, and it read the posts twice.
Evidence: Removing copies, counting posts per hour and numbering them each had a shuffle of its own, and nearly every post has an hour to itself, so the hourly totals were almost as large as the posts.
Fix: Posts are spread once by account and week. Copies, places and weekly totals come from that one order, and the parts of a time travel as single bytes.
Effect: at 1 GB of input CPU 557 -> 385 s, shuffle 1.12 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.10 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 201 -> 138 MB; at 6 GB of input CPU 2199 -> 997 s, shuffle 7.31 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 0.61 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 671 -> 386 MB; with hot keys, at 1 GB of input CPU 559 -> 360 s, shuffle 1.12 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.10 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 201 -> 138 MB.

@@ -57,22 +57,26 @@ def score_history(posts: DataFrame, length: int = 200) -> DataFrame:
     """The automation score of each account over successive stretches of ``length`` posts, oldest first.
 
     ``(account, stretch, started, ended, n_posts, p_minute, p_second, p_day, score)``. Copies of a post
-    count once and unreadable times not at all. Posts are numbered within each hour of an account, after
-    a running total of its earlier hours, so a long timeline is never sorted in one task.
+    count once and unreadable times not at all. Posts are numbered within each week of an account, after
+    a running total of its earlier weeks, so a long timeline is never sorted in one task.
     """
+    # Both filters stand below the window, so that the posts and the totals of each week share one shuffle.
     rows = (posts.select(account_key("account").alias("account"), "id", parse_post_time("createdAt").alias("ts"))
-            .where("ts is not null").distinct().withColumn("range", time_range(F.col("ts"), 3600)))
+            .withColumn("range", time_range(F.col("ts"), 7 * DAY)).where("account is not null and range is not null"))
+    in_range = Window.partitionBy("account", "range").orderBy("ts", "id")
+    # Copies of a post come next to each other and have the same place. The last place is the number of posts.
+    copy = F.col("ts").eqNullSafe(F.lag("ts").over(in_range)) & F.col("id").eqNullSafe(F.lag("id").over(in_range))
+    placed = rows.select("*", F.dense_rank().over(in_range).alias("place"), copy.alias("copy"),
+                         F.lead("range").over(in_range).isNull().alias("last"))
     earlier = Window.partitionBy("account").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (rows.groupBy("account", "range").agg(F.count(F.lit(1)).alias("n"))
-               .select("account", "range", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")))
-    place = F.row_number().over(Window.partitionBy("account", "range").orderBy("ts", "id")) - 1
-    numbered = (rows.withColumn("place", place).join(offsets, ["account", "range"])
-                .withColumn("stretch", F.floor((F.col("before") + F.col("place")) / length) + 1))
+    offsets = placed.where("last").select("account", "range", F.coalesce(F.sum("place").over(earlier), F.lit(0)).alias("before"))
+    numbered = (placed.where("not copy").join(offsets, ["account", "range"])
+                .withColumn("stretch", F.floor((F.col("before") + F.col("place") - 1) / length) + 1))
     parts = {"minute": F.minute("ts"), "second": F.second("ts"), "day": F.dayofmonth("ts")}
-    # A stretch has few posts, so its buckets are counted within one row.
+    # A stretch has few posts, so its buckets are counted within one row. Their numbers fit in a byte each.
     found = numbered.groupBy("account", "stretch").agg(
         F.min("ts").alias("started"), F.max("ts").alias("ended"), F.count(F.lit(1)).alias("n_posts"),
-        *[F.collect_list(parts[u]).alias(u) for u in UNITS])
+        *[F.collect_list(parts[u].cast("tinyint")).alias(u) for u in UNITS])
     k = F.floor(F.col("n_posts") / POSTS_PER_BUCKET)
 
     def share(unit: str) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -91,6 +92,33 @@ def test_bursts_match_a_loop(spark):
         assert (r.n_likes, r.n_burst, r.burst_started.replace(tzinfo=UTC)) == (len(times), most, min(t for n, t in best if n == most))
 
 
+def _stretches(rows, length):
+    """A loop over each account's distinct posts: account, stretch, first and last time, number of posts and share of minutes."""
+    out = []
+    for account in {a.lower() for _, a, _ in rows if a}:
+        own = sorted({(t, k is not None, k or 0) for k, a, t in rows if t and (a or "").lower() == account})
+        for i in range(0, len(own), length):
+            times = [t for t, *_ in own[i:i + length]]
+            most = sorted(Counter(t.minute for t in times).values(), reverse=True)[:len(times) // 100]
+            out.append((account, i // length + 1, times[0], times[-1], len(times), sum(most) / len(times)))
+    return sorted(out)
+
+
+def test_stretches_match_a_loop_and_read_the_posts_once(spark, tmp_path):
+    # Made-up posts: copies, names in other cases, missing names, ids and times, a crowded week, and years without posts.
+    rng, start = random.Random(6), ts(1969, 12, 20)
+    rows = [(rng.choice([None, *range(900)]), rng.choice(["Ann", "ann", "bo", None]), start + dt.timedelta(hours=rng.randrange(700))) for _ in range(900)]
+    rows += [(k, "ann", ts(2024, 2, 26, 12, k % 7, k % 60)) for k in range(450)] + [(1, "cy", None), (2, "bo", None), (None, "dee", start)]
+    rows += rows[::3]
+    posts = spark.createDataFrame([(k, a, t and dump_text(t), ts(2024, 3, 1)) for k, a, t in rows], POSTS)
+    posts.repartition(3).write.parquet(str(tmp_path / "posts"))
+    found = ranges.score_history(spark.read.parquet(str(tmp_path / "posts")))
+    got = sorted((r.account, r.stretch, r.started.replace(tzinfo=UTC), r.ended.replace(tzinfo=UTC), r.n_posts, r.p_minute) for r in found.collect())
+    assert got == _stretches(rows, 200)
+    ran = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert ran.count("FileScan") == 1
+
+
 def test_thresholds_count_ties_together_and_need_no_bots(spark):
     scores = [("a", 0.0), ("b", 0.0), ("c", 0.5), ("d", 1.0), ("e", 0.501), ("f", None)]
     profiles = spark.createDataFrame([(i, n, n, False, ts(2024, 1, 1)) for i, (n, _) in enumerate(scores)],
